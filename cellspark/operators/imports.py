@@ -249,3 +249,9 @@ def import_dense(manifest: DataFrame, lines: DataFrame, annotation: DataFrame) -
         "cell_id", clean_barcode("cell_id"))
     mapped = symbols_to_ids(kept.select("sample_id", "cell_id", "gene_id", *VALUES), annotation)
     return dedup_max(mapped.drop("mapped"), VALUES).select(*RESULT_COLUMNS)
+
+
+def dense_samples_with_lines(manifest: DataFrame, lines: DataFrame) -> DataFrame:
+    """Dense-format samples that have text lines (dense matrices, not long tables)."""
+    return dense.dense_samples(manifest).join(lines.select("sample_id").distinct(), "sample_id").select(
+        "sample_id")
