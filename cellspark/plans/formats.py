@@ -235,3 +235,196 @@ def qc_by_format(spark: SparkSession, root: str) -> DataFrame:
     fmt = sample_formats(_t(spark, root, "manifest"), _t(spark, root, "sample_groups"))
     return per_sample.join(F.broadcast(fmt), "sample_id", "left").select(
         "sample_id", "format", "n_cells", "n_outliers", "median_total_counts")
+
+
+# DuckDB statements over the input tables that state what the jobs above return.
+
+def _clean_cell(c: str) -> str:
+    return rf"regexp_replace({c}, '\A([ACGTNacgtn]+)-[0-9]+\z', '\1')"
+
+
+def _clean_gene(c: str) -> str:
+    from cellspark.plans.long_counts import CLEAN_GENE_SQL
+    return CLEAN_GENE_SQL.replace("gene_id", c)
+
+
+EXPAND_SPARSE_SQL = """
+WITH s AS (
+  SELECT sample_id, major_start, indptr, indices, data, unnest(range(0, len(indptr) - 1)) AS i FROM csr_blocks
+), e AS (
+  SELECT sample_id, major_start + i AS cell_pos, indices, data,
+         unnest(range(indptr[i + 1], indptr[i + 2])) AS j FROM s
+)
+SELECT sample_id, CAST(cell_pos AS BIGINT) AS cell_pos, indices[j + 1] AS gene_pos, data[j + 1] AS raw_count FROM e"""
+
+NORMALIZE_TOTAL_SQL = f"""
+WITH e AS ({EXPAND_SPARSE_SQL}),
+t AS (SELECT sample_id, cell_pos, coalesce(sum(CASE WHEN NOT isnan(raw_count) THEN raw_count END), 0) AS tot
+      FROM e GROUP BY ALL)
+SELECT sample_id, cell_pos, gene_pos, raw_count,
+       CASE WHEN tot = 0 THEN 0 ELSE raw_count / tot * 10000 END AS normalized_count
+FROM e JOIN t USING (sample_id, cell_pos)"""
+
+RESOLVE_COORDINATES_SQL = f"""
+WITH e AS ({EXPAND_SPARSE_SQL})
+SELECT e.sample_id, e.cell_pos, e.gene_pos, c.cell_id, g.gene_id, e.raw_count
+FROM e LEFT JOIN cell_obs c ON c.sample_id = e.sample_id AND c.cell_pos = e.cell_pos
+LEFT JOIN gene_var g ON g.sample_id = e.sample_id AND g.gene_pos = e.gene_pos"""
+
+DEMULTIPLEX_SAMPLES_SQL = f"""
+WITH e AS ({EXPAND_SPARSE_SQL}),
+g AS (SELECT group_id, sample_name, min(sample_id) AS sample_id FROM sample_groups GROUP BY ALL)
+SELECT g.sample_id, e.sample_id AS group_id, e.cell_pos, e.gene_pos, e.raw_count
+FROM e JOIN cell_obs c ON c.sample_id = e.sample_id AND c.cell_pos = e.cell_pos
+JOIN g ON g.group_id = c.sample_id AND g.sample_name = c.sample_label"""
+
+FIND_SAMPLE_COLUMN_SQL = """
+WITH v AS (
+  SELECT sample_id AS group_id, 0 AS prio, 'sample_label' AS col, sample_label AS val FROM cell_obs
+  UNION ALL SELECT sample_id, 1, 'cell_id', cell_id FROM cell_obs
+  UNION ALL SELECT sample_id, 2, 'batch', batch FROM cell_obs
+), n AS (SELECT DISTINCT group_id, sample_name FROM sample_groups)
+SELECT n.group_id, n.sample_name, arg_min(v.col, v.prio) AS "column"
+FROM n LEFT JOIN v ON v.group_id = n.group_id AND v.val = n.sample_name GROUP BY ALL"""
+
+IMPORT_H5_COUNTS_SQL = f"""
+WITH e AS ({EXPAND_SPARSE_SQL}),
+h5 AS (SELECT DISTINCT sample_id FROM manifest WHERE format = 'h5'),
+e5 AS (SELECT e.* FROM e JOIN h5 USING (sample_id)),
+t AS (SELECT sample_id, cell_pos, coalesce(sum(CASE WHEN NOT isnan(raw_count) THEN raw_count END), 0) AS tot
+      FROM e5 GROUP BY ALL),
+g AS (SELECT sample_id, gene_pos, {_clean_gene("coalesce(gene_symbol, gene_id)")} AS gene_id FROM gene_var
+      WHERE feature_type IS NULL OR feature_type = 'Gene Expression'),
+c AS (SELECT sample_id, cell_pos, {_clean_cell("cell_id")} AS cell_id FROM cell_obs),
+x AS (
+  SELECT e5.sample_id, c.cell_id, g.gene_id, raw_count,
+         CASE WHEN tot = 0 THEN 0 ELSE raw_count / tot * 10000 END AS normalized_count
+  FROM e5 JOIN t USING (sample_id, cell_pos) JOIN g USING (sample_id, gene_pos) JOIN c USING (sample_id, cell_pos)
+  WHERE raw_count IS NOT NULL AND NOT isnan(raw_count) AND raw_count > 0)
+SELECT sample_id, cell_id, gene_id, max(raw_count) AS raw_count, max(normalized_count) AS normalized_count
+FROM x GROUP BY ALL"""
+
+IMPORT_H5AD_COUNTS_SQL = f"""
+WITH e AS ({EXPAND_SPARSE_SQL}),
+grp AS (SELECT DISTINCT coalesce(group_id, sample_id) AS group_id FROM manifest WHERE format = 'h5ad'),
+ea AS (SELECT e.* FROM e JOIN grp ON grp.group_id = e.sample_id),
+t AS (SELECT sample_id, cell_pos, coalesce(sum(CASE WHEN NOT isnan(raw_count) THEN raw_count END), 0) AS tot
+      FROM ea GROUP BY ALL),
+sg AS (SELECT group_id, sample_name, min(sample_id) AS sample_id FROM sample_groups GROUP BY ALL),
+c AS (SELECT o.sample_id AS group_id, o.cell_pos, {_clean_cell("o.cell_id")} AS cell_id, sg.sample_id
+      FROM cell_obs o JOIN sg ON sg.group_id = o.sample_id AND sg.sample_name = o.sample_label),
+g AS (SELECT sample_id AS group_id, gene_pos, {_clean_gene("gene_id")} AS gene_id FROM gene_var),
+x AS (
+  SELECT c.sample_id, c.cell_id, g.gene_id, raw_count,
+         CASE WHEN tot = 0 THEN 0 ELSE raw_count / tot * 10000 END AS normalized_count
+  FROM ea JOIN t USING (sample_id, cell_pos)
+  JOIN c ON c.group_id = ea.sample_id AND c.cell_pos = ea.cell_pos
+  JOIN g ON g.group_id = ea.sample_id AND g.gene_pos = ea.gene_pos
+  WHERE raw_count IS NOT NULL AND NOT isnan(raw_count) AND raw_count > 0)
+SELECT sample_id, cell_id, gene_id, max(raw_count) AS raw_count, max(normalized_count) AS normalized_count
+FROM x GROUP BY ALL"""
+
+_MTX_LINES = r"""
+lines AS (SELECT sample_id, role, line_no, regexp_replace(line, '\r\z', '') AS line FROM mtx_lines),
+barcodes AS (
+  SELECT sample_id, row_number() OVER (PARTITION BY sample_id ORDER BY line_no) - 1 AS cell_pos,
+         split_part(line, chr(9), 1) AS cell_id
+  FROM lines WHERE role = 'barcodes' AND line <> ''),
+features AS (
+  SELECT sample_id, row_number() OVER (PARTITION BY sample_id ORDER BY line_no) - 1 AS gene_pos,
+         trim(string_split(line, chr(9))[1]) AS gene_id,
+         CASE WHEN len(string_split(line, chr(9))) >= 2 THEN trim(string_split(line, chr(9))[2]) END AS gene_symbol,
+         CASE WHEN len(string_split(line, chr(9))) >= 3 THEN trim(string_split(line, chr(9))[3])
+              ELSE 'Gene Expression' END AS feature_type
+  FROM lines WHERE role = 'features' AND line <> ''),
+mdata AS (SELECT * FROM lines WHERE role = 'matrix' AND NOT starts_with(line, '%')),
+size_line AS (SELECT sample_id, min(line_no) AS s FROM mdata GROUP BY ALL),
+entries AS (
+  SELECT m.sample_id,
+         TRY_CAST(regexp_split_to_array(trim(line), '\s+')[1] AS BIGINT) - 1 AS gene_pos,
+         TRY_CAST(regexp_split_to_array(trim(line), '\s+')[2] AS BIGINT) - 1 AS cell_pos,
+         coalesce(TRY_CAST(regexp_split_to_array(trim(line), '\s+')[3] AS DOUBLE), 1.0) AS raw_count
+  FROM mdata m JOIN size_line z ON z.sample_id = m.sample_id
+  WHERE m.line_no > z.s AND trim(line) <> '')"""
+
+READ_BARCODES_SQL = f"WITH {_MTX_LINES}\nSELECT sample_id, CAST(cell_pos AS BIGINT) AS cell_pos, cell_id FROM barcodes"
+
+READ_FEATURES_SQL = (f"WITH {_MTX_LINES}\nSELECT sample_id, CAST(gene_pos AS BIGINT) AS gene_pos, gene_id, "
+                     "gene_symbol, feature_type FROM features")
+
+READ_MTX_SQL = f"WITH {_MTX_LINES}\nSELECT sample_id, gene_pos, cell_pos, raw_count FROM entries"
+
+TAG_SAMPLE_SQL = f"""WITH {_MTX_LINES}
+SELECT sample_id, gene_pos, cell_pos, raw_count FROM entries
+WHERE sample_id IN (SELECT sample_id FROM manifest WHERE role = 'matrix')"""
+
+DEDUP_AXIS_FIRST_SQL = f"""WITH {_MTX_LINES},
+fc AS (SELECT sample_id, cell_id, min(cell_pos) AS cell_pos FROM barcodes GROUP BY ALL),
+fg AS (SELECT sample_id, gene_id, min(gene_pos) AS gene_pos FROM features GROUP BY ALL)
+SELECT e.sample_id, e.cell_pos, e.gene_pos, fc.cell_id, fg.gene_id, e.raw_count
+FROM entries e JOIN fc ON fc.sample_id = e.sample_id AND fc.cell_pos = e.cell_pos
+JOIN fg ON fg.sample_id = e.sample_id AND fg.gene_pos = e.gene_pos"""
+
+BUNDLE_MTX_FILES_SQL = """
+WITH f AS (SELECT DISTINCT file_id, sample_id, role, path FROM manifest WHERE role IN ('matrix', 'barcodes', 'features'))
+SELECT sample_id,
+       min(CASE WHEN role = 'matrix' THEN path END) AS matrix_path,
+       min(CASE WHEN role = 'barcodes' THEN path END) AS barcodes_path,
+       min(CASE WHEN role = 'features' THEN path END) AS features_path,
+       count(DISTINCT CASE WHEN role = 'matrix' THEN file_id END) = 1
+       AND count(DISTINCT CASE WHEN role = 'barcodes' THEN file_id END) = 1
+       AND count(DISTINCT CASE WHEN role = 'features' THEN file_id END) = 1 AS complete
+FROM f GROUP BY ALL"""
+
+IMPORT_MTX_COUNTS_SQL = f"""WITH {_MTX_LINES},
+b AS ({BUNDLE_MTX_FILES_SQL}),
+ok AS (SELECT sample_id FROM b WHERE complete
+       INTERSECT SELECT sample_id FROM mtx_lines GROUP BY sample_id HAVING count(DISTINCT role) = 3),
+e AS (SELECT * FROM entries WHERE sample_id IN (SELECT sample_id FROM ok)),
+t AS (SELECT sample_id, cell_pos, coalesce(sum(CASE WHEN NOT isnan(raw_count) THEN raw_count END), 0) AS tot
+      FROM e GROUP BY ALL)
+SELECT e.sample_id, e.cell_pos, e.gene_pos, {_clean_cell("b.cell_id")} AS cell_id,
+       {_clean_gene("f.gene_id")} AS gene_id, e.raw_count,
+       CASE WHEN tot = 0 THEN 0 ELSE e.raw_count / tot * 10000 END AS normalized_count
+FROM e JOIN t USING (sample_id, cell_pos)
+LEFT JOIN barcodes b ON b.sample_id = e.sample_id AND b.cell_pos = e.cell_pos
+LEFT JOIN features f ON f.sample_id = e.sample_id AND f.gene_pos = e.gene_pos"""
+
+DEDUP_SUM_SQL = f"""
+SELECT l.sample_id, {_clean_cell("c.cell_id")} AS cell_id, g.gene_id, sum(l.value) AS raw_count
+FROM layer_entries l JOIN cell_obs c ON c.sample_id = l.sample_id AND c.cell_pos = l.cell_pos
+JOIN gene_var g ON g.sample_id = l.sample_id AND g.gene_pos = l.gene_pos
+WHERE l.layer = 'counts' AND NOT isnan(l.value) AND l.value > 0 GROUP BY ALL"""
+
+_LAYERS = """
+c AS (SELECT sample_id, gene_pos, cell_pos, value AS cv FROM layer_entries WHERE layer = 'counts'),
+d AS (SELECT sample_id, gene_pos, cell_pos, value AS dv FROM layer_entries WHERE layer = 'data'),
+b AS (SELECT coalesce(c.sample_id, d.sample_id) AS sample_id, coalesce(c.gene_pos, d.gene_pos) AS gene_pos,
+             coalesce(c.cell_pos, d.cell_pos) AS cell_pos, cv, dv
+      FROM c FULL OUTER JOIN d ON c.sample_id = d.sample_id AND c.gene_pos = d.gene_pos AND c.cell_pos = d.cell_pos),
+u AS (SELECT sample_id, count(dv) > 0 AND bool_or(cv IS DISTINCT FROM dv) AS use_stored FROM b GROUP BY ALL),
+t AS (SELECT sample_id, cell_pos, sum(cv) AS tot FROM c GROUP BY ALL),
+n AS (
+  SELECT b.sample_id, b.gene_pos, b.cell_pos, b.cv AS raw_count, u.use_stored,
+         CASE WHEN u.use_stored THEN coalesce(b.dv, 0)
+              WHEN t.tot = 0 THEN 0 ELSE b.cv / t.tot * 10000 END AS normalized_count
+  FROM b JOIN u USING (sample_id) JOIN t USING (sample_id, cell_pos)
+  WHERE b.cv IS NOT NULL AND NOT isnan(b.cv) AND b.cv > 0)"""
+
+CHOOSE_NORMALIZED_LAYER_SQL = f"""WITH {_LAYERS}
+SELECT sample_id, gene_pos, cell_pos, normalized_count, use_stored FROM n"""
+
+IMPORT_SEURAT_LAYERS_SQL = f"""WITH {_LAYERS},
+rds AS (SELECT sample_id, any_value(group_id) AS group_id FROM manifest WHERE format = 'rds' GROUP BY ALL),
+sg AS (SELECT group_id, sample_name, min(sample_id) AS member FROM sample_groups GROUP BY ALL),
+x AS (
+  SELECT CASE WHEN EXISTS (SELECT 1 FROM sample_groups s WHERE s.group_id = rds.group_id)
+              THEN sg.member ELSE n.sample_id END AS sample_id,
+         {_clean_cell("o.cell_id")} AS cell_id, g.gene_id, raw_count, normalized_count,
+         EXISTS (SELECT 1 FROM sample_groups s WHERE s.group_id = rds.group_id) AS has_groups
+  FROM n JOIN rds USING (sample_id)
+  JOIN cell_obs o ON o.sample_id = n.sample_id AND o.cell_pos = n.cell_pos
+  JOIN gene_var g ON g.sample_id = n.sample_id AND g.gene_pos = n.gene_pos
+  LEFT JOIN sg ON sg.group_id = rds.group_id AND sg.sample_name = o.sample_label)
+SELECT sample_id, cell_id, gene_id, sum(raw_count) AS raw_count, sum(normalized_count) AS normalized_count
+FROM x WHERE NOT has_groups OR sample_id IS NOT NULL GROUP BY ALL"""
