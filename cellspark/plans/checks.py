@@ -53,3 +53,30 @@ def validate_long_tables(spark: SparkSession, root: str) -> DataFrame:
         ok, missing = v.long_table_columns(table, load(spark, root, table).columns)
         rows.append((table, ok, missing))
     return spark.createDataFrame(rows, "table string, ok boolean, missing array<string>")
+
+
+# DuckDB statements over the input tables that state what the jobs above return.
+
+CLASSIFY_INPUTS_SQL = r"""
+SELECT file_id, sample_id, mode, mode IN ('h5ad', 'rds') AND group_id IS NOT NULL AS multi_sample FROM (
+  SELECT file_id, any_value(sample_id) AS sample_id, any_value(group_id) AS group_id,
+    CASE WHEN any_value(role) IN ('matrix', 'barcodes', 'features') THEN 'mtx'
+         WHEN ends_with(lower(any_value(path)), '.h5ad') THEN 'h5ad'
+         WHEN ends_with(lower(any_value(path)), '.h5') THEN 'h5'
+         WHEN ends_with(lower(any_value(path)), '.rds') THEN 'rds'
+         WHEN regexp_matches(lower(any_value(path)), '\.(csv|tsv)(\.gz)?$') THEN 'dense'
+         WHEN ends_with(lower(any_value(path)), '.parquet') THEN 'long'
+         ELSE 'error' END AS mode
+  FROM manifest GROUP BY file_id)"""
+
+CHECK_SEURAT_LAYERS_SQL = """
+WITH s AS (SELECT DISTINCT sample_id FROM manifest WHERE format = 'rds')
+SELECT sample_id, code, message FROM (
+  SELECT sample_id,
+    CASE WHEN sample_id NOT IN (SELECT sample_id FROM layer_entries WHERE layer = 'counts') THEN '8'
+         WHEN sample_id NOT IN (SELECT sample_id FROM gene_var) THEN '9'
+         WHEN sample_id NOT IN (SELECT sample_id FROM cell_obs) THEN '10' END AS code,
+    CASE WHEN sample_id NOT IN (SELECT sample_id FROM layer_entries WHERE layer = 'counts') THEN 'no counts layer'
+         WHEN sample_id NOT IN (SELECT sample_id FROM gene_var) THEN 'no gene names'
+         WHEN sample_id NOT IN (SELECT sample_id FROM cell_obs) THEN 'no cell names' END AS message
+  FROM s) WHERE code IS NOT NULL"""
