@@ -43,8 +43,14 @@ def clean_barcode(c) -> Column:
 
 
 def clean_gene_name(c) -> Column:
-    """Remove code points below 32 anywhere, then outer Unicode white space."""
-    return strip_unicode_space(F.regexp_replace(_col(c), r"[\x{0}-\x{1f}]", ""))
+    """Remove code points below 32 anywhere, then outer Unicode white space.
+
+    Done in one pass: a leading or trailing run of white space and control
+    characters goes entirely (after removing the controls only white space
+    would be left there), and control characters inside are removed.
+    """
+    edge = r"[\x{0}-\x{20}\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]+"
+    return F.regexp_replace(_col(c), rf"\A{edge}|{edge}\z|[\x{{0}}-\x{{1f}}]", "")
 
 
 ENSEMBL_ANY = r"\A(?:" + "|".join(ENSEMBL_ID_PATTERNS.values()) + r")\z"

@@ -244,7 +244,7 @@ def dense_entries(manifest: DataFrame, lines: DataFrame) -> DataFrame:
 def import_dense(manifest: DataFrame, lines: DataFrame, annotation: DataFrame) -> DataFrame:
     """Dense import: normalise by source cell, keep positives, clean, map symbols, max per key."""
     entries = dense_entries(manifest, lines).withColumnRenamed("value", "raw_count")
-    normalized = normalize_total(entries)
+    normalized = normalize_total(entries, per_cell_bounded=True)
     kept = normalized.filter(usable_count(F.col("raw_count"))).withColumn(
         "cell_id", clean_barcode("cell_id"))
     mapped = symbols_to_ids(kept.select("sample_id", "cell_id", "gene_id", *VALUES), annotation)

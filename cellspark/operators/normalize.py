@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 TARGET_SUM = 10000.0
@@ -25,13 +25,21 @@ def scaled(value_col: str = "raw_count", total_col: str = "_cell_total",
 
 def normalize_total(entries: DataFrame, cell_keys=("sample_id", "cell_pos"),
                     value_col: str = "raw_count", target: float = TARGET_SUM,
-                    out_col: str = "normalized_count") -> DataFrame:
+                    out_col: str = "normalized_count", per_cell_bounded: bool = False) -> DataFrame:
     """Scale each value by its source cell position's total.
 
-    The total is computed before any filter or deduplication.  It is an
-    aggregate joined back on the cell keys (rather than a window), so Spark
-    pre-aggregates map-side and adaptive execution can split a hot cell.
+    The total is computed before any filter or deduplication.  By default it
+    is an aggregate joined back on the cell keys, so Spark pre-aggregates
+    map-side and adaptive execution can split a cell with very many rows.
+    When a cell holds at most one value per gene (``per_cell_bounded``, as in
+    a dense matrix) a window over the cell is used instead, which needs one
+    exchange and computes the entries once.
     """
+    if per_cell_bounded:
+        v = F.col(value_col)
+        total = F.coalesce(F.sum(F.when(~F.isnan(v), v)).over(Window.partitionBy(*cell_keys)), F.lit(0.0))
+        return entries.withColumn("_cell_total", total).withColumn(
+            out_col, scaled(value_col, "_cell_total", target)).drop("_cell_total")
     totals = cell_position_totals(entries, cell_keys, value_col)
     return entries.join(totals, list(cell_keys)).withColumn(
         out_col, scaled(value_col, "_cell_total", target)).drop("_cell_total")

@@ -110,7 +110,7 @@ def metric_distribution(spark: SparkSession, root: str) -> DataFrame:
 
 def sample_summary(spark: SparkSession, root: str) -> DataFrame:
     """Seven statistics per sample over the cleaned long counts."""
-    return sm.sample_summary(sm.summary_rows(_long(spark, root)))
+    return sm.summary_from_per_gene(sm.summary_rows_combined(_long(spark, root)))
 
 
 def gene_symbol_labels(spark: SparkSession, root: str) -> DataFrame:

@@ -20,26 +20,28 @@ def rank_kept_lines(lines: DataFrame, file_keys, keep, pos_col: str,
                     order_col: str = "line_no", block_size: int = DEFAULT_BLOCK) -> DataFrame:
     """Keep the lines where ``keep`` holds and number them from 0 per file.
 
-    Rows repeating a line number are copies of one line: they share a rank
-    and only one of them is kept.  Both windows partition by (file, block),
-    so they share one exchange.
+    The ranking runs on a narrow ``(file, line_no)`` projection; the text is
+    joined back on ``(file, line_no)``, which spreads wide lines evenly over
+    the tasks.  Rows repeating a line number are copies of one line: they
+    share a rank and one of them is kept (the drop reuses the join's
+    partitioning).
     """
     file_keys = list(file_keys)
-    kept = lines.filter(keep).withColumn(
+    kept = lines.filter(keep)
+    numbers = kept.select(*file_keys, order_col).withColumn(
         "_block", F.floor(F.col(order_col) / F.lit(block_size)).cast("long"))
     in_block = Window.partitionBy(*file_keys, "_block").orderBy(order_col)
-    same_line = Window.partitionBy(*file_keys, "_block", order_col).orderBy(order_col)
-    ranked = (kept.withColumn("_in_block", F.dense_rank().over(in_block) - 1)
-              .withColumn("_copy", F.row_number().over(same_line))
-              .filter(F.col("_copy") == 1).drop("_copy"))
-    sizes = ranked.groupBy(*file_keys, "_block").agg(F.count(F.lit(1)).alias("_n"))
+    ranked = numbers.withColumn("_in_block", F.dense_rank().over(in_block) - 1)
+    sizes = ranked.groupBy(*file_keys, "_block").agg(F.max("_in_block").alias("_last"))
     earlier = Window.partitionBy(*file_keys).orderBy("_block").rowsBetween(
         Window.unboundedPreceding, -1)
     # One row per block of lines: small next to the lines themselves.
-    offsets = sizes.withColumn("_offset", F.coalesce(F.sum("_n").over(earlier), F.lit(0))).drop("_n")
-    return ranked.join(offsets, [*file_keys, "_block"]).withColumn(
-        pos_col, (F.col("_offset") + F.col("_in_block")).cast("long")).drop(
-        "_block", "_in_block", "_offset")
+    offsets = sizes.withColumn(
+        "_offset", F.coalesce(F.sum(F.col("_last") + 1).over(earlier), F.lit(0))).drop("_last")
+    positions = ranked.join(offsets, [*file_keys, "_block"]).select(
+        *file_keys, order_col, (F.col("_offset") + F.col("_in_block")).cast("long").alias(pos_col)
+    ).dropDuplicates([*file_keys, order_col])
+    return kept.join(positions, [*file_keys, order_col]).dropDuplicates([*file_keys, order_col])
 
 
 def strip_cr(c) -> F.Column:
