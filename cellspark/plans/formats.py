@@ -428,3 +428,15 @@ x AS (
   LEFT JOIN sg ON sg.group_id = rds.group_id AND sg.sample_name = o.sample_label)
 SELECT sample_id, cell_id, gene_id, sum(raw_count) AS raw_count, sum(normalized_count) AS normalized_count
 FROM x WHERE NOT has_groups OR sample_id IS NOT NULL GROUP BY ALL"""
+
+SELECT_SAMPLE_SQL = f"""
+WITH e AS ({EXPAND_SPARSE_SQL}),
+p AS (SELECT group_id, sample_name FROM sample_groups ORDER BY group_id, sample_name LIMIT 1)
+SELECT e.sample_id, e.cell_pos, e.gene_pos, e.raw_count
+FROM e JOIN p ON p.group_id = e.sample_id
+WHERE EXISTS (SELECT 1 FROM cell_obs c WHERE c.sample_id = e.sample_id AND c.cell_pos = e.cell_pos
+              AND c.sample_label = p.sample_name)"""
+
+UNION_SAMPLES_SQL = "\nUNION ALL\n".join(
+    f"SELECT sample_id, cell_id, gene_id, raw_count FROM ({sql})"
+    for sql in (IMPORT_MTX_COUNTS_SQL, IMPORT_H5AD_COUNTS_SQL, IMPORT_H5_COUNTS_SQL, IMPORT_SEURAT_LAYERS_SQL))

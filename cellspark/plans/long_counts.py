@@ -409,3 +409,34 @@ g AS (SELECT sample_id, any_value(sample_name) AS sample_name, any_value(group_i
       FROM sample_groups GROUP BY ALL)
 SELECT m.sample_id, cell_id, total_counts, outlier, g.sample_name, g.group_id
 FROM metrics m LEFT JOIN g USING (sample_id)"""
+
+METRIC_DISTRIBUTION_SQL = f"""WITH {CELL_VALUES_SQL},
+st AS (SELECT sample_id, min(total_counts) AS lo, max(total_counts) AS hi,
+              quantile_cont(total_counts, 0.25) AS q1, quantile_cont(total_counts, 0.5) AS med,
+              quantile_cont(total_counts, 0.75) AS q3 FROM vals GROUP BY ALL),
+b AS (SELECT v.sample_id, CASE WHEN hi = lo THEN 1
+             ELSE least(20, CAST(floor((total_counts - lo) / ((hi - lo) / 20.0)) AS INT) + 1) END AS bin
+      FROM vals v JOIN st USING (sample_id)),
+c AS (SELECT sample_id, bin, count(*) AS n FROM b GROUP BY ALL),
+g AS (SELECT sample_id, lo, hi, q1, med, q3, unnest(range(1, 21)) AS bin FROM st)
+SELECT g.sample_id, CAST(g.bin AS INT) AS bin, lo + (g.bin - 1) * ((hi - lo) / 20.0) AS bin_low,
+       CASE WHEN g.bin = 20 THEN hi ELSE lo + g.bin * ((hi - lo) / 20.0) END AS bin_high,
+       CAST(coalesce(n, 0) AS BIGINT) AS n_cells, q1, med AS median, q3
+FROM g LEFT JOIN c ON c.sample_id = g.sample_id AND c.bin = g.bin"""
+
+FILL_ABSENT_ZEROS_SQL = f"""WITH {QC_COUNTS_SQL},
+genes AS (SELECT DISTINCT symbol AS gene_id FROM markers WHERE species = 'human'),
+cells AS (SELECT DISTINCT sample_id, cell_id FROM counts)
+SELECT c.sample_id, c.cell_id, g.gene_id, coalesce(k.raw_count, 0) AS raw_count
+FROM cells c CROSS JOIN genes g
+LEFT JOIN counts k ON k.sample_id = c.sample_id AND k.cell_id = c.cell_id AND k.gene_id = g.gene_id"""
+
+SYMBOLS_TO_IDS_SQL = f"""
+WITH lookup AS (
+  SELECT {CLEAN_GENE_SQL.replace("gene_id", "gene_symbol")} AS sym,
+         arg_max({CLEAN_GENE_SQL.replace("gene_id", "ensembl_id")}, row_pos) AS mapped
+  FROM annotations WHERE species = 'human' AND ensembl_id IS NOT NULL AND gene_symbol IS NOT NULL GROUP BY ALL),
+r AS (SELECT sample_id, cell_id, {CLEAN_GENE_SQL} AS gene_id, raw_count FROM long_counts
+      WHERE sample_id IS DISTINCT FROM 'SampleId' AND gene_id IS NOT NULL)
+SELECT sample_id, cell_id, coalesce(mapped, gene_id) AS gene_id, raw_count, mapped IS NOT NULL AS mapped
+FROM r LEFT JOIN lookup ON lookup.sym = r.gene_id"""

@@ -120,6 +120,11 @@ def read_annotations(spark: SparkSession, root: str) -> DataFrame:
 from cellspark.functions import species as _sp
 
 
+def _clean_sql(col: str) -> str:
+    from cellspark.plans.long_counts import CLEAN_GENE_SQL
+    return CLEAN_GENE_SQL.replace("gene_id", col)
+
+
 def _full(col: str, pattern: str) -> str:
     return f"regexp_full_match({col}, '{pattern}')"
 
@@ -230,3 +235,12 @@ s AS (SELECT sample_id,
       FROM c),
 canon AS (SELECT * FROM (VALUES {_CANON}) c(sp, canonical))
 SELECT sample_id, canonical AS species, fmt AS gene_format FROM s JOIN canon USING (sp)"""
+
+READ_ANNOTATIONS_SQL = f"""
+SELECT species, row_pos, ensembl_id, gene_symbol,
+       ensembl_id IS NOT NULL AND gene_symbol IS NOT NULL AS is_usable,
+       CAST(row_number() OVER (PARTITION BY species, ensembl_id ORDER BY row_pos) = 1 AS INT) AS rank_first,
+       CAST(ensembl_id IS NOT NULL AND gene_symbol IS NOT NULL AND row_number() OVER (
+              PARTITION BY species, ensembl_id IS NOT NULL AND gene_symbol IS NOT NULL,
+                           {_clean_sql('gene_symbol')} ORDER BY row_pos DESC) = 1 AS INT) AS rank_last
+FROM annotations"""

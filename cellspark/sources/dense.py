@@ -51,7 +51,8 @@ def tokenized_lines(lines: DataFrame, samples: DataFrame) -> DataFrame:
         "sample_id", "line_no", F.lit(True).alias("is_header"),
         F.lit(None).cast("long").alias("row_pos"),
         split_fields(F.col("line"), F.col("delimiter")).alias("fields"))
-    data = rank_kept_lines(kept.filter(F.col("line_no") > 0), ["sample_id"], F.lit(True), "row_pos")
+    data = rank_kept_lines(kept.filter(F.col("line_no") > 0), ["sample_id"], F.lit(True), "row_pos",
+                           wide=True)
     data = data.select("sample_id", "line_no", F.lit(False).alias("is_header"), "row_pos",
                        split_fields(F.col("line"), F.col("delimiter")).alias("fields"))
     return header.unionByName(data)

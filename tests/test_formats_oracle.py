@@ -25,6 +25,8 @@ CASES = [
     ("dedup_sum", fm.DEDUP_SUM_SQL),
     ("choose_normalized_layer", fm.CHOOSE_NORMALIZED_LAYER_SQL),
     ("import_seurat_layers", fm.IMPORT_SEURAT_LAYERS_SQL),
+    ("select_sample", fm.SELECT_SAMPLE_SQL),
+    ("union_samples", fm.UNION_SAMPLES_SQL),
 ]
 
 

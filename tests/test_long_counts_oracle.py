@@ -31,6 +31,9 @@ CASES = [
     ("barcode_collisions", lc.BARCODE_COLLISIONS_SQL),
     ("index_matrix", lc.INDEX_MATRIX_SQL),
     ("attach_sample_labels", lc.ATTACH_SAMPLE_LABELS_SQL),
+    ("metric_distribution", lc.METRIC_DISTRIBUTION_SQL),
+    ("fill_absent_zeros", lc.FILL_ABSENT_ZEROS_SQL),
+    ("symbols_to_ids", lc.SYMBOLS_TO_IDS_SQL),
 ]
 
 

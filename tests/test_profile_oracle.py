@@ -19,6 +19,7 @@ CASES = [
     (pr, "sample_identifiers", pr.SAMPLE_IDENTIFIERS_SQL),
     (pr, "matrix_shape", pr.MATRIX_SHAPE_SQL),
     (pr, "infer_seurat_species", pr.INFER_SEURAT_SPECIES_SQL),
+    (pr, "read_annotations", pr.READ_ANNOTATIONS_SQL),
     (ck, "classify_inputs", ck.CLASSIFY_INPUTS_SQL),
     (ck, "check_seurat_layers", ck.CHECK_SEURAT_LAYERS_SQL),
 ]
