@@ -1,9 +1,11 @@
 """Per-cell quality metrics, MAD outlier flags and the cell filter.
 
 Plan shape: the per-key counts are shuffled once by cell; the top-N window and
-the per-cell aggregate share that exchange.  Medians run as exact aggregates on
-the per-cell table (one row per cell, far smaller than the counts) and come back
-as a broadcast of one row per sample.
+the per-cell aggregate share that exchange.  The per-cell table (one row per
+cell, far smaller than the counts) is stored once, because the medians, the
+deviations and the final flag all read it.  Medians and MADs are exact and
+ranked by a distributed sort; they come back as a broadcast of one row per
+sample.
 """
 
 from __future__ import annotations
@@ -13,6 +15,8 @@ from pyspark.sql import functions as F
 
 from cellspark.functions.species import DEFAULT_MITO_PREFIX
 from cellspark.operators.keys import CELL
+from cellspark.operators.quantiles import GROUP_LIMIT, exact_median, exact_percentiles, largest_group
+from cellspark.session import stage_table
 
 # The four outlier tests of the QC job and their MAD factors.
 DEFAULT_FACTORS = {
@@ -79,22 +83,24 @@ def cell_metric_values(counts: DataFrame, mito_prefix: str = DEFAULT_MITO_PREFIX
         _percent("_top").alias(f"pct_counts_in_top_{top_n}_genes"))
 
 
-def median_and_mad(values: DataFrame, columns, by=("sample_id",)) -> DataFrame:
+def median_and_mad(values: DataFrame, columns, by=("sample_id",),
+                   group_limit: int = GROUP_LIMIT) -> DataFrame:
     """Exact median and unscaled median absolute deviation per group.
 
     Returns one row per group with ``_med_<c>`` and ``_mad_<c>``; even counts
-    average the middle two values.  ``percentile`` aggregates partially per
-    partition (a value-to-frequency map), so the per-cell rows are never
-    gathered in one place.
+    average the middle two values.  Both steps rank by a distributed sort, so
+    no group's values are gathered in one task beyond ``group_limit`` rows;
+    the deviations keep every other column of ``values`` (the cell keys) to
+    break ties between cells.
     """
     by = list(by)
-    medians = values.groupBy(*by).agg(
-        *[F.percentile(F.col(c).cast("double"), 0.5).alias(f"_med_{c}") for c in columns])
-    # One row per sample: bounded by the number of samples, safe to broadcast.
-    deviations = values.join(F.broadcast(medians), by).select(
-        *by, *[F.abs(F.col(c) - F.col(f"_med_{c}")).alias(f"_dev_{c}") for c in columns])
-    mads = deviations.groupBy(*by).agg(
-        *[F.percentile(f"_dev_{c}", 0.5).alias(f"_mad_{c}") for c in columns])
+    largest = largest_group(values, by)
+    medians = exact_median(values, by, columns, group_limit=group_limit, largest=largest)
+    # One row per group (sample): bounded by the number of samples, safe to broadcast.
+    deviations = values.join(F.broadcast(medians), by).select(*[
+        F.abs(F.col(c) - F.col(f"_med_{c}")).alias(c) if c in columns else F.col(c)
+        for c in values.columns])
+    mads = exact_median(deviations, by, columns, lambda c: f"_mad_{c}", group_limit, largest)
     return medians.join(mads, by)
 
 
@@ -135,7 +141,7 @@ def classify_outliers(metrics: DataFrame, factors: dict | None = None,
 def cell_metrics(counts: DataFrame, mito_prefix: str = DEFAULT_MITO_PREFIX,
                  factors: dict | None = None, combine: str = "all") -> DataFrame:
     """The cell QC table: metrics plus the outlier flag; outlier cells are kept."""
-    values = cell_metric_values(counts, mito_prefix)
+    values = stage_table(cell_metric_values(counts, mito_prefix), "cell-values")
     return classify_outliers(values, factors, combine).select(*METRIC_COLUMNS)
 
 
@@ -163,9 +169,11 @@ def metric_distribution(metrics: DataFrame, metric: str = "total_counts",
     The bin table is generated per group (``bins`` rows each), so empty bins
     appear with zero cells; the maximum falls into the last bin.
     """
-    stats = metrics.groupBy(by).agg(
-        F.min(metric).alias("_lo"), F.max(metric).alias("_hi"),
-        F.percentile(F.col(metric).cast("double"), [0.25, 0.5, 0.75]).alias("_q"))
+    metrics = stage_table(metrics, "metric-values")
+    quartiles = exact_percentiles(metrics, [by], [metric], [0.25, 0.5, 0.75],
+                                  lambda c, f: f"_q{int(f * 4)}")
+    stats = metrics.groupBy(by).agg(F.min(metric).alias("_lo"), F.max(metric).alias("_hi")).join(
+        quartiles, by).select(by, "_lo", "_hi", F.array("_q1", "_q2", "_q3").alias("_q"))
     width = (F.col("_hi") - F.col("_lo")) / F.lit(float(bins))
     binned = metrics.join(F.broadcast(stats.select(by, "_lo", "_hi")), by).select(
         by, F.when(F.col("_hi") == F.col("_lo"), F.lit(1)).otherwise(

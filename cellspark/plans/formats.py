@@ -13,6 +13,7 @@ from cellspark.operators import samples as smp
 from cellspark.operators.normalize import choose_normalized_layer as choose_layer
 from cellspark.operators.normalize import normalize_total as normalize
 from cellspark.operators.qc import cell_metrics
+from cellspark.operators.quantiles import exact_median
 from cellspark.operators.counts import qc_counts
 from cellspark.sources import blocks as blk
 from cellspark.sources import dense, mtx
@@ -230,8 +231,9 @@ def qc_by_format(spark: SparkSession, root: str) -> DataFrame:
     """Outlier share and median total counts per imported sample, with its format."""
     metrics = cell_metrics(qc_counts(union_samples(spark, root)))
     per_sample = metrics.groupBy("sample_id").agg(
-        F.count(F.lit(1)).alias("n_cells"), F.count_if("outlier").alias("n_outliers"),
-        F.percentile("total_counts", 0.5).alias("median_total_counts"))
+        F.count(F.lit(1)).alias("n_cells"), F.count_if("outlier").alias("n_outliers")).join(
+        exact_median(metrics, ["sample_id"], ["total_counts"], lambda c: "median_total_counts"),
+        "sample_id")
     fmt = sample_formats(_t(spark, root, "manifest"), _t(spark, root, "sample_groups"))
     return per_sample.join(F.broadcast(fmt), "sample_id", "left").select(
         "sample_id", "format", "n_cells", "n_outliers", "median_total_counts")

@@ -13,6 +13,7 @@ from cellspark.operators import genes as gn
 from cellspark.operators import qc
 from cellspark.operators import summary as sm
 from cellspark.operators.keys import CELL, KEY
+from cellspark.session import stage_table
 
 
 def _long(spark, root) -> DataFrame:
@@ -97,8 +98,12 @@ def filter_report(spark: SparkSession, root: str) -> DataFrame:
 
 
 def remove_outlier_cells(spark: SparkSession, root: str) -> DataFrame:
-    """Counts of all cells not flagged as outliers, without renormalising."""
-    counts = qc_counts(spark, root)
+    """Counts of all cells not flagged as outliers, without renormalising.
+
+    The QC-ready counts feed both the metrics and the filter, so they are
+    stored once instead of being deduplicated twice.
+    """
+    counts = stage_table(qc_counts(spark, root), "qc-counts")
     return qc.filter_outlier_cells(counts, qc.cell_metrics(counts))
 
 
@@ -110,7 +115,8 @@ def metric_distribution(spark: SparkSession, root: str) -> DataFrame:
 
 def sample_summary(spark: SparkSession, root: str) -> DataFrame:
     """Seven statistics per sample over the cleaned long counts."""
-    return sm.summary_from_per_gene(sm.summary_rows_combined(_long(spark, root)))
+    rows = _long(spark, root)
+    return sm.summary_from_per_gene(sm.summary_rows_combined(rows), sm.distinct_clean_genes(rows))
 
 
 def gene_symbol_labels(spark: SparkSession, root: str) -> DataFrame:
@@ -120,8 +126,12 @@ def gene_symbol_labels(spark: SparkSession, root: str) -> DataFrame:
 
 
 def collect_results(spark: SparkSession, root: str) -> DataFrame:
-    """Post-filter summary per sample plus the number of labelled genes."""
-    filtered = remove_outlier_cells(spark, root)
+    """Post-filter summary per sample plus the number of labelled genes.
+
+    The filtered counts feed the per-cell totals, the distinct genes and the
+    labelled genes, so they are stored once.
+    """
+    filtered = stage_table(remove_outlier_cells(spark, root), "filtered-counts")
     summary = sm.sample_summary(filtered)
     first = gn.first_symbol_per_id(_human_annotation(spark, root)).filter(
         F.col("_symbol").isNotNull()).select("gene_id")

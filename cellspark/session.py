@@ -57,6 +57,21 @@ def checkpoint_dir(spark: SparkSession) -> str:
     return local
 
 
+def stage_table(df, name: str):
+    """Write ``df`` once as Parquet in a new folder of the shared checkpoint
+    folder and return a scan of it.
+
+    Used where one intermediate table feeds several later steps, or where a
+    later step must see exactly the same rows (positions, sampled bounds):
+    the lineage is cut, the rows are computed once, and a lost executor only
+    costs re-reading files.
+    """
+    spark = df.sparkSession
+    path = scratch_dir(spark, name)
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
 def scratch_dir(spark: SparkSession, name: str) -> str:
     """A new, unique folder below the shared checkpoint folder."""
     base = checkpoint_dir(spark)
