@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cellspark.operators.quantiles import positions_in_groups
+
 
 def _dictionary(counts: DataFrame, label: str, idx: str) -> DataFrame:
-    labels = counts.select("sample_id", label).distinct()
-    order = Window.partitionBy("sample_id").orderBy(label)
-    return labels.withColumn(idx, (F.row_number().over(order) - 1).cast("long"))
+    return positions_in_groups(counts.select("sample_id", label).distinct(), ["sample_id"], label, idx)
 
 
 def index_matrix(counts: DataFrame) -> DataFrame:
@@ -17,7 +17,8 @@ def index_matrix(counts: DataFrame) -> DataFrame:
 
     Distinct cells and genes are numbered per sample in ascending binary order.
     The dictionaries hold one row per distinct label (an axis table, far
-    smaller than the counts); each ranking window holds one sample's labels.
+    smaller than the counts) and are numbered by a distributed sort, so a
+    sample with very many cells is not ranked in one task.
     """
     cells = _dictionary(counts, "cell_id", "cell_idx")
     genes = _dictionary(counts, "gene_id", "gene_idx")

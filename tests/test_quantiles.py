@@ -78,3 +78,22 @@ def test_sorted_path_over_many_partitions(spark):
         test_median_and_mad_match_numpy(spark, 0)
     finally:
         spark.conf.set(key, before)
+
+
+def test_positions_in_groups_match_sorting(spark):
+    """Positions over many partitions equal a plain per-group sort, nulls first."""
+    from cellspark.operators.quantiles import positions_in_groups
+    rows = [("big", f"c{i:04d}") for i in range(0, 900, 3)] + [("big", None), ("small", "x"), ("small", "a")]
+    key = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "false")
+    try:
+        df = spark.createDataFrame(rows, "sample_id string, label string")
+        got = {(r[0], r[1]): r[2] for r in positions_in_groups(df, ["sample_id"], "label", "idx").collect()}
+    finally:
+        spark.conf.set(key, before)
+    want = {}
+    for sample in ("big", "small"):
+        labels = sorted((lab for s, lab in rows if s == sample), key=lambda v: (v is not None, v or ""))
+        want.update({(sample, lab): i for i, lab in enumerate(labels)})
+    assert got == want
