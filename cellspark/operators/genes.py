@@ -54,17 +54,17 @@ def symbols_to_ids(rows: DataFrame, annotation: DataFrame, column: str = "gene_i
 def mapping_report(names: DataFrame, annotation: DataFrame, top: int = 10) -> DataFrame:
     """Per sample: distinct names mapped and unmapped, and the ``top`` smallest unmapped.
 
-    The first-unmapped list is a per-sample top-k over distinct names: a window
-    ranks them and only ``top`` rows per sample are gathered.
+    The first-unmapped list is a per-sample top-k over distinct names, ranked
+    in two rounds (hash pieces, then the pieces' winners) so that no sample's
+    whole name list is ranked in one task; only ``top`` rows per sample are
+    gathered.
     """
-    from pyspark.sql import Window
+    from cellspark.operators.quantiles import top_k_per_group
     lookup = last_id_per_symbol(annotation).select("_symbol")
     distinct = names.select("sample_id", "gene_id").distinct()
     joined = distinct.join(lookup, distinct["gene_id"] == lookup["_symbol"], "left")
     unmapped = joined.filter(F.col("_symbol").isNull()).select("sample_id", "gene_id")
-    ranked = unmapped.withColumn(
-        "_rank", F.row_number().over(Window.partitionBy("sample_id").orderBy("gene_id")))
-    first = ranked.filter(F.col("_rank") <= top).groupBy("sample_id").agg(
+    first = top_k_per_group(unmapped, ["sample_id"], [F.col("gene_id")], top).groupBy("sample_id").agg(
         F.array_sort(F.collect_list("gene_id")).alias("first_unmapped"))
     counts = joined.groupBy("sample_id").agg(
         F.count("_symbol").alias("n_mapped"),

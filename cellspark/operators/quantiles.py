@@ -151,3 +151,24 @@ def positions_in_groups(rows: DataFrame, by, order_col: str, out_col: str) -> Da
     blocks = blocks.withColumn("_before", F.coalesce(F.sum("_n").over(earlier), F.lit(0))).drop("_n")
     return stored.join(blocks, [*by, "_part"]).select(
         *order, (F.col("_before") + F.col("_pos") - F.col("_start")).cast("long").alias(out_col))
+
+
+def top_k_per_group(rows: DataFrame, by, order, k: int, buckets: int = 64,
+                    spread=None) -> DataFrame:
+    """The first ``k`` rows of each group of ``by`` by the sort columns ``order``.
+
+    Two rounds: rows are first ranked inside ``(group, bucket)`` pieces (the
+    bucket a hash of ``spread``, by default every column), which splits a
+    large group over many tasks; every group's first ``k`` rows are among the
+    pieces' first ``k``, so the second ranking per group sees at most
+    ``buckets * k`` rows.  Ties in ``order`` are broken the same way in both
+    rounds only when ``order`` is a total order of the group's rows.
+    """
+    by = list(by)
+    spread = list(spread or rows.columns)
+    piece = F.pmod(F.xxhash64(*spread), F.lit(buckets))
+    first = Window.partitionBy(*by, "_bucket").orderBy(*order)
+    candidates = rows.withColumn("_bucket", piece).withColumn("_r", F.row_number().over(first)).filter(
+        F.col("_r") <= k).drop("_r", "_bucket")
+    final = Window.partitionBy(*by).orderBy(*order)
+    return candidates.withColumn("_r", F.row_number().over(final)).filter(F.col("_r") <= k).drop("_r")
