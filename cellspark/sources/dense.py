@@ -12,13 +12,16 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cellspark.functions.labels import token_value
+from cellspark.session import stage_table
 from cellspark.sources.lines import rank_kept_lines, strip_cr
 
 DENSE_FORMATS = ("csv", "csv.gz", "tsv", "tsv.gz")
 
 # One field per match: a double-quoted field (with "" as an escaped quote) or
-# an unquoted run without the delimiter, each preceded by the start or a delimiter.
-_FIELD = {",": r'(?:\A|,)("(?:[^"]|"")*"|[^,]*)', "\t": '(?:\\A|\\t)("(?:[^"]|"")*"|[^\\t]*)'}
+# an unquoted run without the delimiter, each preceded by a delimiter.  The
+# line is matched with one delimiter put in front, so every match consumes at
+# least that delimiter (an empty first field cannot swallow the next one).
+_FIELD = {",": r',("(?:[^"]|"")*"|[^,]*)', "\t": '\\t("(?:[^"]|"")*"|[^\\t]*)'}
 
 
 def dense_samples(manifest: DataFrame) -> DataFrame:
@@ -29,20 +32,30 @@ def dense_samples(manifest: DataFrame) -> DataFrame:
 
 
 def split_fields(line, delimiter) -> F.Column:
-    """Quote-aware split; quotes around a field are removed and ``""`` becomes ``"``."""
-    raw = F.when(delimiter == "\t", F.regexp_extract_all(line, F.lit(_FIELD["\t"]), 1)) \
-        .otherwise(F.regexp_extract_all(line, F.lit(_FIELD[","]), 1))
-    return F.transform(raw, lambda f: F.when(
+    """Quote-aware split; quotes around a field are removed and ``""`` becomes ``"``.
+
+    A line without any quote character is split on the delimiter directly
+    (empty fields kept, trailing ones too), which gives the same fields as the
+    quote-aware pattern at a fraction of its cost on wide lines.
+    """
+    raw = F.when(delimiter == "\t", F.regexp_extract_all(F.concat(F.lit("\t"), line), F.lit(_FIELD["\t"]), 1)) \
+        .otherwise(F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_FIELD[","]), 1))
+    quoted = F.transform(raw, lambda f: F.when(
         f.startswith('"') & f.endswith('"') & (F.length(f) >= 2),
         F.replace(f.substr(F.lit(2), F.length(f) - 2), F.lit('""'), F.lit('"'))
     ).otherwise(f))
+    plain = F.when(delimiter == "\t", F.split(line, "\t", -1)).otherwise(F.split(line, ",", -1))
+    return F.when(line.contains('"'), quoted).otherwise(plain)
 
 
 def tokenized_lines(lines: DataFrame, samples: DataFrame) -> DataFrame:
     """Non-empty lines of dense samples with their fields.
 
     Returns ``(sample_id, line_no, is_header, row_pos, fields)``; ``row_pos``
-    numbers data lines from 0 and is null for the header (line 0).
+    numbers data lines from 0 and is null for the header (line 0).  The
+    result is stored once (Parquet below the checkpoint folder): the widths,
+    header labels, row labels, orientation and values all read it, and
+    splitting wide lines is the costly step.
     """
     text = lines.join(F.broadcast(samples), "sample_id").select(
         "sample_id", "line_no", "delimiter", strip_cr(F.col("line")).alias("line"))
@@ -55,7 +68,7 @@ def tokenized_lines(lines: DataFrame, samples: DataFrame) -> DataFrame:
                            wide=True)
     data = data.select("sample_id", "line_no", F.lit(False).alias("is_header"), "row_pos",
                        split_fields(F.col("line"), F.col("delimiter")).alias("fields"))
-    return header.unionByName(data)
+    return stage_table(header.unionByName(data), "dense-tokens")
 
 
 def header_labels(tokens: DataFrame) -> DataFrame:

@@ -72,3 +72,28 @@ def test_expand_sparse_empty_slices(spark):
         "sample_id string, major_start long, indptr array<long>, indices array<long>, data array<double>")
     got = sorted(tuple(r) for r in blocks.expand_sparse(df).collect())
     assert got == [("g", 0, 5, 1.0), ("g", 0, 7, 0.0), ("g", 2, 1, 2.0)]
+
+
+def test_unquoted_split_equals_quote_aware_pattern(spark):
+    """Lines without quotes take a plain split; it must give the pattern's fields."""
+    from pyspark.sql import functions as F
+    from cellspark.sources import dense
+    lines = [("a,,b,", ","), (",", ","), ("x", ","), (",,", ","), ("g1,1,2.5,NA,", ","),
+             (",cell1,cell2", ","), ("a\t\tb\t", "\t"), ("\t", "\t"), ("g,1\t2", "\t"), ("g\t1,2", ",")]
+    df = spark.createDataFrame(lines, "line string, delimiter string")
+    with_delim = F.concat(F.col("delimiter"), F.col("line"))
+    pattern = F.when(F.col("delimiter") == "\t", F.regexp_extract_all(with_delim, F.lit(dense._FIELD["\t"]), 1)) \
+        .otherwise(F.regexp_extract_all(with_delim, F.lit(dense._FIELD[","]), 1))
+    rows = df.select("line", "delimiter", dense.split_fields(F.col("line"), F.col("delimiter")).alias("got"),
+                     pattern.alias("want")).collect()
+    for r in rows:
+        assert list(r["got"]) == list(r["want"]) == r["line"].split(r["delimiter"])
+
+
+def test_quoted_line_with_empty_first_field(spark):
+    """An empty corner label before quoted labels keeps every field."""
+    from pyspark.sql import functions as F
+    from cellspark.sources import dense
+    df = spark.createDataFrame([(',"a,b",c,""""', ",")], "line string, delimiter string")
+    got = df.select(dense.split_fields(F.col("line"), F.col("delimiter"))).first()[0]
+    assert list(got) == ["", "a,b", "c", '"']
