@@ -49,8 +49,13 @@ def clean_gene_name(c) -> Column:
     characters goes entirely (after removing the controls only white space
     would be left there), and control characters inside are removed.
     """
-    edge = r"[\x{0}-\x{20}\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]+"
-    return F.regexp_replace(_col(c), rf"\A{edge}|{edge}\z|[\x{{0}}-\x{{1f}}]", "")
+    edge_chars = r"[\x{0}-\x{20}\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]"
+    edge = edge_chars + "+"
+    c = _col(c)
+    # Most labels hold none of these characters; for them the replacement is
+    # the identity, and one character-class search is much cheaper.
+    return F.when(c.rlike(edge_chars), F.regexp_replace(c, rf"\A{edge}|{edge}\z|[\x{{0}}-\x{{1f}}]", "")
+                  ).otherwise(c)
 
 
 ENSEMBL_ANY = r"\A(?:" + "|".join(ENSEMBL_ID_PATTERNS.values()) + r")\z"
