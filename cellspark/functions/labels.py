@@ -97,19 +97,30 @@ SPECIAL_FLOAT_PATTERN = r"(?i)\A[+-]?(?:nan|inf|infinity)\z"
 MISSING_TOKENS = ("NA", "Na", "na", "N/A", "n/a", "")
 
 
+def _plain_number(c: Column) -> Column:
+    """Digits with at most a decimal point that cast to a double (``12``, ``1.5``).
+
+    Checked with ``translate`` instead of a pattern: by far most matrix tokens
+    are of this form, and for them the full rules below give the cast value.
+    """
+    return (F.length(c) > 0) & (F.translate(c, "0123456789.", "") == "") & c.try_cast("double").isNotNull()
+
+
 def is_count_token(c) -> Column:
     """True when the trimmed token is a number or an accepted missing-value spelling."""
-    t = strip_unicode_space(_col(c))
-    return (t.rlike(NUMBER_PATTERN) | t.rlike(SPECIAL_FLOAT_PATTERN)
-            | t.isin(*MISSING_TOKENS))
+    c = _col(c)
+    t = strip_unicode_space(c)
+    return F.when(_plain_number(c), F.lit(True)).otherwise(
+        t.rlike(NUMBER_PATTERN) | t.rlike(SPECIAL_FLOAT_PATTERN) | t.isin(*MISSING_TOKENS))
 
 
 def token_value(c) -> Column:
     """Numeric value of a matrix token; null for missing spellings, NaN and text."""
-    t = strip_unicode_space(_col(c))
+    c = _col(c)
+    t = strip_unicode_space(c)
     v = F.when(t.rlike(NUMBER_PATTERN) | t.rlike(SPECIAL_FLOAT_PATTERN),
                t.try_cast("double"))
-    return F.when(~F.isnan(v), v)
+    return F.when(_plain_number(c), c.try_cast("double")).otherwise(F.when(~F.isnan(v), v))
 
 
 def usable_count(c) -> Column:

@@ -70,3 +70,21 @@ def test_round_half_even_known(spark):
 def test_round_half_even_matches_decimal(spark, xs):
     got = _apply(spark, xs, lambda c: round_half_even(c, 3), "double")
     assert got == [_exact_round(x) for x in xs]
+
+
+def test_plain_number_fast_path_agrees_with_full_rules(spark):
+    """Tokens of digits and points give the same value and verdict as the patterns."""
+    from pyspark.sql import functions as F
+    from cellspark.functions import labels
+    tokens = ["12", "1.5", "1.", ".5", ".", "..", "1.2.3", "007", "", "0", "00.00", "1e3", " 2 ", "NA", "abc",
+              "nan", "-1", "+2.5", None]
+    df = spark.createDataFrame([(t,) for t in tokens], "token string")
+    t = labels.strip_unicode_space(F.col("token"))
+    full_ok = t.rlike(labels.NUMBER_PATTERN) | t.rlike(labels.SPECIAL_FLOAT_PATTERN) | t.isin(*labels.MISSING_TOKENS)
+    full_v = F.when(t.rlike(labels.NUMBER_PATTERN) | t.rlike(labels.SPECIAL_FLOAT_PATTERN), t.try_cast("double"))
+    full_v = F.when(~F.isnan(full_v), full_v)
+    rows = df.select("token", labels.is_count_token("token").alias("ok"), full_ok.alias("want_ok"),
+                     labels.token_value("token").alias("v"), full_v.alias("want_v")).collect()
+    for r in rows:
+        assert r["ok"] == r["want_ok"], r["token"]
+        assert r["v"] == r["want_v"], r["token"]
