@@ -6,10 +6,10 @@ session normally comes from the platform and only ``checkpoint_dir`` is used.
 
 from __future__ import annotations
 
-import os
 import tempfile
+import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job of the package relies on.  Adaptive execution re-plans
 # joins and partition counts from runtime sizes, splits skewed join partitions
@@ -26,6 +26,11 @@ DEFAULT_CONF = {
 }
 
 
+# By application: the private folder of a local session, and the folders that hold stored tables.
+_private: dict[str, str] = {}
+_staged: dict[str, list[str]] = {}
+
+
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
                   app_name: str = "cellspark", extra: dict | None = None) -> SparkSession:
     """Create (or reuse) a session with the package defaults."""
@@ -41,25 +46,29 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
-    """Shared folder for checkpoints and restart records.
+    """Shared folder for checkpoints, stored intermediate tables and restart records.
 
-    On a cluster this is the folder named by ``spark.checkpoint.dir``, which
-    every executor can reach.  Only when the setting is absent (local runs and
-    tests) a private folder is created and recorded in the session.
+    This is the folder named by ``spark.checkpoint.dir``, which every executor
+    can reach.  Where the setting is absent, a local session gets a private
+    folder; on a cluster the job stops, because executors would write to their
+    own disks and later reads would miss rows.
     """
-    configured = spark.conf.get("spark.checkpoint.dir", None)
-    if configured:
-        spark.sparkContext.setCheckpointDir(configured)
-        return configured
-    local = tempfile.mkdtemp(prefix="cellspark-ckpt-")
-    spark.conf.set("spark.checkpoint.dir", local)
-    spark.sparkContext.setCheckpointDir(local)
-    return local
+    context = spark.sparkContext
+    folder = spark.conf.get("spark.checkpoint.dir", None) or _private.get(context.applicationId)
+    if not folder:
+        if not context.master.split("[")[0] == "local":
+            raise RuntimeError("Set spark.checkpoint.dir to a folder that the driver and all executors share")
+        folder = _private[context.applicationId] = tempfile.mkdtemp(prefix="cellspark-")
+    return folder
+
+
+def scratch_dir(spark: SparkSession, name: str) -> str:
+    """Path of a new, unique folder below the shared folder; Spark's writers create it."""
+    return f"{checkpoint_dir(spark).rstrip('/')}/scratch/{name}-{uuid.uuid4().hex}"
 
 
-def stage_table(df, name: str):
-    """Write ``df`` once as Parquet in a new folder of the shared checkpoint
-    folder and return a scan of it.
+def stage_table(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` once as Parquet in the shared folder and return a scan of it.
 
     Used where one intermediate table feeds several later steps, or where a
     later step must see exactly the same rows (positions, sampled bounds):
@@ -68,16 +77,25 @@ def stage_table(df, name: str):
     """
     spark = df.sparkSession
     path = scratch_dir(spark, name)
-    df.write.mode("overwrite").parquet(path)
+    df.write.parquet(path)
+    _staged.setdefault(spark.sparkContext.applicationId, []).append(path)
     return spark.read.parquet(path)
 
 
-def scratch_dir(spark: SparkSession, name: str) -> str:
-    """A new, unique folder below the shared checkpoint folder."""
-    base = checkpoint_dir(spark)
-    path = os.path.join(base, "scratch")
-    if "://" not in base:
-        os.makedirs(path, exist_ok=True)
-        return tempfile.mkdtemp(prefix=f"{name}-", dir=path)
-    import uuid
-    return f"{path}/{name}-{uuid.uuid4().hex}"
+def staged_paths(spark: SparkSession) -> list[str]:
+    """Folders that ``stage_table`` has written in this application and that still exist."""
+    return list(_staged.get(spark.sparkContext.applicationId, []))
+
+
+def remove_staged(spark: SparkSession, keep: list[str] | None = None) -> None:
+    """Remove the stored intermediate tables of this application.
+
+    Call it once the results that read them are written.  Only folders that
+    ``stage_table`` itself made are removed; ``keep`` lists those to spare.
+    """
+    application, spared = spark.sparkContext.applicationId, set(keep or [])
+    for path in staged_paths(spark):
+        if path not in spared:
+            target = spark._jvm.org.apache.hadoop.fs.Path(path)
+            target.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).delete(target, True)
+            _staged[application].remove(path)
