@@ -20,8 +20,11 @@ from pyspark.sql import functions as F
 
 from cellspark.session import scratch_dir, stage_table
 
-ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-PROVIDER = "spark.sql.streaming.stateStore.providerClass"
+#: State on disk.  A store may not reserve disk space ahead, as there is one for every shuffle partition.
+STATE = {
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
+}
 BLANKS = " \t\n\x0b\f\r"
 
 
@@ -36,12 +39,14 @@ def digest_of(text: Column) -> Column:
 
 @contextmanager
 def _state_on_disk(spark: SparkSession):
-    before = spark.conf.get(PROVIDER)
-    spark.conf.set(PROVIDER, ROCKSDB)
+    before = {key: spark.conf.get(key, None) for key in STATE}
+    for key, value in STATE.items():
+        spark.conf.set(key, value)
     try:
         yield
     finally:
-        spark.conf.set(PROVIDER, before)
+        for key, value in before.items():
+            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
 
 
 def _fingerprints(docs: DataFrame, digest) -> DataFrame:
