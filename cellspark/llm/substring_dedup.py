@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cellspark.llm.words import Words, hash_runs, hash_words, text_slices
+from cellspark.llm.words import Words, hash_runs, hash_words, mix, text_slices
 
 WINDOW = 35
 PERIOD = 13
@@ -65,9 +65,9 @@ def _messages(hashes: np.ndarray, ids: np.ndarray, places: np.ndarray, buckets:
             _packed(known_places, ends)], ["bucket", "hashes", "ids", "places"])
 
 
-def _repeated(messages: DataFrame) -> DataFrame:
-    """``id, places array<binary>``: where hashes start that occur more than once."""
-    def work(group: pa.Table) -> pa.Table:
+def _repeated(messages: DataFrame, buckets: int) -> DataFrame:
+    """``id, places binary``: per document, where hashes start that occur more than once."""
+    def compare(group: pa.Table) -> pa.Table:
         parts = {True: [], False: []}
         for hashes, ids, places in zip(*(group.column(c).to_pylist() for c in ("hashes", "ids", "places")), strict=True):
             parts[bool(hashes)].append((np.frombuffer(hashes, np.uint64), np.frombuffer(ids, np.int64), np.frombuffer(places, np.int32)))
@@ -79,12 +79,21 @@ def _repeated(messages: DataFrame) -> DataFrame:
             hit = order[np.concatenate([[False], same]) | np.concatenate([same, [False]])]
             found.append((ids[hit], places[hit]))
         ids, places = (np.concatenate(x) for x in zip(*found, strict=True))
+        home = mix(ids.astype(np.uint64)) % np.uint64(buckets)
+        order = np.lexsort((places, ids, home))
+        home, starts = np.unique(home[order], return_index=True)
+        bounds = np.append(starts, len(order))
+        return pa.table([pa.array(home.astype(np.int32)), _packed(ids[order], bounds), _packed(places[order], bounds)], ["home", "ids", "places"])
+
+    def collect(group: pa.Table) -> pa.Table:
+        ids, places = (np.frombuffer(b"".join(group.column(c).to_pylist()), t) for c, t in (("ids", np.int64), ("places", np.int32)))
         order = np.argsort(ids, kind="stable")
         ids, starts = np.unique(ids[order], return_index=True)
         return pa.table([pa.array(ids), _packed(places[order], np.append(starts, len(order)))], ["id", "places"])
 
-    return (messages.groupBy("bucket").applyInArrow(work, "id long, places binary")
-            .groupBy("id").agg(F.collect_list("places").alias("places")))
+    # Places go back packed as well: one message to each group of documents.
+    return (messages.groupBy("bucket").applyInArrow(compare, "home int, ids binary, places binary")
+            .groupBy("home").applyInArrow(collect, "id long, places binary"))
 
 
 def _placed(batches: Iterator[pa.RecordBatch], buckets: int, size: int,
@@ -104,9 +113,9 @@ def _marks(rows: pa.RecordBatch, words: Words, reach: range) -> np.ndarray:
     """Words of the slice that lie at the given distances from the rows' marked places."""
     size = len(words.hashes)
     edges = np.zeros(size + 1, np.int32)
-    for i, parts in enumerate(rows.column("places").to_pylist()):
-        if parts:
-            places = np.frombuffer(b"".join(parts), np.int32).astype(np.int64) + words.first[i]
+    for i, found in enumerate(rows.column("places").to_pylist()):
+        if found:
+            places = np.frombuffer(found, np.int32).astype(np.int64) + words.first[i]
             begin, end = np.maximum(places + reach.start, words.first[i]), np.minimum(places + reach.stop, words.first[i + 1])
             valid = begin < end
             np.add.at(edges, begin[valid], 1)
@@ -155,7 +164,9 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
                     rows.column("doc_id"), pa.array(counts, pa.int64()), pa.array(removed, pa.int64()),
                     pa.array(kept, pa.binary()).cast(pa.string())], ["doc_id", "n_words", "n_removed", "kept_text"])
 
-    shared_anchors = _repeated(texts.select("id", "text").mapInArrow(anchors, MESSAGE))
-    shared_windows = _repeated(texts.join(shared_anchors, "id").select("id", "text", "places").mapInArrow(windows, MESSAGE))
-    return texts.join(shared_windows, "id", "left").select("doc_id", "text", "places").mapInArrow(
+    shared_anchors = _repeated(texts.select("id", "text").mapInArrow(anchors, MESSAGE), buckets)
+    # Both joins read the same columns of the texts, so that they are shuffled once.
+    near_anchors = texts.join(shared_anchors, "id").select("id", "doc_id", "text", "places")
+    shared_windows = _repeated(near_anchors.mapInArrow(windows, MESSAGE), buckets)
+    return texts.join(shared_windows, "id", "left").select("id", "doc_id", "text", "places").mapInArrow(
         cut, "doc_id long, n_words long, n_removed long, kept_text string")
