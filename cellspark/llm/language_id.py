@@ -34,6 +34,8 @@ LEAST_SEEN = 12
 #: Languages that are told apart at most: the ones with the most examples.
 MOST_LANGUAGES = 100
 UNKNOWN = "und"
+#: Every byte of a text takes many bytes of intermediate numbers, so texts are worked on in small slices.
+SLICE_BYTES = 1 << 20
 
 FOLD = np.arange(256, dtype=np.uint8)
 FOLD[ord("A"):ord("Z") + 1] += 32
@@ -72,7 +74,7 @@ def _count(texts: DataFrame, key: str, count) -> pd.DataFrame:
     """Sums over all texts of what ``count`` finds per slice, by language; ``key`` names the number counted."""
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for rows, offsets, data in text_slices(batch):
+            for rows, offsets, data in text_slices(batch, size=SLICE_BYTES):
                 names, of = np.unique(rows.column("lang").to_numpy(zero_copy_only=False).astype(str), return_inverse=True)
                 at = np.repeat(of, np.diff(offsets)).astype(np.int64)
                 found, n = np.unique((at << 32) | count(offsets, data), return_counts=True)
@@ -146,7 +148,7 @@ def predict(docs: DataFrame, model: Model) -> DataFrame:
 
     def work(texts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in texts:
-            for rows, offsets, data in text_slices(batch):
+            for rows, offsets, data in text_slices(batch, size=SLICE_BYTES):
                 lengths = code_lengths(model, offsets, data)
                 best = lengths.argmin(axis=1)
                 odds = np.exp2(np.maximum(lengths.min(axis=1, keepdims=True) - lengths, -1000.0)).sum(axis=1)

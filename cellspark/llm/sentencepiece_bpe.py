@@ -26,7 +26,7 @@ from cellspark.llm.pretokens import MARK, load_model, read_model, split_words
 from cellspark.llm.words import text_slices
 
 #: Words, and pairs of pieces, that a worker remembers in each of two generations.
-REMEMBERED = 400_000
+REMEMBERED = 200_000
 
 
 class Encoder(dict):
@@ -34,7 +34,7 @@ class Encoder(dict):
 
     def __init__(self, model: bytes):
         super().__init__()
-        self.earlier: dict[str, list[int]] = {}
+        self.earlier: dict[str, tuple[int, ...]] = {}
         self.library = library = load_model(model)
         ids = range(library.vocab_size())
         self.text = {i: library.id_to_piece(i) for i in ids if not (library.is_byte(i) or library.is_control(i) or library.is_unknown(i))}
@@ -180,16 +180,21 @@ class Encoder(dict):
             begin = end
         return ids
 
-    def __missing__(self, word: str) -> list[int]:
+    def __missing__(self, word: str) -> tuple[int, ...]:
         ids = self.earlier.get(word)
         if ids is None:
             ids = self.encode_word(word)
         if len(self) >= REMEMBERED:
             self.earlier = dict(self)
             self.clear()
-        self[word] = ids
+        self[word] = ids = tuple(ids)
         return ids
 
+    def forget(self) -> None:
+        """Drop the words remembered, so that an idle worker holds little memory."""
+        self.clear()
+        self.earlier = {}
+
     def encode(self, text: str | None) -> list[int]:
         """Ids of a text as the library's ``encode`` gives them."""
         return list(chain.from_iterable(map(self.__getitem__, split_words(text))))
@@ -218,5 +223,6 @@ def encode_and_decode(docs: DataFrame, model_file: str) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([
                     rows.column("doc_id"), pa.array(ids, pa.list_(pa.int32())),
                     pa.array([encoder.library.decode(x) if x else "" for x in ids], pa.string())], ["doc_id", "ids", "decoded"])
+        encoder.forget()
 
     return docs.select("doc_id", "text").mapInArrow(work, "doc_id long, ids array<int>, decoded string")

@@ -73,6 +73,8 @@ def count_tokens(docs: DataFrame, model_file: str) -> DataFrame:
                 totals = [sum(n * counts[w] for w, n in words.items()) for words in frequencies]
                 yield pa.RecordBatch.from_arrays([rows.column("doc_id"), pa.array(np.diff(offsets)), pa.array(totals, pa.int64())],
                                                  ["doc_id", "n_bytes", "n_tokens"])
+        # An idle worker should hold little memory.
+        pieces.recent, pieces.earlier = {}, {}
 
     return docs.select("doc_id", "text").mapInArrow(work, "doc_id long, n_bytes long, n_tokens long")
 

@@ -21,7 +21,7 @@ LOWER[ord("A"):ord("Z") + 1] += 32
 MASKS = np.array([(1 << 8 * n) - 1 for n in range(8)] + [(1 << 64) - 1], np.uint64)
 ODD = np.uint64(0x9E3779B97F4A7C15)
 #: Texts of one batch are worked on in slices of about so many bytes, which bounds a task's memory.
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 2 << 20
 
 
 class Words(NamedTuple):
@@ -41,14 +41,14 @@ def mix(h: np.ndarray) -> np.ndarray:
     return h
 
 
-def text_slices(batch: pa.RecordBatch, column: str = "text") -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
+def text_slices(batch: pa.RecordBatch, column: str = "text", size: int = SLICE_BYTES) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
     """Slices of a batch with their texts as ``(rows, offsets, bytes)``; a null text is empty."""
     texts = batch.column(column).cast(pa.large_string()).fill_null("")
     offsets = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset:texts.offset + len(texts) + 1]
     data = np.frombuffer(texts.buffers()[2] or b"", np.uint8)
     begin = 0
     while begin < len(texts):
-        end = max(begin + 1, int(np.searchsorted(offsets, offsets[begin] + SLICE_BYTES, "right")) - 1)
+        end = max(begin + 1, int(np.searchsorted(offsets, offsets[begin] + size, "right")) - 1)
         yield batch.slice(begin, end - begin), offsets[begin:end + 1] - offsets[begin], data[offsets[begin]:offsets[end]]
         begin = end
 
