@@ -45,12 +45,19 @@ def _matrix(table: pa.Table, column: str) -> np.ndarray:
 
 
 class CollisionIndex:
-    """Sorted projections of a block of vectors."""
+    """Sorted projections of a block of vectors.
+
+    Collisions tell small distances, not large inner products.  So every vector
+    gets one more coordinate that brings it to the length of the longest, and
+    queries are scaled to that length: then both orders are the same.
+    """
 
     def __init__(self, vectors: np.ndarray):
         self.vectors = vectors
-        self.directions = np.random.default_rng(7).standard_normal((vectors.shape[1], PROJECTIONS))
-        values = vectors @ self.directions
+        squares = (vectors ** 2).sum(axis=1)
+        self.length = np.sqrt(squares.max())
+        self.directions = np.random.default_rng(7).standard_normal((vectors.shape[1] + 1, PROJECTIONS))
+        values = np.column_stack([vectors, np.sqrt(squares.max() - squares)]) @ self.directions
         self.order = np.argsort(values, axis=0, kind="stable").T.copy()
         self.values = np.take_along_axis(values, self.order.T, axis=0).T.copy()
         self.first_width = float(np.median(np.abs(values))) / 4 or 1.0
@@ -67,7 +74,7 @@ class CollisionIndex:
         They are at least ``least``, or all vectors of the block.
         """
         n, needed = len(self.vectors), int(np.ceil(THRESHOLD * PROJECTIONS))
-        wanted, centres = min(n, max(least, int(ENOUGH * n))), queries @ self.directions
+        wanted, centres = min(n, max(least, int(ENOUGH * n))), queries * (self.length / np.linalg.norm(queries, axis=1, keepdims=True)) @ self.directions[:-1]
         for turn in range(0, len(queries), 256):
             open_queries = np.arange(turn, min(turn + 256, len(queries)))
             collisions = np.zeros((len(open_queries), n), np.int16)
