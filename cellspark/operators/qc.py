@@ -4,8 +4,7 @@ Plan shape: the per-key counts are shuffled once by cell; the top-N window and
 the per-cell aggregate share that exchange.  The per-cell table (one row per
 cell, far smaller than the counts) is stored once, because the medians, the
 deviations and the final flag all read it.  Medians and MADs are exact and
-ranked by a distributed sort; they come back as a broadcast of one row per
-sample.
+ranked by a distributed sort; they come back as one row per sample.
 """
 
 from __future__ import annotations
@@ -15,7 +14,7 @@ from pyspark.sql import functions as F
 
 from cellspark.functions.species import DEFAULT_MITO_PREFIX
 from cellspark.operators.keys import CELL
-from cellspark.operators.quantiles import GROUP_LIMIT, exact_median, exact_percentiles, largest_group
+from cellspark.operators.quantiles import exact_median, exact_percentiles
 from cellspark.session import stage_table
 
 # The four outlier tests of the QC job and their MAD factors.
@@ -83,24 +82,21 @@ def cell_metric_values(counts: DataFrame, mito_prefix: str = DEFAULT_MITO_PREFIX
         _percent("_top").alias(f"pct_counts_in_top_{top_n}_genes"))
 
 
-def median_and_mad(values: DataFrame, columns, by=("sample_id",),
-                   group_limit: int = GROUP_LIMIT) -> DataFrame:
+def median_and_mad(values: DataFrame, columns, by=("sample_id",)) -> DataFrame:
     """Exact median and unscaled median absolute deviation per group.
 
     Returns one row per group with ``_med_<c>`` and ``_mad_<c>``; even counts
     average the middle two values.  Both steps rank by a distributed sort, so
-    no group's values are gathered in one task beyond ``group_limit`` rows;
+    no group's values are gathered in one task;
     the deviations keep every other column of ``values`` (the cell keys) to
     break ties between cells.
     """
     by = list(by)
-    largest = largest_group(values, by)
-    medians = exact_median(values, by, columns, group_limit=group_limit, largest=largest)
-    # One row per group (sample): bounded by the number of samples, safe to broadcast.
-    deviations = values.join(F.broadcast(medians), by).select(*[
+    medians = exact_median(values, by, columns)
+    deviations = values.join(medians, by).select(*[
         F.abs(F.col(c) - F.col(f"_med_{c}")).alias(c) if c in columns else F.col(c)
         for c in values.columns])
-    mads = exact_median(deviations, by, columns, lambda c: f"_mad_{c}", group_limit, largest)
+    mads = exact_median(deviations, by, columns, lambda c: f"_mad_{c}")
     return medians.join(mads, by)
 
 
@@ -113,7 +109,7 @@ def mad_outliers(values: DataFrame, column: str, factor: float = 5.0,
                  by=("sample_id",)) -> DataFrame:
     """Flag values strictly beyond ``factor`` MADs from their group's median."""
     stats = median_and_mad(values, [column], by)
-    return values.join(F.broadcast(stats), list(by)).select(
+    return values.join(stats, list(by)).select(
         *[c for c in values.columns],
         F.col(f"_med_{column}").alias("median"), F.col(f"_mad_{column}").alias("mad"),
         F.coalesce(_fires(column, factor), F.lit(False)).alias("is_outlier"))
@@ -132,7 +128,7 @@ def classify_outliers(metrics: DataFrame, factors: dict | None = None,
     n_fired = fired[0]
     for f in fired[1:]:
         n_fired = n_fired + f
-    flagged = metrics.join(F.broadcast(stats), list(by)).withColumn("n_tests_fired", n_fired)
+    flagged = metrics.join(stats, list(by)).withColumn("n_tests_fired", n_fired)
     need = len(factors) if combine == "all" else 1
     return flagged.select(*metrics.columns, "n_tests_fired",
                           (F.col("n_tests_fired") >= need).alias("outlier"))
@@ -175,7 +171,7 @@ def metric_distribution(metrics: DataFrame, metric: str = "total_counts",
     stats = metrics.groupBy(by).agg(F.min(metric).alias("_lo"), F.max(metric).alias("_hi")).join(
         quartiles, by).select(by, "_lo", "_hi", F.array("_q1", "_q2", "_q3").alias("_q"))
     width = (F.col("_hi") - F.col("_lo")) / F.lit(float(bins))
-    binned = metrics.join(F.broadcast(stats.select(by, "_lo", "_hi")), by).select(
+    binned = metrics.join(stats.select(by, "_lo", "_hi"), by).select(
         by, F.when(F.col("_hi") == F.col("_lo"), F.lit(1)).otherwise(
             F.least(F.lit(bins), F.floor((F.col(metric) - F.col("_lo")) / width).cast("int") + 1)
         ).alias("bin"))

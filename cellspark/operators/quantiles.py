@@ -21,10 +21,6 @@ instead sorted globally:
 The result equals ``percentile`` (linear interpolation between the two
 neighbouring ranks, nulls ignored); a group whose values are all null gets
 null.
-
-The sort costs a few extra jobs, so the largest group is measured first: when
-no group holds more than ``group_limit`` rows, Spark's ``percentile`` is used,
-its per-group buffer being bounded by that limit.
 """
 
 from __future__ import annotations
@@ -37,10 +33,6 @@ from cellspark.session import stage_table
 # Lower bits of ``monotonically_increasing_id`` that count rows inside a partition.
 _ROW_BITS = 33
 
-# Largest group ranked by Spark's ``percentile`` in one task (a value-to-count
-# map of at most this many entries, a few tens of megabytes).
-GROUP_LIMIT = 1_000_000
-
 
 def _interpolate(lo: F.Column, hi: F.Column, n: F.Column, fraction: float) -> F.Column:
     position = F.lit(fraction) * (n - 1)
@@ -50,34 +42,15 @@ def _interpolate(lo: F.Column, hi: F.Column, n: F.Column, fraction: float) -> F.
         (lower == higher) | (lo == hi), lo).otherwise(mixed)
 
 
-def largest_group(values: DataFrame, by) -> int:
-    """Rows of the largest group (0 for an empty table)."""
-    row = values.groupBy(*by).count().agg(F.max("count")).first()
-    return (row[0] or 0) if row else 0
-
-
-def exact_percentiles(values: DataFrame, by, columns, fractions, names=None,
-                      group_limit: int = GROUP_LIMIT, largest: int | None = None) -> DataFrame:
+def exact_percentiles(values: DataFrame, by, columns, fractions, names=None) -> DataFrame:
     """One row per group of ``by`` with the exact percentiles of ``columns``.
 
     ``names(column, fraction)`` gives each output column's name (default
     ``_p<i>_<column>`` with ``i`` the fraction's index).  Every group present
-    in ``values`` appears in the output.  ``values`` should be a stored or
-    cheap table: it is read by the size check and by the ranking.  A caller
-    that already knows the largest group's size passes it as ``largest``.
+    in ``values`` appears in the output.
     """
     by, columns, fractions = list(by), list(columns), list(fractions)
     names = names or (lambda c, f: f"_p{fractions.index(f)}_{c}")
-    if largest is None:
-        largest = largest_group(values, by)
-    if largest <= group_limit:
-        return values.groupBy(*by).agg(*[
-            F.percentile(F.col(c).cast("double"), f).alias(names(c, f))
-            for c in columns for f in fractions])
-    return _sorted_percentiles(values, by, columns, fractions, names)
-
-
-def _sorted_percentiles(values: DataFrame, by, columns, fractions, names) -> DataFrame:
     stacked = values.select(
         *by,
         F.xxhash64(*values.columns).alias("_h"),
@@ -123,12 +96,10 @@ def _sorted_percentiles(values: DataFrame, by, columns, fractions, names) -> Dat
         for i, c in enumerate(columns) for j, f in enumerate(fractions)])
 
 
-def exact_median(values: DataFrame, by, columns, names=None, group_limit: int = GROUP_LIMIT,
-                 largest: int | None = None) -> DataFrame:
+def exact_median(values: DataFrame, by, columns, names=None) -> DataFrame:
     """Exact medians (even counts average the middle two) per group."""
     return exact_percentiles(values, by, columns, [0.5],
-                             (lambda c, f: names(c)) if names else (lambda c, f: f"_med_{c}"),
-                             group_limit, largest)
+                             (lambda c, f: names(c)) if names else (lambda c, f: f"_med_{c}"))
 
 
 def positions_in_groups(rows: DataFrame, by, order_col: str, out_col: str) -> DataFrame:

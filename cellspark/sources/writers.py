@@ -7,6 +7,12 @@ from pyspark.sql import functions as F
 
 CSV_ROWS_PER_FILE = 500_000
 
+# Every text comes back as it was: outer spaces, quotes, backslashes, line breaks, and empty apart from null.
+CSV_OPTIONS = {
+    "header": True, "quote": '"', "escape": '"', "multiLine": True, "nullValue": "\\N", "emptyValue": "",
+    "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False, "quoteAll": True,
+}
+
 
 def write_counts_parquet(df: DataFrame, path: str, normalized: DataFrame | None = None) -> tuple[str, str | None]:
     """Write zstd Parquet; a normalised table goes to the sibling ``<path>_normalized``."""
@@ -20,13 +26,13 @@ def write_counts_parquet(df: DataFrame, path: str, normalized: DataFrame | None
 
 def write_table_csv(df: DataFrame, path: str, rows_per_file: int = CSV_ROWS_PER_FILE) -> str:
     """CSV with a header line in every file, at most ``rows_per_file`` rows each."""
-    df.write.mode("overwrite").option("header", True).option("maxRecordsPerFile", rows_per_file).csv(path)
+    df.write.mode("overwrite").options(**CSV_OPTIONS).option("maxRecordsPerFile", rows_per_file).csv(path)
     return path
 
 
 def read_table_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """Read a CSV table back by name with its declared types."""
-    return spark.read.option("header", True).schema(schema).csv(path)
+    return spark.read.options(**CSV_OPTIONS).schema(schema).csv(path)
 
 
 def tag_columns(df: DataFrame, columns, tags: dict) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Exact percentiles and MADs against numpy on rows built here, on both ranking paths."""
+"""Exact percentiles and MADs against numpy on rows built here."""
 
 from __future__ import annotations
 
@@ -34,13 +34,12 @@ def _numpy_percentile(values, f):
     return None if not kept else float(np.percentile(np.array(kept), f * 100.0, method="linear"))
 
 
-@pytest.mark.parametrize("group_limit", [0, 10**9])
-def test_percentiles_match_numpy(spark, group_limit):
+def test_percentiles_match_numpy(spark):
     rows = _rows()
     df = spark.createDataFrame(rows, SCHEMA)
     fractions = [0.0, 0.25, 0.5, 0.75, 1.0]
     got = {r["sample_id"]: r for r in exact_percentiles(
-        df, ["sample_id"], ["a", "b"], fractions, group_limit=group_limit).collect()}
+        df, ["sample_id"], ["a", "b"], fractions).collect()}
     assert set(got) == {"big", "even", "one", "nulls", "same"}
     for sample in got:
         for col, idx in (("a", 2), ("b", 3)):
@@ -54,11 +53,10 @@ def test_percentiles_match_numpy(spark, group_limit):
                     assert value == pytest.approx(want, rel=1e-12, abs=1e-12), (sample, col, f)
 
 
-@pytest.mark.parametrize("group_limit", [0, 10**9])
-def test_median_and_mad_match_numpy(spark, group_limit):
+def test_median_and_mad_match_numpy(spark):
     rows = _rows()
     df = spark.createDataFrame(rows, SCHEMA).fillna(0.0, ["b"])
-    got = {r["sample_id"]: r for r in qc.median_and_mad(df, ["a", "b"], group_limit=group_limit).collect()}
+    got = {r["sample_id"]: r for r in qc.median_and_mad(df, ["a", "b"]).collect()}
     for sample in got:
         for col, idx in (("a", 2), ("b", 3)):
             values = np.array([r[idx] if r[idx] is not None else 0.0 for r in rows if r[0] == sample])
@@ -74,8 +72,8 @@ def test_sorted_path_over_many_partitions(spark):
     before = spark.conf.get(key)
     spark.conf.set(key, "false")
     try:
-        test_percentiles_match_numpy(spark, 0)
-        test_median_and_mad_match_numpy(spark, 0)
+        test_percentiles_match_numpy(spark)
+        test_median_and_mad_match_numpy(spark)
     finally:
         spark.conf.set(key, before)
 
