@@ -78,6 +78,7 @@ MITO_PREFIXES = {
     "yeast": "MT-",
 }
 DEFAULT_MITO_PREFIX = "MT-"
+_PREFIX_BY_ANY_NAME = MITO_PREFIXES | {CANONICAL_NAMES[s]: p for s, p in MITO_PREFIXES.items()}
 
 # Gene symbol patterns of each species.
 SYMBOL_PATTERNS = {
@@ -125,12 +126,12 @@ def canonical_name(species) -> Column:
 
 def mito_prefix(species) -> Column:
     s = F.col(species) if isinstance(species, str) else species
-    return F.coalesce(F.try_element_at(_literal_map(MITO_PREFIXES), F.lower(s)),
+    return F.coalesce(F.try_element_at(_literal_map(_PREFIX_BY_ANY_NAME), F.lower(s)),
                       F.lit(DEFAULT_MITO_PREFIX))
 
 
 def mito_prefix_of(species: str) -> str:
-    return MITO_PREFIXES.get((species or "").lower(), DEFAULT_MITO_PREFIX)
+    return _PREFIX_BY_ANY_NAME.get((species or "").lower(), DEFAULT_MITO_PREFIX)
 
 
 def tie_rank(species) -> Column:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cellspark.functions.labels import clean_barcode, clean_gene_name
+from cellspark.functions.species import canonical_name, mito_prefix
 from cellspark.operators.counts import gene_rows
 
 
@@ -22,10 +23,10 @@ def first_symbol_per_id(annotation: DataFrame) -> DataFrame:
         F.min_by("gene_symbol", "row_pos").alias("_symbol"))
 
 
-def last_id_per_symbol(annotation: DataFrame) -> DataFrame:
+def last_id_per_symbol(annotation: DataFrame, by=()) -> DataFrame:
     """The ID of the last usable annotation row of each cleaned symbol."""
     usable = annotation.filter(F.col("ensembl_id").isNotNull() & F.col("gene_symbol").isNotNull())
-    return usable.groupBy(clean_gene_name("gene_symbol").alias("_symbol")).agg(
+    return usable.groupBy(*by, clean_gene_name("gene_symbol").alias("_symbol")).agg(
         F.max_by(clean_gene_name("ensembl_id"), "row_pos").alias("_mapped_id"))
 
 
@@ -39,18 +40,43 @@ def gene_symbols(genes: DataFrame, annotation: DataFrame) -> DataFrame:
 def symbols_to_ids(rows: DataFrame, annotation: DataFrame, column: str = "gene_id") -> DataFrame:
     """Replace cleaned gene symbols by Ensembl IDs; unmatched names stay cleaned.
 
-    Adds ``mapped``.  The lookup has one row per annotated symbol (a genome's
+    Adds ``mapped``.  Rows with a column ``species`` (canonical names) use the
+    annotation of their species; others use all of ``annotation``.  The lookup has one row per annotated symbol (a genome's
     worth), so the planner broadcasts it when its measured size allows.
     """
-    lookup = last_id_per_symbol(annotation)
     cleaned = rows.withColumn(column, clean_gene_name(column))
-    joined = cleaned.join(lookup, cleaned[column] == lookup["_symbol"], "left")
+    if "species" in rows.columns:
+        lookup = last_id_per_symbol(annotation.withColumn("species", canonical_name("species")), ["species"])
+        joined = cleaned.withColumn("_symbol", F.col(column)).join(lookup, ["species", "_symbol"], "left")
+    else:
+        lookup = last_id_per_symbol(annotation)
+        joined = cleaned.join(lookup, cleaned[column] == lookup["_symbol"], "left")
     return joined.select(
         *[F.coalesce("_mapped_id", column).alias(column) if c == column else F.col(c)
           for c in rows.columns],
         F.col("_mapped_id").isNotNull().alias("mapped"))
 
 
+def mark_mitochondrial(counts: DataFrame, species: DataFrame, annotations: DataFrame) -> DataFrame:
+    """Add ``species`` and ``is_mito``: does the gene's symbol start with its species' mitochondrial prefix?
+
+    ``species(sample_id, species)`` holds canonical names.  A gene's symbol is
+    that of the first annotation row of the species; without one, the gene ID
+    serves.  Only genes whose symbol says something else than their ID are
+    looked up, a few dozen per species.
+    """
+    symbols = annotations.filter(F.col("ensembl_id").isNotNull()).groupBy(
+        canonical_name("species").alias("species"), F.col("ensembl_id").alias("gene_id")).agg(
+        F.min_by(clean_gene_name("gene_symbol"), "row_pos").alias("_symbol"))
+    prefix = mito_prefix("species")
+    by_id = F.col("gene_id").startswith(prefix)
+    told_by_symbol = symbols.select("species", "gene_id", F.col("_symbol").startswith(prefix).alias("_told")).filter(
+        F.col("_told") != by_id)
+    return (counts.join(species.select("sample_id", "species"), "sample_id", "left")
+            .join(told_by_symbol, ["species", "gene_id"], "left")
+            .select(*counts.columns, "species", F.coalesce("_told", by_id).alias("is_mito")))
+
+
 def mapping_report(names: DataFrame, annotation: DataFrame, top: int = 10) -> DataFrame:
     """Per sample: distinct names mapped and unmapped, and the ``top`` smallest unmapped.
 

@@ -27,8 +27,10 @@ from pyspark.sql import functions as F
 from cellspark.functions.labels import clean_barcode, clean_gene_name, is_cell_like, usable_count
 from cellspark.operators.counts import dedup_max, dedup_sum
 from cellspark.operators.genes import symbols_to_ids
+from cellspark.operators.keys import KEY
 from cellspark.operators.normalize import choose_normalized_layer, normalize_total
 from cellspark.operators.samples import cell_assignments
+from cellspark.session import stage_table
 from cellspark.sources import blocks as blk
 from cellspark.sources import dense, mtx
 
@@ -63,30 +65,23 @@ def bundle_mtx_files(manifest: DataFrame) -> DataFrame:
                           complete.alias("complete"))
 
 
-def mtx_entries(lines: DataFrame) -> DataFrame:
-    """Labelled Matrix Market entries (raw labels), every stored entry kept."""
-    entries = mtx.read_mtx(lines)
-    cells = mtx.read_barcodes(lines)
-    genes = mtx.read_features(lines).select("sample_id", "gene_pos", "gene_id")
-    return blk.resolve_coordinates(entries, cells, genes)
-
-
 def import_mtx(manifest: DataFrame, lines: DataFrame) -> DataFrame:
     """Matrix Market import: cleaned labels, normalised values, no filter or dedup.
 
     Only samples whose manifest lists exactly one matrix, barcodes and features
-    file, and whose lines hold all three roles, are imported.
+    file, and whose lines hold all three roles, are imported.  The entries are
+    parsed once, and labels, cleaned one by one, are joined to the normalised
+    entries last.
     """
     complete = bundle_mtx_files(manifest).filter("complete").select("sample_id")
     roles = lines.groupBy("sample_id").agg(F.count_distinct("role").alias("_roles")).filter(
         F.col("_roles") == 3).select("sample_id")
-    wanted = complete.join(roles, "sample_id")
-    lines = lines.join(F.broadcast(wanted), "sample_id", "left_semi")
-    entries = normalize_total(mtx_entries(lines))
-    return entries.select("sample_id", "cell_pos", "gene_pos",
-                          clean_barcode("cell_id").alias("cell_id"),
-                          clean_gene_name("gene_id").alias("gene_id"),
-                          "raw_count", "normalized_count")
+    entries = stage_table(mtx.read_mtx(lines).join(complete.join(roles, "sample_id"), "sample_id", "left_semi"), "mtx-entries")
+    cells = mtx.read_barcodes(lines).select("sample_id", "cell_pos", clean_barcode("cell_id").alias("cell_id"))
+    genes = mtx.read_features(lines).select("sample_id", "gene_pos", clean_gene_name("gene_id").alias("gene_id"))
+    return normalize_total(entries).join(cells, ["sample_id", "cell_pos"], "left").join(
+        genes, ["sample_id", "gene_pos"], "left").select(
+        "sample_id", "cell_pos", "gene_pos", "cell_id", "gene_id", "raw_count", "normalized_count")
 
 
 def tag_sample(manifest: DataFrame, lines: DataFrame) -> DataFrame:
@@ -171,9 +166,12 @@ def layered_positions(manifest: DataFrame, layers: DataFrame, obs: DataFrame, va
 
 
 def import_layers(manifest, layers, obs, var, groups) -> DataFrame:
-    """Layered-matrix import: positive values summed per key, raw and normalised."""
+    """Layered-matrix import: positive values summed per key, raw and normalised.
+
+    ``use_stored`` tells whether the normalised values are those of the file.
+    """
     pos = layered_positions(manifest, layers, obs, var, groups)
-    return dedup_sum(pos, VALUES).select(*RESULT_COLUMNS)
+    return pos.groupBy(*KEY).agg(*[F.sum(c).alias(c) for c in VALUES], F.max("use_stored").alias("use_stored"))
 
 
 def dedup_sum_counts(layers: DataFrame, obs: DataFrame, var: DataFrame) -> DataFrame:
@@ -241,17 +239,20 @@ def dense_entries(manifest: DataFrame, lines: DataFrame) -> DataFrame:
     return orient_matrix(dense.read_dense_matrix(tokens), orientation)
 
 
-def import_dense(manifest: DataFrame, lines: DataFrame, annotation: DataFrame) -> DataFrame:
-    """Dense import: normalise by source cell, keep positives, clean, map symbols, max per key."""
+def dense_positions(manifest: DataFrame, lines: DataFrame) -> DataFrame:
+    """Positive dense values with normalised values and cleaned cells; genes as in the file."""
     entries = dense_entries(manifest, lines).withColumnRenamed("value", "raw_count")
     normalized = normalize_total(entries, per_cell_bounded=True)
-    kept = normalized.filter(usable_count(F.col("raw_count"))).withColumn(
-        "cell_id", clean_barcode("cell_id"))
-    mapped = symbols_to_ids(kept.select("sample_id", "cell_id", "gene_id", *VALUES), annotation)
-    return dedup_max(mapped.drop("mapped"), VALUES).select(*RESULT_COLUMNS)
+    return normalized.filter(usable_count(F.col("raw_count"))).select(
+        "sample_id", clean_barcode("cell_id").alias("cell_id"), "gene_id", *VALUES)
+
 
+def dense_counts(positions: DataFrame, annotation: DataFrame) -> DataFrame:
+    """Map symbols to IDs and keep the largest values per key; ``n_merged`` counts the values behind a row."""
+    mapped = symbols_to_ids(positions, annotation)
+    return mapped.groupBy(*KEY).agg(*[F.max(c).alias(c) for c in VALUES], F.count(F.lit(1)).alias("n_merged"))
 
-def dense_samples_with_lines(manifest: DataFrame, lines: DataFrame) -> DataFrame:
-    """Dense-format samples that have text lines (dense matrices, not long tables)."""
-    return dense.dense_samples(manifest).join(lines.select("sample_id").distinct(), "sample_id").select(
-        "sample_id")
+
+def import_dense(manifest: DataFrame, lines: DataFrame, annotation: DataFrame) -> DataFrame:
+    """Dense import: normalise by source cell, keep positives, clean, map symbols, max per key."""
+    return dense_counts(dense_positions(manifest, lines), annotation)

@@ -9,7 +9,9 @@ ranked by a distributed sort; they come back as one row per sample.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+import logging
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cellspark.functions.species import DEFAULT_MITO_PREFIX
@@ -17,6 +19,8 @@ from cellspark.operators.keys import CELL
 from cellspark.operators.quantiles import exact_median, exact_percentiles
 from cellspark.session import stage_table
 
+log = logging.getLogger(__name__)
+
 # The four outlier tests of the QC job and their MAD factors.
 DEFAULT_FACTORS = {
     "total_counts": 5.0,
@@ -29,11 +33,13 @@ METRIC_COLUMNS = ("sample_id", "cell_id", "total_counts", "n_genes_by_counts",
                   "pct_counts_mt", "complexity", "pct_counts_in_top_20_genes", "outlier")
 
 
-def _per_cell(counts: DataFrame, mito_prefix: str | None, top_n: int | None) -> DataFrame:
+def _per_cell(counts: DataFrame, mito: str | Column | None, top_n: int | None) -> DataFrame:
+    """Sums per cell; ``mito`` tells mitochondrial genes by the prefix of their ID or by a condition."""
     aggs = [F.sum("raw_count").alias("total_counts"),
             F.count_if(F.col("raw_count") != 0).alias("n_genes_by_counts")]
-    if mito_prefix is not None:
-        aggs.append(F.sum(F.when(F.col("gene_id").startswith(mito_prefix), F.col("raw_count"))
+    if mito is not None:
+        is_mito = F.col("gene_id").startswith(mito) if isinstance(mito, str) else mito
+        aggs.append(F.sum(F.when(is_mito, F.col("raw_count"))
                           .otherwise(F.lit(0.0))).alias("_mito"))
     if top_n is not None:
         by_size = Window.partitionBy(*CELL).orderBy(F.desc("raw_count"))
@@ -71,10 +77,10 @@ def top_genes_percent(counts: DataFrame, n: int = 20) -> DataFrame:
         *CELL, _percent("_top").alias(f"pct_counts_in_top_{n}_genes"))
 
 
-def cell_metric_values(counts: DataFrame, mito_prefix: str = DEFAULT_MITO_PREFIX,
+def cell_metric_values(counts: DataFrame, mito: str | Column = DEFAULT_MITO_PREFIX,
                        top_n: int = 20) -> DataFrame:
     """All per-cell metrics before the outlier flag."""
-    cells = _per_cell(counts, mito_prefix, top_n)
+    cells = _per_cell(counts, mito, top_n)
     return cells.select(
         *CELL, "total_counts", "n_genes_by_counts",
         _percent("_mito").alias("pct_counts_mt"),
@@ -134,10 +140,10 @@ def classify_outliers(metrics: DataFrame, factors: dict | None = None,
                           (F.col("n_tests_fired") >= need).alias("outlier"))
 
 
-def cell_metrics(counts: DataFrame, mito_prefix: str = DEFAULT_MITO_PREFIX,
+def cell_metrics(counts: DataFrame, mito: str | Column = DEFAULT_MITO_PREFIX,
                  factors: dict | None = None, combine: str = "all") -> DataFrame:
     """The cell QC table: metrics plus the outlier flag; outlier cells are kept."""
-    values = stage_table(cell_metric_values(counts, mito_prefix), "cell-values")
+    values = stage_table(cell_metric_values(counts, mito), "cell-values")
     return classify_outliers(values, factors, combine).select(*METRIC_COLUMNS)
 
 
@@ -158,6 +164,12 @@ def filter_report(metrics: DataFrame) -> DataFrame:
     ).withColumn("n_after", F.col("n_before") - F.col("n_flagged"))
 
 
+def log_filter_report(metrics: DataFrame) -> None:
+    """Log cells before filtering, flagged and left, sample by sample."""
+    for row in filter_report(metrics).toLocalIterator():
+        log.info("%s: %d cells, %d flagged, %d left", *row)
+
+
 def metric_distribution(metrics: DataFrame, metric: str = "total_counts",
                         bins: int = 20, by: str = "sample_id") -> DataFrame:
     """Quartiles and an equal-width histogram of one metric per group.

@@ -8,14 +8,23 @@ from pyspark.sql import functions as F
 from cellspark.catalog import load
 from cellspark.operators import validate as v
 from cellspark.plans.formats import dense_tokens
+from cellspark.session import stage_table
+from cellspark.sources.writers import write_result
 
 
 def classify_inputs(spark: SparkSession, root: str) -> DataFrame:
     return v.classify_inputs(load(spark, root, "manifest"))
 
 
-def check_dense_format(spark: SparkSession, root: str) -> DataFrame:
-    return v.check_dense_format(load(spark, root, "manifest"), load(spark, root, "dense_lines"))
+def _dense_findings(spark: SparkSession, root: str) -> DataFrame:
+    return v.check_dense_format(load(spark, root, "manifest"), load(spark, root, "dense_lines"), load(spark, root, "long_counts"))
+
+
+def check_dense_format(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """One finding per faulty dense file; writes the ``errors`` table, one row per code."""
+    findings = stage_table(_dense_findings(spark, root), "findings")
+    write_result(v.merge_error_logs(findings), "errors", out_dir)
+    return findings
 
 
 def check_seurat_layers(spark: SparkSession, root: str) -> DataFrame:
@@ -24,11 +33,12 @@ def check_seurat_layers(spark: SparkSession, root: str) -> DataFrame:
 
 
 def all_findings(spark: SparkSession, root: str) -> DataFrame:
-    return check_dense_format(spark, root).unionByName(check_seurat_layers(spark, root))
+    return _dense_findings(spark, root).unionByName(check_seurat_layers(spark, root))
 
 
-def merge_error_logs(spark: SparkSession, root: str) -> DataFrame:
-    return v.merge_error_logs(all_findings(spark, root))
+def merge_error_logs(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """All findings as one row per code, written as the ``errors`` table."""
+    return write_result(v.merge_error_logs(all_findings(spark, root)), "errors", out_dir)
 
 
 def validate_values(spark: SparkSession, root: str) -> DataFrame:

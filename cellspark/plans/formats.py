@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,13 +12,18 @@ from cellspark.functions.labels import is_count_token as count_token_rule
 from cellspark.functions.labels import label_kind as kind_of
 from cellspark.operators import imports as im
 from cellspark.operators import samples as smp
+from cellspark.operators.keys import KEY
 from cellspark.operators.normalize import choose_normalized_layer as choose_layer
 from cellspark.operators.normalize import normalize_total as normalize
 from cellspark.operators.qc import cell_metrics
 from cellspark.operators.quantiles import exact_median
 from cellspark.operators.counts import qc_counts
+from cellspark.session import scratch_dir, stage_table
 from cellspark.sources import blocks as blk
 from cellspark.sources import dense, mtx
+from cellspark.sources.writers import write_result
+
+log = logging.getLogger(__name__)
 
 
 def _t(spark, root, name):
@@ -49,8 +56,21 @@ def bundle_mtx_files(spark: SparkSession, root: str) -> DataFrame:
     return im.bundle_mtx_files(_t(spark, root, "manifest"))
 
 
-def import_mtx_counts(spark: SparkSession, root: str) -> DataFrame:
+def _write_counts(counts: DataFrame, name: str, out_dir: str | None) -> DataFrame:
+    """Run an import once and write its ``raw_counts`` and ``normalized_counts`` tables."""
+    counts = stage_table(counts, name)
+    out_dir = out_dir or scratch_dir(counts.sparkSession, "results")
+    write_result(counts.select(*KEY, "raw_count"), "raw_counts", out_dir)
+    write_result(counts.select(*KEY, "normalized_count"), "normalized_counts", out_dir)
+    return counts
+
+
+def import_mtx_counts(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """Matrix Market import: every stored entry with cleaned labels and normalised value."""
+    return _write_counts(_mtx_counts(spark, root), "mtx-counts", out_dir)
+
+
+def _mtx_counts(spark: SparkSession, root: str) -> DataFrame:
     return im.import_mtx(_t(spark, root, "manifest"), _t(spark, root, "mtx_lines"))
 
 
@@ -91,13 +111,23 @@ def select_sample(spark: SparkSession, root: str, group: str | None = None,
     return smp.select_sample(expand_sparse(spark, root), _t(spark, root, "cell_obs"), group, name)
 
 
-def import_h5ad_counts(spark: SparkSession, root: str) -> DataFrame:
+def import_h5ad_counts(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Annotated-matrix import, split into the samples of each file."""
+    return _write_counts(_h5ad_counts(spark, root), "h5ad-counts", out_dir)
+
+
+def _h5ad_counts(spark: SparkSession, root: str) -> DataFrame:
     return im.import_h5ad(_t(spark, root, "manifest"), _t(spark, root, "csr_blocks"),
                           _t(spark, root, "cell_obs"), _t(spark, root, "gene_var"),
                           _t(spark, root, "sample_groups"))
 
 
-def import_h5_counts(spark: SparkSession, root: str) -> DataFrame:
+def import_h5_counts(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Feature-barcode matrix import with genes named by symbol."""
+    return _write_counts(_h5_counts(spark, root), "h5-counts", out_dir)
+
+
+def _h5_counts(spark: SparkSession, root: str) -> DataFrame:
     return im.import_h5(_t(spark, root, "manifest"), _t(spark, root, "csr_blocks"),
                         _t(spark, root, "cell_obs"), _t(spark, root, "gene_var"))
 
@@ -113,7 +143,15 @@ def choose_normalized_layer(spark: SparkSession, root: str) -> DataFrame:
     return choose_layer(_t(spark, root, "layer_entries")).drop("raw_count")
 
 
-def import_seurat_layers(spark: SparkSession, root: str) -> DataFrame:
+def import_seurat_layers(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Layered-matrix import; the table ``normalization`` tells which samples kept their stored values."""
+    out_dir = out_dir or scratch_dir(spark, "results")
+    counts = _write_counts(_layer_counts(spark, root), "layer-counts", out_dir)
+    write_result(counts.groupBy("sample_id").agg(F.max("use_stored").alias("use_stored")), "normalization", out_dir)
+    return counts.drop("use_stored")
+
+
+def _layer_counts(spark: SparkSession, root: str) -> DataFrame:
     return im.import_layers(_t(spark, root, "manifest"), _t(spark, root, "layer_entries"),
                             _t(spark, root, "cell_obs"), _t(spark, root, "gene_var"),
                             _t(spark, root, "sample_groups"))
@@ -193,9 +231,14 @@ def orient_matrix(spark: SparkSession, root: str) -> DataFrame:
         "sample_id", "cell_id", "gene_id", "value", "genes_in_rows")
 
 
-def import_dense_counts(spark: SparkSession, root: str) -> DataFrame:
+def import_dense_counts(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Dense text import; logs per sample how many keys had more than one value."""
     annotation = _t(spark, root, "annotations").filter(F.col("species") == "human")
-    return im.import_dense(_t(spark, root, "manifest"), _t(spark, root, "dense_lines"), annotation)
+    counts = _write_counts(im.import_dense(_t(spark, root, "manifest"), _t(spark, root, "dense_lines"), annotation),
+                           "dense-counts", out_dir)
+    for row in counts.groupBy("sample_id").agg(F.count_if(F.col("n_merged") > 1)).toLocalIterator():
+        log.info("%s: %d keys with more than one value", *row)
+    return counts.drop("n_merged")
 
 
 def mapping_report(spark: SparkSession, root: str) -> DataFrame:
@@ -212,10 +255,10 @@ def mapping_report(spark: SparkSession, root: str) -> DataFrame:
 def union_samples(spark: SparkSession, root: str) -> DataFrame:
     """Raw counts of the Matrix Market, h5ad, h5 and layered imports as one table."""
     cols = ["sample_id", "cell_id", "gene_id", "raw_count"]
-    return (import_mtx_counts(spark, root).select(*cols)
-            .unionByName(import_h5ad_counts(spark, root).select(*cols))
-            .unionByName(import_h5_counts(spark, root).select(*cols))
-            .unionByName(import_seurat_layers(spark, root).select(*cols)))
+    return (_mtx_counts(spark, root).select(*cols)
+            .unionByName(_h5ad_counts(spark, root).select(*cols))
+            .unionByName(_h5_counts(spark, root).select(*cols))
+            .unionByName(_layer_counts(spark, root).select(*cols)))
 
 
 def sample_formats(manifest: DataFrame, groups: DataFrame) -> DataFrame:

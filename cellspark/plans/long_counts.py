@@ -13,7 +13,9 @@ from cellspark.operators import genes as gn
 from cellspark.operators import qc
 from cellspark.operators import summary as sm
 from cellspark.operators.keys import CELL, KEY
-from cellspark.session import stage_table
+from cellspark.operators import profiling as pf
+from cellspark.session import scratch_dir, stage_table
+from cellspark.sources.writers import write_result
 
 
 def _long(spark, root) -> DataFrame:
@@ -69,20 +71,41 @@ def top_genes_percent(spark: SparkSession, root: str, n: int = 20) -> DataFrame:
     return qc.top_genes_percent(qc_counts(spark, root), n)
 
 
-def cell_qc_metrics(spark: SparkSession, root: str) -> DataFrame:
-    """Per-cell QC metrics and the four-test MAD outlier flag, all samples at once."""
-    return qc.cell_metrics(qc_counts(spark, root))
+def cell_qc_metrics(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Per-cell QC metrics and the four-test MAD outlier flag, written as ``cell_metrics``."""
+    return write_result(qc.cell_metrics(qc_counts(spark, root)), "cell_metrics", out_dir)
+
+
+def qc_outlier_cells(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Cell QC for samples of any species and gene naming.
+
+    Each sample's species is inferred from its gene IDs, and mitochondrial genes
+    are found by their symbols in that species' annotation, so that samples with
+    Ensembl IDs have a mitochondrial share too.  Writes ``cell_metrics`` (flagged
+    cells included) and ``raw_counts`` (without them), and logs cells per sample.
+    """
+    out_dir = out_dir or scratch_dir(spark, "results")
+    rows = load(spark, root, "qc_counts")
+    counts = stage_table(cnt.qc_counts(rows), "qc-counts")
+    species = stage_table(pf.sample_species(cnt.gene_rows(rows).select("sample_id", "gene_id"), load(spark, root, "markers")), "species")
+    marked = gn.mark_mitochondrial(counts, species, load(spark, root, "annotations"))
+    metrics = qc.cell_metrics(marked, F.col("is_mito")).join(species, "sample_id", "left").select(
+        *CELL, "species", *qc.METRIC_COLUMNS[2:])
+    metrics = write_result(metrics, "cell_metrics", out_dir)
+    write_result(qc.filter_outlier_cells(counts, metrics), "raw_counts", out_dir)
+    qc.log_filter_report(metrics)
+    return metrics
 
 
 def classify_outliers_any(spark: SparkSession, root: str) -> DataFrame:
     """Outlier flag with the four MAD tests combined by OR, with the number fired."""
-    values = qc.cell_metric_values(qc_counts(spark, root))
+    values = stage_table(qc.cell_metric_values(qc_counts(spark, root)), "cell-values")
     return qc.classify_outliers(values, combine="any").select(*CELL, "n_tests_fired", "outlier")
 
 
 def mad_outliers(spark: SparkSession, root: str, factor: float = 5.0) -> DataFrame:
     """Cells whose total counts lie beyond ``factor`` MADs from the sample median."""
-    totals = qc.cell_totals(qc_counts(spark, root)).select(*CELL, "total_counts")
+    totals = stage_table(qc.cell_totals(qc_counts(spark, root)).select(*CELL, "total_counts"), "cell-totals")
     return qc.mad_outliers(totals, "total_counts", factor)
 
 
@@ -97,14 +120,16 @@ def filter_report(spark: SparkSession, root: str) -> DataFrame:
     return qc.filter_report(cell_qc_metrics(spark, root))
 
 
-def remove_outlier_cells(spark: SparkSession, root: str) -> DataFrame:
-    """Counts of all cells not flagged as outliers, without renormalising.
+def remove_outlier_cells(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Counts of all cells not flagged as outliers, without renormalising, written as ``raw_counts``.
 
     The QC-ready counts feed both the metrics and the filter, so they are
     stored once instead of being deduplicated twice.
     """
     counts = stage_table(qc_counts(spark, root), "qc-counts")
-    return qc.filter_outlier_cells(counts, qc.cell_metrics(counts))
+    metrics = stage_table(qc.cell_metrics(counts), "cell-metrics")
+    qc.log_filter_report(metrics)
+    return write_result(qc.filter_outlier_cells(counts, metrics), "raw_counts", out_dir)
 
 
 def metric_distribution(spark: SparkSession, root: str) -> DataFrame:
@@ -113,26 +138,29 @@ def metric_distribution(spark: SparkSession, root: str) -> DataFrame:
     return qc.metric_distribution(totals, "total_counts")
 
 
-def sample_summary(spark: SparkSession, root: str) -> DataFrame:
-    """Seven statistics per sample over the cleaned long counts."""
+def sample_summary(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Seven statistics per sample over the cleaned long counts, written as ``sample_summary``."""
     rows = _long(spark, root)
-    return sm.summary_from_per_gene(sm.summary_rows_combined(rows), sm.distinct_clean_genes(rows))
+    summary = sm.summary_from_per_gene(sm.summary_rows_combined(rows), sm.distinct_clean_genes(rows))
+    return write_result(summary, "sample_summary", out_dir)
 
 
-def gene_symbol_labels(spark: SparkSession, root: str) -> DataFrame:
-    """Each distinct gene ID with its first human annotation symbol, or itself."""
+def gene_symbol_labels(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Each distinct gene ID with its first human annotation symbol, or itself, written as ``gene_symbols``."""
     genes = cnt.gene_rows(_long(spark, root)).select("gene_id")
-    return gn.gene_symbols(genes, _human_annotation(spark, root))
+    return write_result(gn.gene_symbols(genes, _human_annotation(spark, root)), "gene_symbols", out_dir)
 
 
-def collect_results(spark: SparkSession, root: str) -> DataFrame:
+def collect_results(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """Post-filter summary per sample plus the number of labelled genes.
 
-    The filtered counts feed the per-cell totals, the distinct genes and the
-    labelled genes, so they are stored once.
+    Writes the tables ``raw_counts`` (filtered), ``sample_summary`` and
+    ``gene_symbols``; the first feeds everything after it.
     """
-    filtered = stage_table(remove_outlier_cells(spark, root), "filtered-counts")
-    summary = sm.sample_summary(filtered)
+    out_dir = out_dir or scratch_dir(spark, "results")
+    filtered = remove_outlier_cells(spark, root, out_dir)
+    summary = write_result(sm.sample_summary(filtered), "sample_summary", out_dir)
+    write_result(gn.gene_symbols(filtered.select("gene_id"), _human_annotation(spark, root)), "gene_symbols", out_dir)
     first = gn.first_symbol_per_id(_human_annotation(spark, root)).filter(
         F.col("_symbol").isNotNull()).select("gene_id")
     labelled = filtered.select("sample_id", "gene_id").distinct().join(first, "gene_id").groupBy(

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,8 +12,11 @@ from cellspark.functions.labels import identifier_kind as kind_of
 from cellspark.functions.species import canonical_name, mito_prefix
 from cellspark.operators import profiling as pf
 from cellspark.operators.counts import drop_header_rows, gene_rows
+from cellspark.session import stage_table
 from cellspark.sources import mtx
 
+log = logging.getLogger(__name__)
+
 
 def identifiers(spark: SparkSession, root: str) -> DataFrame:
     """Gene identifiers of every long-count sample, repeats kept."""
@@ -53,9 +58,15 @@ def species_scores(spark: SparkSession, root: str) -> DataFrame:
 
 
 def infer_sample_profile(spark: SparkSession, root: str) -> DataFrame:
-    """Species, gene format and distinct gene and cell counts per sample."""
+    """Species, gene format and distinct gene and cell counts per sample.
+
+    Logs the samples whose species isn't that of the first sample.
+    """
     cells = drop_header_rows(load(spark, root, "long_counts")).select("sample_id", "cell_id")
-    return pf.profile_samples(identifiers(spark, root), cells, load(spark, root, "markers"))
+    profile = stage_table(pf.profile_samples(identifiers(spark, root), cells, load(spark, root, "markers")), "profile")
+    for row in pf.species_disagreement(profile).toLocalIterator():
+        log.warning("%s holds %s, the first sample %s", *row)
+    return profile
 
 
 def species_disagreement(spark: SparkSession, root: str) -> DataFrame:

@@ -1,10 +1,15 @@
-"""Result writers: Parquet count tables, CSV tables and tagged published tables."""
+"""Result writers: Parquet tables, CSV tables and tagged published tables.
+
+No writer replaces a table that is already there; it stops with Spark's error instead.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cellspark.session import scratch_dir
+
 CSV_ROWS_PER_FILE = 500_000
 
 # Every text comes back as it was: outer spaces, quotes, backslashes, line breaks, and empty apart from null.
@@ -14,19 +19,29 @@ CSV_OPTIONS = {
 }
 
 
+def write_result(df: DataFrame, name: str, out_dir: str | None = None) -> DataFrame:
+    """Write a result table to ``<out_dir>/<name>`` and return a scan of it.
+
+    Without ``out_dir`` the table goes to a new folder below the shared folder.
+    """
+    path = f"{out_dir or scratch_dir(df.sparkSession, 'results')}/{name}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def write_counts_parquet(df: DataFrame, path: str, normalized: DataFrame | None = None) -> tuple[str, str | None]:
     """Write zstd Parquet; a normalised table goes to the sibling ``<path>_normalized``."""
-    df.write.mode("overwrite").option("compression", "zstd").parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
     norm_path = None
     if normalized is not None:
         norm_path = f"{path.rstrip('/')}_normalized"
-        normalized.write.mode("overwrite").option("compression", "zstd").parquet(norm_path)
+        normalized.write.option("compression", "zstd").parquet(norm_path)
     return path, norm_path
 
 
 def write_table_csv(df: DataFrame, path: str, rows_per_file: int = CSV_ROWS_PER_FILE) -> str:
     """CSV with a header line in every file, at most ``rows_per_file`` rows each."""
-    df.write.mode("overwrite").options(**CSV_OPTIONS).option("maxRecordsPerFile", rows_per_file).csv(path)
+    df.write.options(**CSV_OPTIONS).option("maxRecordsPerFile", rows_per_file).csv(path)
     return path
 
 
@@ -45,7 +60,7 @@ def publish_table(df: DataFrame, path: str, value_columns, species: str | None,
                   partition_by: str | None = "sample_id") -> str:
     """Typed Parquet, partitioned by sample, value columns tagged with species and normalisation."""
     tagged = tag_columns(df, value_columns, {"species": species or "", "normalized": normalized})
-    writer = tagged.write.mode("overwrite").option("compression", "zstd")
+    writer = tagged.write.option("compression", "zstd")
     if partition_by and partition_by in df.columns:
         writer = writer.partitionBy(partition_by)
     writer.parquet(path)
