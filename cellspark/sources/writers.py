@@ -58,7 +58,13 @@ def tag_columns(df: DataFrame, columns, tags: dict) -> DataFrame:
 
 def publish_table(df: DataFrame, path: str, value_columns, species: str | None, normalized: bool,
                   partition_by: str | None = "sample_id") -> str:
-    """Typed Parquet, partitioned by sample, value columns tagged with species and normalisation."""
+    """Typed Parquet, partitioned by sample, value columns tagged with species and normalisation.
+
+    Rows are gathered by sample and cell first: a small sample gets one file, a large one several.
+    """
+    clustered = [c for c in (partition_by, "cell_id") if c in df.columns]
+    if partition_by in clustered:
+        df = df.repartitionByRange(*clustered)
     tagged = tag_columns(df, value_columns, {"species": species or "", "normalized": normalized})
     writer = tagged.write.option("compression", "zstd")
     if partition_by and partition_by in df.columns:
