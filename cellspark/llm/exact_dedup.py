@@ -62,7 +62,8 @@ def update_index(spark: SparkSession, documents: str, index: str, digest=digest_
     """Take all new files of the Parquet table ``documents`` into the digest index in the folder ``index``.
 
     ``index`` must be shared by all executors.  Each micro-batch writes the
-    entries it changed; a batch that is repeated after a crash replaces its own.
+    entries it changed; a batch that is repeated after a crash adds the same
+    entries again, which changes no result.
     """
     rows = spark.readStream.schema(spark.read.parquet(documents).schema)
     if files_per_batch:
@@ -72,7 +73,7 @@ def update_index(spark: SparkSession, documents: str, index: str, digest=digest_
                .agg(F.max("claim").alias("best"), F.count("*").alias("group_size")))
 
     def write(changed: DataFrame, batch: int) -> None:
-        changed.write.mode("overwrite").parquet(f"{index}/entries/batch={batch}")
+        changed.write.mode("append").parquet(f"{index}/entries/batch={batch}")
 
     with _state_on_disk(spark):
         (entries.writeStream.outputMode("update").foreachBatch(write)
