@@ -21,6 +21,8 @@ normalised     computed    computed     computed        stored or computed
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -29,11 +31,13 @@ from cellspark.operators.counts import dedup_max, dedup_sum
 from cellspark.operators.genes import symbols_to_ids
 from cellspark.operators.keys import KEY
 from cellspark.operators.normalize import choose_normalized_layer, normalize_total
-from cellspark.operators.samples import cell_assignments
+from cellspark.operators.samples import cell_assignments, cells_named
 from cellspark.session import stage_table
 from cellspark.sources import blocks as blk
 from cellspark.sources import dense, mtx
 
+log = logging.getLogger(__name__)
+
 VALUES = ("raw_count", "normalized_count")
 RESULT_COLUMNS = ("sample_id", "cell_id", "gene_id", "raw_count", "normalized_count")
 
@@ -126,6 +130,28 @@ def import_h5ad(manifest: DataFrame, blocks: DataFrame, obs: DataFrame, var: Dat
     return _positive_max(labelled)
 
 
+def import_named_sample(manifest: DataFrame, blocks: DataFrame, obs: DataFrame, var: DataFrame,
+                        name: str) -> DataFrame:
+    """Import the cells of one sample, known by its name, from all annotated-matrix files.
+
+    Each file is searched for the metadata column that holds the name, reported
+    as ``sample_column``.  Files without the name are logged; if no file has it,
+    ``ValueError`` is raised.
+    """
+    files = manifest.filter(F.col("format") == "h5ad").select("sample_id").distinct()
+    cells = stage_table(cells_named(obs.join(files, "sample_id", "left_semi"), name), "named-cells")
+    columns = cells.select("sample_id", "sample_column").distinct()
+    if columns.isEmpty():
+        raise ValueError(f"No annotated-matrix file has a cell of sample {name!r}")
+    for row in files.join(columns, "sample_id", "left_anti").toLocalIterator():
+        log.warning("%s: no metadata column holds sample %r", row.sample_id, name)
+    entries = blk.expand_sparse(blocks.join(columns, "sample_id", "left_semi")).join(
+        cells.select("sample_id", "cell_pos", clean_barcode("cell_id").alias("cell_id")), ["sample_id", "cell_pos"])
+    genes = var.select("sample_id", "gene_pos", clean_gene_name("gene_id").alias("gene_id"))
+    counts = _positive_max(normalize_total(entries).join(genes, ["sample_id", "gene_pos"]))
+    return counts.join(columns, "sample_id").select("sample_id", "sample_column", *RESULT_COLUMNS[1:])
+
+
 def import_h5(manifest: DataFrame, blocks: DataFrame, obs: DataFrame, var: DataFrame) -> DataFrame:
     """Feature-barcode matrix import: gene-expression features named by symbol."""
     samples = manifest.filter(F.col("format") == "h5").select("sample_id").distinct()

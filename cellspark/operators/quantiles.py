@@ -102,18 +102,19 @@ def exact_median(values: DataFrame, by, columns, names=None) -> DataFrame:
                              (lambda c, f: names(c)) if names else (lambda c, f: f"_med_{c}"))
 
 
-def positions_in_groups(rows: DataFrame, by, order_col: str, out_col: str) -> DataFrame:
+def positions_in_groups(rows: DataFrame, by, order_col: str | list[str], out_col: str, keep=()) -> DataFrame:
     """0-based position of each row inside its group of ``by``, by ``order_col``.
 
-    ``order_col`` must be distinct inside a group (a dictionary of labels).
+    ``order_col``, one column or several, must be distinct inside a group (a
+    dictionary of labels).  The columns ``keep`` stay beside the position.
     Same method as the percentiles: a range-partitioned sort spreads a large
     group over many tasks, the sorted rows are stored once, and each row's
     position is its place in its partition shifted by the rows of its group in
     earlier partitions (a table of at most one row per group and partition).
     """
     by = list(by)
-    order = [*by, order_col]
-    ordered = (rows.select(*order).repartitionByRange(*order).sortWithinPartitions(*order)
+    order = [*by, *([order_col] if isinstance(order_col, str) else order_col)]
+    ordered = (rows.select(*order, *keep).repartitionByRange(*order).sortWithinPartitions(*order)
                .withColumn("_pos", F.monotonically_increasing_id())
                .withColumn("_part", F.shiftright("_pos", _ROW_BITS)))
     stored = stage_table(ordered, "positions")
@@ -121,7 +122,7 @@ def positions_in_groups(rows: DataFrame, by, order_col: str, out_col: str) -> Da
     earlier = Window.partitionBy(*by).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     blocks = blocks.withColumn("_before", F.coalesce(F.sum("_n").over(earlier), F.lit(0))).drop("_n")
     return stored.join(blocks, [*by, "_part"]).select(
-        *order, (F.col("_before") + F.col("_pos") - F.col("_start")).cast("long").alias(out_col))
+        *order, *keep, (F.col("_before") + F.col("_pos") - F.col("_start")).cast("long").alias(out_col))
 
 
 def top_k_per_group(rows: DataFrame, by, order, k: int, buckets: int = 64,

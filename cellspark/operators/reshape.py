@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cellspark.functions.numeric import plain_decimal
 from cellspark.operators.quantiles import positions_in_groups
+from cellspark.session import stage_table
 
 
 def _dictionary(counts: DataFrame, label: str, idx: str) -> DataFrame:
@@ -38,3 +40,32 @@ def fill_absent_zeros(counts: DataFrame, genes: DataFrame) -> DataFrame:
     present = counts.join(F.broadcast(genes.select("gene_id").distinct()), "gene_id", "left_semi")
     return grid.join(present, ["sample_id", "cell_id", "gene_id"], "left").select(
         "sample_id", "cell_id", "gene_id", F.coalesce("raw_count", F.lit(0.0)).alias("raw_count"))
+
+
+MTX_HEADER = "%%MatrixMarket matrix coordinate real general"
+
+
+def matrix_market_lines(counts: DataFrame, symbols: DataFrame) -> DataFrame:
+    """Counts as the text lines of three files per sample: ``(sample_id, role, line_no, line)``.
+
+    ``symbols(sample_id, gene_id, gene_symbol)`` names every gene of ``counts``.
+    Barcodes and features ascend by ID, and the matrix ascends by cell, then
+    gene, with 1-based positions.  All lines are numbered by distributed sorts.
+    """
+    cells = stage_table(_dictionary(counts, "cell_id", "cell_idx"), "cells")
+    genes = stage_table(_dictionary(counts, "gene_id", "gene_idx"), "genes")
+    coordinates = counts.join(cells, ["sample_id", "cell_id"]).join(genes, ["sample_id", "gene_id"])
+    entries = positions_in_groups(coordinates, ["sample_id"], ["cell_idx", "gene_idx"], "_at", keep=["raw_count"])
+    sizes = entries.groupBy("sample_id").agg(F.count(F.lit(1)).alias("_entries")).join(
+        cells.groupBy("sample_id").agg(F.count(F.lit(1)).alias("_cells")), "sample_id").join(
+        genes.groupBy("sample_id").agg(F.count(F.lit(1)).alias("_genes")), "sample_id")
+    head = sizes.select("sample_id", F.lit("matrix").alias("role"), F.posexplode(F.array(
+        F.lit(MTX_HEADER), F.concat_ws(" ", "_genes", "_cells", "_entries"))).alias("line_no", "line"))
+    body = entries.select("sample_id", F.lit("matrix").alias("role"), (F.col("_at") + 2).alias("line_no"), F.concat_ws(
+        " ", F.col("gene_idx") + 1, F.col("cell_idx") + 1, plain_decimal("raw_count")).alias("line"))
+    barcodes = cells.select("sample_id", F.lit("barcodes").alias("role"), F.col("cell_idx").alias("line_no"),
+                            F.col("cell_id").alias("line"))
+    features = genes.join(symbols, ["sample_id", "gene_id"]).select(
+        "sample_id", F.lit("features").alias("role"), F.col("gene_idx").alias("line_no"),
+        F.concat_ws("\t", "gene_id", "gene_symbol", F.lit("Gene Expression")).alias("line"))
+    return head.withColumn("line_no", F.col("line_no").cast("long")).unionByName(body).unionByName(barcodes).unionByName(features)

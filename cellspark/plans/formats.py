@@ -56,7 +56,7 @@ def bundle_mtx_files(spark: SparkSession, root: str) -> DataFrame:
     return im.bundle_mtx_files(_t(spark, root, "manifest"))
 
 
-def _write_counts(counts: DataFrame, name: str, out_dir: str | None) -> DataFrame:
+def write_counts(counts: DataFrame, name: str, out_dir: str | None) -> DataFrame:
     """Run an import once and write its ``raw_counts`` and ``normalized_counts`` tables."""
     counts = stage_table(counts, name)
     out_dir = out_dir or scratch_dir(counts.sparkSession, "results")
@@ -67,7 +67,7 @@ def _write_counts(counts: DataFrame, name: str, out_dir: str | None) -> DataFram
 
 def import_mtx_counts(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """Matrix Market import: every stored entry with cleaned labels and normalised value."""
-    return _write_counts(_mtx_counts(spark, root), "mtx-counts", out_dir)
+    return write_counts(_mtx_counts(spark, root), "mtx-counts", out_dir)
 
 
 def _mtx_counts(spark: SparkSession, root: str) -> DataFrame:
@@ -113,7 +113,7 @@ def select_sample(spark: SparkSession, root: str, group: str | None = None,
 
 def import_h5ad_counts(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """Annotated-matrix import, split into the samples of each file."""
-    return _write_counts(_h5ad_counts(spark, root), "h5ad-counts", out_dir)
+    return write_counts(_h5ad_counts(spark, root), "h5ad-counts", out_dir)
 
 
 def _h5ad_counts(spark: SparkSession, root: str) -> DataFrame:
@@ -122,9 +122,15 @@ def _h5ad_counts(spark: SparkSession, root: str) -> DataFrame:
                           _t(spark, root, "sample_groups"))
 
 
+def import_named_sample(spark: SparkSession, root: str, name: str = "lane2") -> DataFrame:
+    """Counts of one sample, found by its name in the cell metadata of every annotated-matrix file."""
+    return im.import_named_sample(_t(spark, root, "manifest"), _t(spark, root, "csr_blocks"),
+                                  _t(spark, root, "cell_obs"), _t(spark, root, "gene_var"), name)
+
+
 def import_h5_counts(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """Feature-barcode matrix import with genes named by symbol."""
-    return _write_counts(_h5_counts(spark, root), "h5-counts", out_dir)
+    return write_counts(_h5_counts(spark, root), "h5-counts", out_dir)
 
 
 def _h5_counts(spark: SparkSession, root: str) -> DataFrame:
@@ -146,7 +152,7 @@ def choose_normalized_layer(spark: SparkSession, root: str) -> DataFrame:
 def import_seurat_layers(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """Layered-matrix import; the table ``normalization`` tells which samples kept their stored values."""
     out_dir = out_dir or scratch_dir(spark, "results")
-    counts = _write_counts(_layer_counts(spark, root), "layer-counts", out_dir)
+    counts = write_counts(_layer_counts(spark, root), "layer-counts", out_dir)
     write_result(counts.groupBy("sample_id").agg(F.max("use_stored").alias("use_stored")), "normalization", out_dir)
     return counts.drop("use_stored")
 
@@ -234,7 +240,7 @@ def orient_matrix(spark: SparkSession, root: str) -> DataFrame:
 def import_dense_counts(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """Dense text import; logs per sample how many keys had more than one value."""
     annotation = _t(spark, root, "annotations").filter(F.col("species") == "human")
-    counts = _write_counts(im.import_dense(_t(spark, root, "manifest"), _t(spark, root, "dense_lines"), annotation),
+    counts = write_counts(im.import_dense(_t(spark, root, "manifest"), _t(spark, root, "dense_lines"), annotation),
                            "dense-counts", out_dir)
     for row in counts.groupBy("sample_id").agg(F.count_if(F.col("n_merged") > 1)).toLocalIterator():
         log.info("%s: %d keys with more than one value", *row)

@@ -13,7 +13,7 @@ from cellspark.operators import genes as gn
 from cellspark.operators import qc
 from cellspark.operators import summary as sm
 from cellspark.operators.keys import CELL, KEY
-from cellspark.operators import profiling as pf
+from cellspark.operators.species_qc import species_metrics
 from cellspark.session import scratch_dir, stage_table
 from cellspark.sources.writers import write_result
 
@@ -85,12 +85,8 @@ def qc_outlier_cells(spark: SparkSession, root: str, out_dir: str | None = None)
     cells included) and ``raw_counts`` (without them), and logs cells per sample.
     """
     out_dir = out_dir or scratch_dir(spark, "results")
-    rows = load(spark, root, "qc_counts")
-    counts = stage_table(cnt.qc_counts(rows), "qc-counts")
-    species = stage_table(pf.sample_species(cnt.gene_rows(rows).select("sample_id", "gene_id"), load(spark, root, "markers")), "species")
-    marked = gn.mark_mitochondrial(counts, species, load(spark, root, "annotations"))
-    metrics = qc.cell_metrics(marked, F.col("is_mito")).join(species, "sample_id", "left").select(
-        *CELL, "species", *qc.METRIC_COLUMNS[2:])
+    counts, metrics = species_metrics(load(spark, root, "qc_counts"), load(spark, root, "markers"),
+                                      load(spark, root, "annotations"))
     metrics = write_result(metrics, "cell_metrics", out_dir)
     write_result(qc.filter_outlier_cells(counts, metrics), "raw_counts", out_dir)
     qc.log_filter_report(metrics)

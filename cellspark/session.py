@@ -96,6 +96,17 @@ def remove_staged(spark: SparkSession, keep: list[str] | None = None) -> None:
     application, spared = spark.sparkContext.applicationId, set(keep or [])
     for path in staged_paths(spark):
         if path not in spared:
-            target = spark._jvm.org.apache.hadoop.fs.Path(path)
-            target.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).delete(target, True)
+            delete_folder(spark, path)
             _staged[application].remove(path)
+
+
+def hadoop_path(spark: SparkSession, path: str):
+    """``(file system, path)`` of Hadoop for a path on any storage that Spark reaches."""
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return target.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), target
+
+
+def delete_folder(spark: SparkSession, path: str) -> None:
+    """Remove a folder that the caller made in this run."""
+    system, target = hadoop_path(spark, path)
+    system.delete(target, True)

@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cellspark.session import scratch_dir
+from cellspark.session import delete_folder, hadoop_path, scratch_dir
 
 CSV_ROWS_PER_FILE = 500_000
 
@@ -71,3 +71,32 @@ def publish_table(df: DataFrame, path: str, value_columns, species: str | None,
         writer = writer.partitionBy(partition_by)
     writer.parquet(path)
     return path
+
+
+def write_text_files(lines: DataFrame, out_dir: str) -> list[str]:
+    """Write ``lines(path, line_no, line)`` as one text file per ``path`` below ``out_dir``; returns the paths.
+
+    Lines stand in the order of ``line_no`` and end in a line feed.  Files whose
+    path ends in ``.gz`` are gzipped.  Each file is sorted (on disk where it
+    must) and streamed by one task, as a single text file asks; the driver
+    handles only the files' names.
+    """
+    spark = lines.sparkSession
+    paths = sorted(row.path for row in lines.select("path").distinct().toLocalIterator())
+    numbers = spark.createDataFrame([(path, i) for i, path in enumerate(paths)], "path string, file int")
+    parts = scratch_dir(spark, "text-files")
+    numbered = lines.join(numbers, "path")
+    for codec, chosen in (("gzip", F.col("path").endswith(".gz")), ("none", ~F.col("path").endswith(".gz"))):
+        (numbered.filter(chosen).repartition("file").sortWithinPartitions("file", "line_no")
+         .select("file", F.col("line").alias("value"))
+         .write.partitionBy("file").option("compression", codec).text(f"{parts}/{codec}"))
+    for i, path in enumerate(paths):
+        codec = "gzip" if path.endswith(".gz") else "none"
+        system, folder = hadoop_path(spark, f"{parts}/{codec}/file={i}")
+        (written,) = [s.getPath() for s in system.listStatus(folder) if s.getPath().getName().startswith("part-")]
+        target = hadoop_path(spark, f"{out_dir}/{path.lstrip('/')}")[1]
+        system.mkdirs(target.getParent())
+        if system.exists(target) or not system.rename(written, target):
+            raise FileExistsError(f"{target} can't be written")
+    delete_folder(spark, parts)
+    return paths
