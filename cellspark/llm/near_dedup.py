@@ -6,11 +6,17 @@ hash.  Empty bins copy the bin that a fixed random sequence of their own visits
 first (optimal densification), so that short documents compare like long ones.
 Bands of the sketch are bucket keys.
 
-Buckets never produce all their pairs.  Each bucket proposes a star: its members
-are compared with one centre only.  The first round takes as centre the member
-that shares the largest buckets, which in a family of edited copies is the text
-closest to all others; further rounds take a random centre per bucket and only
-compare members that aren't yet connected, until a round finds nothing new.
+Large buckets never produce all their pairs.  Each bucket first proposes a star:
+its members are compared with the one that shares the largest buckets, which in a
+family of edited copies is the text closest to all others.  Where that leaves a
+bucket in several components, a small one is compared pair by pair, and a large
+one is split by what its members don't have in common.
+
+For the split, a member is described by its differences from the shingles that
+most members have: those it has besides, and those it lacks.  Two similar members
+either share a difference, or both are similar to the member with the smallest
+differences.  So that member is compared with all, and members that share a
+difference form the next, smaller groups, until every group is settled.
 Every link is confirmed on the full shingle sets.  Documents with equal sets are
 one row throughout, so exact copies cost nothing but their own row.
 """
@@ -22,7 +28,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cellspark.llm.components import components
@@ -36,6 +42,12 @@ ROWS = 4
 #: Sketches that agree in a smaller share of bins aren't compared in full.  At a similarity of 0.75 the
 #: share deviates by 0.04, so this lies five deviations below the threshold.
 LIKELY = 0.55
+#: Groups of up to so many documents are compared pair by pair, larger ones are split.
+SMALL = 32
+#: Members, about, that tell which shingles most of a group have.
+DRAWN = 64
+#: Shared differences, on average, by which a similar pair still meets where members differ much.  None is left by a chance of 1 in 9 million.
+MEETINGS = 16
 
 
 def _visits(block: int) -> np.ndarray:
@@ -123,6 +135,17 @@ def confirmed_links(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     return pairs.join(one, "a").join(other, "b").select("a", "b", "one", "other").mapInArrow(work, "a long, b long")
 
 
+def _shingles(texts: DataFrame) -> DataFrame:
+    """``id, shingles`` of every row of ``texts(id, text)``."""
+    def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for rows, offsets, data in text_slices(batch):
+                sets = shingle_sets(hash_words(offsets, data, lower=True), SHINGLE)
+                yield pa.RecordBatch.from_arrays([rows.column("id"), pa.array([x.view(np.int64) for x in sets], pa.list_(pa.int64()))], ["id", "shingles"])
+
+    return texts.mapInArrow(work, "id long, shingles array<long>")
+
+
 def _buckets(sketched: DataFrame) -> DataFrame:
     """``key, id, weight`` of all buckets with two members or more; the weight is the size of all the member's buckets."""
     members = sketched.select("id", F.explode("bands").alias("key"))
@@ -132,16 +155,62 @@ def _buckets(sketched: DataFrame) -> DataFrame:
     return stage_table(sized.join(weights, "id").select("key", "id", "weight"), "members")
 
 
-def _stars(buckets: DataFrame, groups: DataFrame | None, turn: int) -> DataFrame:
-    """Distinct pairs of a bucket's centre ``a`` with its members ``b`` that aren't known to be connected."""
-    if groups is not None:
-        buckets = buckets.join(groups, "id", "left").withColumn("component", F.coalesce("component", "id"))
-    else:
-        buckets = buckets.withColumn("component", F.col("id"))
-    rank = F.xxhash64("key", "id", F.lit(turn)) if turn else F.col("weight")
-    centres = buckets.groupBy("key").agg(F.max(F.struct(rank.alias("rank"), (-F.col("id")).alias("low"), "component")).alias("centre"))
-    return (buckets.join(centres, "key").filter(F.col("component") != F.col("centre.component"))
-            .select(F.least(-F.col("centre.low"), "id").alias("a"), F.greatest(-F.col("centre.low"), "id").alias("b")).distinct())
+def _pairs(one: Column, other: Column) -> list[Column]:
+    return [F.least(one, other).alias("a"), F.greatest(one, other).alias("b")]
+
+
+def _centres(buckets: DataFrame) -> DataFrame:
+    """``key, centre``: the member of each bucket with the largest weight, then the smallest id."""
+    return buckets.groupBy("key").agg((-F.max(F.struct("weight", (-F.col("id")).alias("low")))["low"]).alias("centre"))
+
+
+def _unsettled(members: DataFrame, groups: DataFrame) -> DataFrame:
+    """``members`` of the keys whose members lie in several components, with ``component`` and the key's ``size``."""
+    placed = members.join(groups, "id", "left").withColumn("component", F.coalesce("component", "id"))
+    several = (placed.groupBy("key").agg(F.count("*").alias("size"), F.min("component").alias("low"), F.max("component").alias("high"))
+               .filter("low < high").select("key", "size"))
+    return placed.join(several, "key")
+
+
+def _all_pairs(members: DataFrame) -> DataFrame:
+    """Pairs of members of one key that aren't known to be connected."""
+    one = members.select("key", F.col("id").alias("a"), F.col("component").alias("of_a"))
+    other = members.select("key", F.col("id").alias("b"), F.col("component").alias("of_b"))
+    return one.join(other, "key").filter("a < b and of_a <> of_b").select("a", "b")
+
+
+def _split(members: DataFrame, sets: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Pairs of each key's most usual member with all others, and ``key, id`` of the smaller groups that share a difference.
+
+    A similar pair without a shared difference is found in any case: ``away``
+    adds up over both its members to no more than the common shingles allow, so
+    it does for either of them with the member whose ``away`` is smallest.
+
+    Similar sets differ in no more shingles than a share of either one's size, so
+    they have all differences beyond that number in common.  The more these are,
+    the fewer are looked at, drawn by a hash.
+    """
+    drawn = members.filter(F.pmod(F.xxhash64("id", "key"), F.col("size")) < DRAWN).select("key", "id").join(sets, "id")
+    common = (drawn.select("key", F.explode("shingles").alias("shingle")).groupBy("key", "shingle").agg(F.count("*").alias("n"))
+              .join(drawn.groupBy("key").agg(F.count("*").alias("drawn")), "key").filter("2 * n > drawn")
+              .groupBy("key").agg(F.collect_list("shingle").alias("common")))
+    usual = F.coalesce("common", F.array().cast("array<long>"))
+    apart = stage_table(
+        members.join(sets, "id").join(stage_table(common, "common"), "key", "left")
+        .select("key", "id", "component", F.array_except("shingles", usual).alias("more"), F.array_except(usual, "shingles").alias("lacks"),
+                F.size("shingles").alias("size"))
+        .withColumn("shared", F.size("more") + F.size("lacks") - F.col("size") * (100 - PERCENT) / PERCENT)
+        .select("key", "id", "component", (PERCENT * F.size("more") + 100 * F.size("lacks")).alias("away"),
+                F.filter(F.concat("more", "lacks"), lambda x: F.pmod(F.xxhash64(x), F.lit(1 << 20)) * F.col("shared") < MEETINGS << 20).alias("differences")), "differences")
+    centres = apart.groupBy("key").agg(F.min(F.struct("away", "id"))["id"].alias("centre"))
+    stars = apart.join(centres, "key").filter("id <> centre").select(*_pairs(F.col("centre"), F.col("id")))
+    parts = apart.select("id", "component", "key", F.explode("differences").alias("difference")).select(
+        "id", "component", F.xxhash64("key", "difference").alias("part"))
+    # Differences that the same members share make one group.
+    shared = (parts.groupBy("part").agg(F.count("*").alias("size"), F.bit_xor(F.xxhash64("id")).alias("who"),
+                                        F.min("component").alias("low"), F.max("component").alias("high"))
+              .filter("low < high").select("part", F.xxhash64("size", "who").alias("key")))
+    return stars, parts.join(shared, "part").select("key", "id").distinct()
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
@@ -162,15 +231,28 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     buckets = _buckets(sketched)
     texts = stage_table(docs.select(F.col("doc_id").alias("id"), "text").join(
         buckets.select("id").distinct(), "id", "left_semi"), "candidate-texts")
-    links, groups, turn = None, None, 0
+    centres = _centres(buckets)
+    pairs = buckets.join(centres, "key").filter("id <> centre").select(*_pairs(F.col("centre"), F.col("id")))
+    links, groups, members, sets = None, None, None, None
     while True:
-        likely = stage_table(_likely(_stars(buckets, groups, turn), sketched), "pairs")
-        found = stage_table(confirmed_links(likely, texts), "links")
-        if turn and found.isEmpty():
-            break
+        found = stage_table(confirmed_links(stage_table(_likely(pairs.distinct(), sketched), "pairs"), texts), "links")
         links = found if links is None else links.unionByName(found)
         groups = stage_table(components(links), "components")
-        turn += 1
+        if members is None:
+            # The star has settled buckets of two.  Large buckets around the same centre hold much the same members, and are split as one.
+            members = _unsettled(buckets, groups).filter("size > 2").join(centres, "key").select(
+                F.when(F.col("size") > SMALL, F.col("centre")).otherwise(F.col("key")).alias("key"), "id").distinct()
+        members = stage_table(_unsettled(members, groups), "unsettled")
+        if members.isEmpty():
+            break
+        pairs, large = _all_pairs(members.filter(F.col("size") <= SMALL)), members.filter(F.col("size") > SMALL)
+        if large.isEmpty():
+            members = members.limit(0).select("key", "id")
+            continue
+        if sets is None:
+            sets = stage_table(_shingles(texts.join(large.select("id").distinct(), "id", "left_semi")), "shingles")
+        stars, members = _split(large, sets)
+        pairs, members = pairs.unionByName(stars), stage_table(members, "parts")
     # Rows that repeat an id with other texts tie their classes together.
     reached = classes.join(groups, "id", "left").select("shingle_digest", F.coalesce("component", "id").alias("component_id"))
     return (all_sketches.select("doc_id", "n_shingles", "shingle_digest").join(reached, "shingle_digest", "left")

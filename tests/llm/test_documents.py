@@ -64,6 +64,28 @@ def test_near_duplicates_equal_all_pairs(docs, rows):
     assert len(set(group.values())) < len(group)
 
 
+def test_near_copies_within_a_template_equal_all_pairs(spark):
+    """Invented pages of one template lie just below the threshold to each other; a few are copies of one another."""
+    rng = random.Random(11)
+    words = lambda n: [f"w{rng.randrange(10 ** 9)}" for _ in range(n)]
+    template = words(240)
+    texts = [[*template, *words(42)] for _ in range(500)]
+    for i in range(0, 120, 2):
+        k = rng.randint(25, 38)
+        texts[i + 1] = [*texts[i][:-k], *words(k)]
+    sets = [{tuple(t[k:k + 5]) for k in range(len(t) - 4)} for t in texts]
+    group = list(range(len(sets)))
+    for b in range(len(sets)):
+        for a in range(b):
+            if 100 * len(sets[a] & sets[b]) >= 75 * len(sets[a] | sets[b]) and group[a] != group[b]:
+                low, high = sorted((group[a], group[b]))
+                group = [low if g == high else g for g in group]
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    got = {r.doc_id: r.component_id for r in near_dedup.near_duplicates(docs).collect()}
+    assert 400 < len(set(group)) < 500
+    assert got == dict(enumerate(group))
+
+
 def test_repeated_passages_equal_all_windows(docs, rows):
     seen: dict[tuple, int] = {}
     words = {i: _words(text) for i, text, *_ in rows}
