@@ -1,14 +1,8 @@
-"""Approximate nearest neighbours by counting collisions of single projections.
+"""Nearest neighbours by inner product, compared in blocks.
 
-Every vector is projected on ``PROJECTIONS`` random directions, and each
-direction keeps its values as one sorted array.  A query opens a window around
-its own value in every array; a vector collides with it once per window that
-holds it.  The windows grow step by step (virtual rehashing: nothing is hashed
-anew) until enough vectors have collided in ``THRESHOLD`` of the arrays, and all
-that have are compared exactly.
-
-Vectors lie in blocks of bounded size with an index each, queries in blocks too,
-and every pair of blocks is one task's work.  The best of all blocks are merged.
+Vectors and queries lie in blocks of bounded size, and every pair of blocks is
+one task's work: a matrix product scores all its pairs, whatever the lengths and
+dimensions of the vectors.  The best of all blocks are merged.
 """
 
 from __future__ import annotations
@@ -20,15 +14,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-PROJECTIONS = 48
-THRESHOLD = 0.75
-#: Share of a block that must pass the threshold before the windows stop growing.
-ENOUGH = 0.25
-STEP = 1.15
-#: At least so many times the neighbours asked for are compared exactly in every block.
-LEAST = 15
 BLOCK_ROWS = 8192
 QUERY_ROWS = 2048
+#: Rounding of a matrix product, at most, as a share of the vectors' lengths.
+ROUNDING = 1e-10
 
 
 def usable_vectors(vectors: DataFrame) -> DataFrame:
@@ -44,61 +33,18 @@ def _matrix(table: pa.Table, column: str) -> np.ndarray:
     return values.flatten().to_numpy().reshape(len(values), -1)
 
 
-class CollisionIndex:
-    """Sorted projections of a block of vectors.
-
-    Collisions tell small distances, not large inner products.  So every vector
-    gets one more coordinate that brings it to the length of the longest, and
-    queries are scaled to that length: then both orders are the same.
-    """
-
-    def __init__(self, vectors: np.ndarray):
-        self.vectors = vectors
-        squares = (vectors ** 2).sum(axis=1)
-        self.length = np.sqrt(squares.max())
-        self.directions = np.random.default_rng(7).standard_normal((vectors.shape[1] + 1, PROJECTIONS))
-        values = np.column_stack([vectors, np.sqrt(squares.max() - squares)]) @ self.directions
-        self.order = np.argsort(values, axis=0, kind="stable").T.copy()
-        self.values = np.take_along_axis(values, self.order.T, axis=0).T.copy()
-        self.first_width = float(np.median(np.abs(values))) / 4 or 1.0
-
-    def _windows(self, centres: np.ndarray, width: float) -> tuple[np.ndarray, np.ndarray]:
-        """Where each query's window begins and ends in each sorted array."""
-        begin, end = (np.stack([np.searchsorted(values, c, side) for values, c in zip(self.values, edge.T, strict=True)], axis=1)
-                      for edge, side in ((centres - width, "left"), (centres + width, "right")))
-        return begin, end
-
-    def candidates(self, queries: np.ndarray, least: int) -> Iterator[tuple[int, np.ndarray]]:
-        """Per query, in any order, its number and the vectors that collide with it in enough projections.
-
-        They are at least ``least``, or all vectors of the block.
-        """
-        n, needed = len(self.vectors), int(np.ceil(THRESHOLD * PROJECTIONS))
-        wanted, centres = min(n, max(least, int(ENOUGH * n))), queries * (self.length / np.linalg.norm(queries, axis=1, keepdims=True)) @ self.directions[:-1]
-        for turn in range(0, len(queries), 256):
-            open_queries = np.arange(turn, min(turn + 256, len(queries)))
-            collisions = np.zeros((len(open_queries), n), np.int16)
-            width, before = self.first_width, None
-            while len(open_queries):
-                begin, end = self._windows(centres[open_queries], width)
-                inner = before or (begin, begin)
-                rest = []
-                for i, query in enumerate(open_queries):
-                    # Only what the windows have gained on either side is counted.
-                    gained = [order[a:b] for order, a, b in zip(self.order, begin[i].tolist(), inner[0][i].tolist(), strict=True)]
-                    gained += [order[a:b] for order, a, b in zip(self.order, inner[1][i].tolist(), end[i].tolist(), strict=True)]
-                    own = collisions[query - turn]
-                    own += np.bincount(np.concatenate(gained), minlength=n).astype(np.int16)
-                    found = np.flatnonzero(own >= needed)
-                    if len(found) >= wanted:
-                        yield int(query), found
-                    else:
-                        rest.append(i)
-                open_queries, before, width = open_queries[rest], (begin[rest], end[rest]), width * STEP
+def _candidates(vectors: np.ndarray, ids: np.ndarray, queries: np.ndarray, query_ids: np.ndarray, k: int) -> Iterator[np.ndarray]:
+    """For each query, the vectors that can be among its ``k`` best, ties included."""
+    longest = np.sqrt((vectors ** 2).sum(axis=1).max())
+    for turn in range(0, len(queries), 256):
+        for i, scores in enumerate(queries[turn:turn + 256] @ vectors.T, turn):
+            scores[ids == query_ids[i]] = -np.inf
+            last = np.partition(scores, -k)[-k] if k < len(scores) else -np.inf
+            yield np.flatnonzero((scores >= last - ROUNDING * longest * np.linalg.norm(queries[i])) & (scores > -np.inf))
 
 
 def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20) -> DataFrame:
-    """``query_id, rank, vec_id, score``: the ``k`` vectors with the largest inner product found for each query.
+    """``query_id, rank, vec_id, score``: the ``k`` vectors with the largest inner product with each query.
 
     Both tables have ``vec_id, embedding``; a query's own row is no candidate.
     Ties go to the smaller ``vec_id``.  Vectors that are null, zero, or hold
@@ -117,11 +63,11 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20) -> DataFrame:
         found: list[tuple[np.ndarray, ...]] = []
         if own.num_rows and other.num_rows:
             own = own.sort_by("vec_id")
-            ids, index = own.column("vec_id").to_numpy(), CollisionIndex(_matrix(own, "vector"))
+            ids, vectors = own.column("vec_id").to_numpy(), _matrix(own, "vector")
             query_ids, queries = other.column("vec_id").to_numpy(), _matrix(other, "vector")
-            for i, near in index.candidates(queries, LEAST * k):
-                query_id, near = query_ids[i], near[ids[near] != query_ids[i]]
-                scores = (index.vectors[near] * queries[i]).sum(axis=1)
+            for query_id, query, near in zip(query_ids, queries, _candidates(vectors, ids, queries, query_ids, k), strict=True):
+                # Summed one by one, equal vectors have equal scores.
+                scores = (vectors[near] * query).sum(axis=1)
                 best = np.lexsort((ids[near], -scores))[:k]
                 found.append((np.full(len(best), query_id), ids[near][best], scores[best]))
         columns = [np.concatenate(x) for x in zip(*found, strict=True)] if found else [np.empty(0, t) for t in (np.int64, np.int64, np.float64)]

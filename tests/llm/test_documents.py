@@ -6,6 +6,7 @@ import os
 import random
 import re
 
+import numpy as np
 import pytest
 import sentencepiece
 from pyspark.sql import functions as F
@@ -178,6 +179,18 @@ def test_neighbours_find_most_of_the_nearest(spark):
     assert len(got) == 300 and found >= 270
 
 
+def test_neighbours_of_unequal_length_and_many_dimensions(spark):
+    rng = np.random.default_rng(4)
+    vectors = rng.standard_normal((1500, 384))
+    vectors *= rng.lognormal(0, 0.3, (1500, 1)) / np.linalg.norm(vectors, axis=1, keepdims=True)
+    vectors[7] *= 3
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    scores = vectors[::50] @ vectors.T
+    scores[np.arange(30), np.arange(0, 1500, 50)] = -np.inf
+    want = {(50 * q, int(i)) for q, row in enumerate(scores) for i in np.argsort(-row)[:10]}
+    assert {(r.query_id, r.vec_id) for r in neighbours.nearest(table, table.filter("vec_id % 50 = 0"), k=10).collect()} == want
+
+
 def test_empty_tables(spark, docs):
     none = docs.limit(0)
     for result in (near_dedup.near_duplicates(none), substring_dedup.remove_repeated_passages(none), line_dedup.drop_boilerplate(none),
