@@ -18,7 +18,7 @@ from contextlib import contextmanager
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cellspark.session import scratch_dir, stage_table
+from cellspark.session import ANY_AGE, scratch_dir, stage_table
 
 #: State on disk.  A store may not reserve disk space ahead, as there is one for every shuffle partition.
 STATE = {
@@ -65,7 +65,7 @@ def update_index(spark: SparkSession, documents: str, index: str, digest=digest_
     entries it changed; a batch that is repeated after a crash adds the same
     entries again, which changes no result.
     """
-    rows = spark.readStream.schema(spark.read.parquet(documents).schema)
+    rows = spark.readStream.schema(spark.read.parquet(documents).schema).options(**ANY_AGE)
     if files_per_batch:
         rows = rows.option("maxFilesPerTrigger", files_per_batch)
     # As a pattern, the path may be a single file or a folder; a plain path may only be a folder.

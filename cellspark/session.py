@@ -25,6 +25,9 @@ DEFAULT_CONF = {
     "spark.ui.enabled": "false",
 }
 
+#: For streams of files: by default, files a week older than the newest one seen are skipped, although they arrive late.
+ANY_AGE = {"maxFileAge": "36500d"}
+
 
 # By application: the private folder of a local session, and the folders that hold stored tables.
 _private: dict[str, str] = {}
