@@ -31,8 +31,8 @@ SYMBOLS = 64
 TRAINING_DOCUMENTS = 1500
 #: Contexts of full length that were seen less often are cut off the tree.
 LEAST_SEEN = 12
-#: Languages that are told apart at most: the ones with the most examples.
-MOST_LANGUAGES = 100
+#: Languages that are worked on at once, which bounds the intermediate numbers.
+LANGUAGES = 16
 UNKNOWN = "und"
 #: Every byte of a text takes many bytes of intermediate numbers, so texts are worked on in small slices.
 SLICE_BYTES = 1 << 20
@@ -91,12 +91,10 @@ def train(labelled: DataFrame, documents: int = TRAINING_DOCUMENTS) -> Model:
     examples; without any examples the model knows no language.
     """
     examples = labelled.filter("text <> '' and lang is not null").select("doc_id", "text", "lang")
-    sizes = examples.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(MOST_LANGUAGES).collect()
+    sizes = examples.groupBy("lang").agg(F.count("*").alias("size"))
     draw = F.pmod(F.xxhash64("doc_id", F.lit(5)), F.lit(1 << 30))
-    share = F.lit(0)
-    for name, size in sizes:
-        share = F.when(F.col("lang") == name, (documents << 30) // size).otherwise(share)
-    sample = examples.filter(draw < share).select("text", "lang")
+    share = F.floor(F.lit(documents << 30) / F.col("size"))
+    sample = examples.join(F.broadcast(sizes), "lang").filter(draw < share).select("text", "lang")
     seen = _count(sample, "byte", lambda offsets, data: FOLD[data].astype(np.int64))
     ranked = seen.groupby("byte")["n"].sum().reset_index().sort_values(["n", "byte"], ascending=[False, True])["byte"].tolist()
     symbols = _symbol_table(ranked)
@@ -109,32 +107,42 @@ def train(labelled: DataFrame, documents: int = TRAINING_DOCUMENTS) -> Model:
 
 def _costs(before: np.ndarray, symbol: np.ndarray, language: np.ndarray, n: np.ndarray, languages: int) -> tuple[np.ndarray, np.ndarray]:
     """Context numbers and costs in bits, from how often each symbol followed each full context."""
-    numbers, chances = np.zeros(1, np.int32), np.full((1, SYMBOLS, languages), 1 / 256)
+    numbers, size, orders = np.zeros(1, np.int32), 1, []
     for order in range(ORDER + 1):
         # A shorter context is the same number without its leading symbols.
         contexts, at = np.unique(before % SYMBOLS ** order, return_inverse=True)
-        counts = np.zeros((len(contexts), SYMBOLS, languages))
-        np.add.at(counts, (at, symbol, language), n)
-        often = counts.sum(axis=(1, 2)) >= (LEAST_SEEN if order == ORDER else 1)
-        contexts, counts = contexts[often], counts[often]
-        kinds = (counts > 0).sum(axis=1, keepdims=True)
-        total = np.maximum(counts.sum(axis=1, keepdims=True) + kinds, 1)
-        shorter = chances[numbers[contexts % SYMBOLS ** max(order - 1, 0)]]
-        escape = np.where(kinds > 0, kinds / total, 1)
+        often = np.bincount(at, n, len(contexts)) >= (LEAST_SEEN if order == ORDER else 1)
+        contexts, at = contexts[often], np.where(often, np.cumsum(often) - 1, -1)[at]
+        orders.append((at, numbers[contexts % SYMBOLS ** max(order - 1, 0)]))
         numbers = np.tile(numbers, SYMBOLS) if order else numbers
-        numbers[contexts] = len(chances) + np.arange(len(contexts))
-        chances = np.concatenate([chances, np.where(counts > 0, counts / total, escape * shorter)])
-    return numbers, -np.log2(chances).astype(np.float32)
+        numbers[contexts] = size + np.arange(len(contexts))
+        size += len(contexts)
+    costs = np.empty((size, SYMBOLS, languages), np.float32)
+    for first in range(0, languages, LANGUAGES):
+        some = costs[:, :, first:first + LANGUAGES]
+        chances, done = np.full(some.shape, 1 / 256), 1
+        for at, shorter in orders:
+            own = (at >= 0) & (language >= first) & (language < first + LANGUAGES)
+            counts = np.zeros((len(shorter), *some.shape[1:]))
+            np.add.at(counts, (at[own], symbol[own], language[own] - first), n[own])
+            kinds = (counts > 0).sum(axis=1, keepdims=True)
+            total = np.maximum(counts.sum(axis=1, keepdims=True) + kinds, 1)
+            escape = np.where(kinds > 0, kinds / total, 1)
+            chances[done:done + len(shorter)] = np.where(counts > 0, counts / total, escape * chances[shorter])
+            done += len(shorter)
+        some[:] = -np.log2(chances)
+    return numbers, costs
 
 
 def code_lengths(model: Model, offsets: np.ndarray, data: np.ndarray) -> np.ndarray:
     """Bits that each text takes under each language."""
     symbols = model.symbols[data]
-    bits = model.costs.reshape(-1, len(model.languages))[model.contexts[_grams(offsets, symbols)].astype(np.int64) * SYMBOLS + symbols]
+    costs, at = model.costs.reshape(-1, len(model.languages)), model.contexts[_grams(offsets, symbols)].astype(np.int64) * SYMBOLS + symbols
     lengths = np.zeros((len(offsets) - 1, len(model.languages)))
     filled = np.flatnonzero(offsets[:-1] < offsets[1:])
-    if len(filled):
-        lengths[filled] = np.add.reduceat(bits, offsets[filled], axis=0, dtype=np.float64)
+    for first in range(0, len(model.languages) if len(filled) else 0, LANGUAGES):
+        some = slice(first, first + LANGUAGES)
+        lengths[filled, some] = np.add.reduceat(costs[:, some][at], offsets[filled], axis=0, dtype=np.float64)
     return lengths
 
 
