@@ -19,7 +19,6 @@ from pyspark.sql import functions as F
 
 FAR = "9999-12-31"
 SPAN_DAYS = 90
-PATH_PARTS = 4
 
 
 def host_of(url: Column) -> Column:
@@ -52,14 +51,14 @@ def validity_intervals(entries: DataFrame) -> DataFrame:
                     F.coalesce("active_to", F.lit(FAR).cast("timestamp")).alias("active_to")))
 
 
-def _keys(host: Column, path: Column) -> Column:
-    """Every entry that could cover a host and path: parent domains of two labels or more, with leading path parts."""
+def _keys(host: Column, path: Column, depth: int) -> Column:
+    """Every entry that could cover a host and path: the host and all its parent domains, with up to ``depth`` leading path parts."""
     labels = F.split(host, r"\.")
     size = F.size(labels)
-    hosts = F.transform(F.sequence(F.lit(1), F.greatest(size - 1, F.lit(1))),
+    hosts = F.transform(F.sequence(F.lit(1), size),
                         lambda i: F.array_join(F.slice(labels, i, size), "."))
     parts = F.filter(F.split(path, "/"), lambda x: x != "")
-    paths = F.transform(F.sequence(F.lit(0), F.least(F.size(parts), F.lit(PATH_PARTS))),
+    paths = F.transform(F.sequence(F.lit(0), F.least(F.size(parts), F.lit(depth))),
                         lambda n: F.when(n > 0, F.concat(F.lit("/"), F.array_join(F.slice(parts, 1, n), "/"))).otherwise(""))
     return F.flatten(F.transform(hosts, lambda h: F.transform(paths, lambda p: F.concat(h, F.lower(p)))))
 
@@ -74,20 +73,18 @@ def filter_captures(captures: DataFrame, entries: DataFrame, url: str = "url", f
 
     Of several active entries the longest, then the first by list and name, is
     reported.  A capture without host or fetch time is never blocked.  Rows that
-    repeat an id, address and time give one row.  Entries with more than
-    ``PATH_PARTS`` path parts are refused, since they could never match.
+    repeat an id, address and time give one row.
     """
     rows = captures.select(F.col(capture_id), F.col(url), host_of(F.col(url)).alias("host"), F.col(fetched_at)).distinct()
-    intervals = validity_intervals(entries).withColumn("entry", F.regexp_replace("entry", "/+$", "")).withColumn(
-        "entry", F.when(F.size(F.split("entry", "/")) - 1 <= PATH_PARTS, F.col("entry")).otherwise(
-            F.raise_error(F.concat(F.lit("entry with too many path parts: "), "entry")).cast("string")))
+    intervals = validity_intervals(entries).withColumn("entry", F.regexp_replace("entry", "/+$", ""))
+    depth = entries.agg(F.max(F.size(F.split(F.regexp_replace(F.trim("entry"), "/+$", ""), "/")) - 1)).first()[0] or 0
     last = captures.agg(F.max(_span(F.col(fetched_at))).alias("last_span"), F.min(_span(F.col(fetched_at))).alias("first_span"))
     spans = F.sequence(F.greatest(_span(F.col("active_from")), "first_span"), F.least(_span(F.col("active_to")), "last_span"))
     active = (intervals.join(last, F.lit(True))
               .filter((_span(F.col("active_from")) <= F.col("last_span")) & (_span(F.col("active_to")) >= F.col("first_span")))
               .select("list_name", "entry", "active_from", "active_to", F.explode(spans).alias("span")))
     asked = rows.filter(F.col("host").isNotNull() & F.col(fetched_at).isNotNull()).select(
-        "*", F.explode(F.array_distinct(_keys(F.col("host"), path_of(F.col(url))))).alias("key"), _span(F.col(fetched_at)).alias("at"))
+        "*", F.explode(F.array_distinct(_keys(F.col("host"), path_of(F.col(url)), depth))).alias("key"), _span(F.col(fetched_at)).alias("at"))
     hits = (asked.join(active, (F.col("key") == F.col("entry")) & (F.col("at") == F.col("span"))
                        & (F.col(fetched_at) >= F.col("active_from")) & (F.col(fetched_at) < F.col("active_to")))
             .groupBy(F.col(capture_id).alias("_id"), F.col(url).alias("_url"), F.col(fetched_at).alias("_at"))

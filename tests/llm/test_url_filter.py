@@ -21,3 +21,13 @@ def test_captures_meet_the_entries_of_their_time(spark):
     got = {r.page_id: (r.blocked, r.entry) for r in filter_captures(table, entries).collect()}
     assert got == {i: (entry is not None, entry) for i, _, _, entry in captures}
     assert filter_captures(table.limit(0), entries).count() == 0
+
+
+def test_deep_paths_and_top_level_domains(spark):
+    day = datetime(2023, 1, 1)
+    entries = spark.createDataFrame([("a", "site.com/1/2/3/4/5/6", day, True), ("a", "zip", day, True)],
+                                    "list_name string, entry string, changed_at timestamp, listed boolean")
+    urls = ["http://site.com/1/2/3/4/5/6/7", "http://site.com/1/2/3/4/5", "http://www.some.zip/x", "http://zip.com/"]
+    table = spark.createDataFrame([(i, url, day) for i, url in enumerate(urls)], "page_id long, url string, fetched_at timestamp")
+    got = {r.page_id: r.entry for r in filter_captures(table, entries).collect()}
+    assert got == {0: "site.com/1/2/3/4/5/6", 1: None, 2: "zip", 3: None}
