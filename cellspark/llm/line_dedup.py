@@ -32,16 +32,17 @@ def boilerplate_lines(pages: DataFrame, host: str = "source", text: str = "text"
     """One row per host with boilerplate: ``host, lines array<long>`` (hashes of trimmed lines).
 
     A line must be on more than ``ratio`` of the host's pages and on at least
-    ``min_pages`` of them, so that small hosts don't lose lines by chance.
+    ``min_pages`` of them, so that small hosts don't lose lines by chance.  Where
+    a host has fewer pages, it must be on all of them, two at least.
     """
     content = pages.filter(F.col(text).isNotNull()).select(F.col(host).alias("host"), F.col(text).alias("text"),
                                                            F.xxhash64(text).alias("page"))
     totals = content.groupBy("host").agg(F.count_distinct("page").alias("pages")).withColumnRenamed("host", "of")
     lines = F.array_distinct(F.transform(F.filter(F.split("text", "\n"), lambda x: F.trim(x) != ""), _line_key))
     counts = (content.select("host", "page", F.explode(lines).alias("line"))
-              .groupBy("host", "line").agg(F.count_distinct("page").alias("n")).filter(F.col("n") >= min_pages))
+              .groupBy("host", "line").agg(F.count_distinct("page").alias("n")).filter(F.col("n") >= min(min_pages, 2)))
     return (counts.join(totals, F.col("host").eqNullSafe(F.col("of")))
-            .filter(F.col("n") > ratio * F.col("pages"))
+            .filter((F.col("n") > ratio * F.col("pages")) & (F.col("n") >= F.least(F.lit(min_pages), "pages")))
             .groupBy("host").agg(F.collect_list("line").alias("lines")))
 
 
