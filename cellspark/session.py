@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+import weakref
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -32,6 +33,8 @@ ANY_AGE = {"maxFileAge": "36500d"}
 # By application: the private folder of a local session, and the folders that hold stored tables.
 _private: dict[str, str] = {}
 _staged: dict[str, list[str]] = {}
+# Folder of each stored table, by the scan that ``stage_table`` returned.
+_folders: weakref.WeakKeyDictionary[DataFrame, str] = weakref.WeakKeyDictionary()
 
 
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
@@ -82,7 +85,17 @@ def stage_table(df: DataFrame, name: str) -> DataFrame:
     path = scratch_dir(spark, name)
     df.write.parquet(path)
     _staged.setdefault(spark.sparkContext.applicationId, []).append(path)
-    return spark.read.parquet(path)
+    table = spark.read.parquet(path)
+    _folders[table] = path
+    return table
+
+
+def drop_staged(*tables: DataFrame) -> None:
+    """Remove stored tables that a later one replaces; each is a scan as ``stage_table`` returned it."""
+    for table in tables:
+        spark, path = table.sparkSession, _folders.pop(table)
+        delete_folder(spark, path)
+        _staged[spark.sparkContext.applicationId].remove(path)
 
 
 def staged_paths(spark: SparkSession) -> list[str]:
