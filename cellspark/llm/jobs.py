@@ -6,14 +6,15 @@ returns one row per document (or per query's neighbour) over the whole table.
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellspark.catalog import table_path
-from cellspark.llm import (exact_dedup, language_id, line_dedup, mixing, near_dedup, neighbours, sentencepiece_bpe,
-                           substring_dedup, token_counts)
+from cellspark.llm import (byte_bpe, exact_dedup, language_id, line_dedup, mixing, near_dedup, neighbours, sentencepiece_bpe,
+                           substring_dedup, target_weights, token_counts, vector_codes)
 
 
 def _documents(spark: SparkSession, root: str) -> DataFrame:
@@ -79,3 +80,25 @@ def source_mix(spark: SparkSession, root: str) -> DataFrame:
     docs = _documents(spark, root).select("doc_id", "source", mixing.word_count(F.col("text")).alias("size"), "text")
     return mixing.planned_copies(docs).select("doc_id", "size", "source", "source_size", "target",
                                               (F.col("size") * F.col("n_copies")).alias("taken"))
+
+
+def compressed_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """Eight bytes of code for each vector, its error and that of its label, with a digest of the codebooks."""
+    vectors = spark.read.parquet(table_path(root, "embeddings")).select("vec_id", "embedding", "label")
+    coded, books = vector_codes.compress(vectors)
+    digest = hashlib.sha256(",".join(map(str, books.ravel().tolist())).encode()).hexdigest()
+    labels = coded.groupBy(F.col("label").alias("_label")).agg(F.sum("error").alias("label_error"))
+    return coded.join(labels, F.col("label").eqNullSafe(F.col("_label"))).select(
+        "vec_id", F.lower(F.hex("codes")).alias("code"), "error", "label_error", F.lit(digest).alias("codebooks_sha256"))
+
+
+def documents_like_benchmark(spark: SparkSession, root: str) -> DataFrame:
+    """How much each document's words look like those of the benchmark, and the tenth drawn by it."""
+    benchmark = spark.read.parquet(table_path(root, "benchmark"))
+    return target_weights.draw_like_target(_documents(spark, root), benchmark).drop("n_words")
+
+
+def byte_pair_ids(spark: SparkSession, root: str) -> DataFrame:
+    """Digests of each document's byte-level token ids and of the bytes decoded from them."""
+    return byte_bpe.encode_and_decode(_documents(spark, root), _model("byte_bpe_50k.tiktoken")).select(
+        "doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
