@@ -6,14 +6,16 @@ left.  A segment tree over the part's bytes holds the rank of each live pair at
 where it starts, so its root is the next merge, and a merge changes three leaves.  A
 part of a million bytes thus takes some twenty steps a merge, not a million.
 
-A worker remembers the ids of parts it has met lately.
+The trees of all new parts of a slice of texts are worked on together, one merge of
+each at a time.  A worker remembers the ids of parts it has met lately.
 """
 
 from __future__ import annotations
 
 import base64
 from array import array
-from collections.abc import Iterator
+from bisect import bisect_right
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -31,24 +33,39 @@ CUT = regex.compile(r"(?<=\S) (?=\S)")
 #: Characters of a text that are split at once.
 STRETCH = 1 << 20
 #: Characters of the parts that a worker remembers in each of two generations.
-REMEMBERED = 2_000_000
+REMEMBERED = 3_000_000
+#: Parts of more bytes are merged one by one.
+SHORT = 64
+#: Parts merged together at once.
+TOGETHER = 4096
+#: No pair: above every rank.
+NO_RANK = 1 << 32
 #: No pair: above every rank and place.
 NONE = (1 << 63) - 1
 
 
-class ByteEncoder(dict):
-    """Ids by part, as little-endian 32-bit numbers; as a dict it holds the parts met lately, and works out the others."""
+class ByteEncoder:
+    """Encoder of one vocabulary, with the packed ids of the parts met lately."""
 
     def __init__(self, ranks: bytes, pattern: str):
-        super().__init__()
         self.ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks.splitlines()) if token}
         self.tokens = {rank: token for token, rank in self.ranks.items()}
         self.pattern = regex.compile(pattern)
+        self.bytes = np.array([self.ranks[bytes([b])] for b in range(256)])
+        # Every way to make a token of two others, as one number for both, in order.
+        pairs = sorted((left << 32 | right, rank) for token, rank in self.ranks.items() for k in range(1, len(token))
+                       if (left := self.ranks.get(token[:k])) is not None and (right := self.ranks.get(token[k:])) is not None)
+        self.pairs, self.merged = np.array(pairs).reshape(-1, 2).T.copy()
+        self.forget()
+
+    def forget(self) -> None:
+        """Drop the parts remembered, so that an idle worker holds little memory."""
+        self.recent: dict[str, bytes] = {}
         self.earlier: dict[str, bytes] = {}
         self.held = 0
 
     def merge(self, part: bytes) -> list[int]:
-        """Ids of a part, by merging its bytes in order of rank."""
+        """Ids of one part, by merging its bytes in order of rank."""
         n, ranks = len(part), self.ranks
         tree = array("q", [NONE]) * (2 * n)
         after, before = array("q", range(1, n + 1)), array("q", range(-1, n - 1))
@@ -63,9 +80,7 @@ class ByteEncoder(dict):
             i += n
             tree[i] = value
             while i > 1:
-                other = tree[i ^ 1]
-                if other < value:
-                    value = other
+                value = min(value, tree[i ^ 1])
                 i >>= 1
                 if tree[i] == value:
                     return
@@ -91,31 +106,92 @@ class ByteEncoder(dict):
             i = after[i]
         return ids
 
-    def __missing__(self, part: str) -> bytes:
-        ids = self.earlier.get(part)
-        if ids is None:
-            data = part.encode()
-            whole = self.ranks.get(data)
-            ids = np.array(self.merge(data) if whole is None else [whole], "<u4").tobytes()
-        self.held += len(part)
-        if self.held > REMEMBERED:
-            self.forget(keep=dict(self))
-            self.held = len(part)
-        self[part] = ids
-        return ids
-
-    def forget(self, keep: dict[str, bytes] | None = None) -> None:
-        """Drop the parts remembered, but for those to ``keep`` as the earlier generation."""
-        self.clear()
-        self.earlier, self.held = keep or {}, 0
-
-    def encode(self, text: str | None) -> bytes:
-        """Ids of a text, packed."""
-        text, begin, found = text or "", 0, []
+    def _pair(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """Rank of each pair of ids, or NO_RANK; an id of -1 has no pair."""
+        both = left << 32 | right
+        at = np.minimum(np.searchsorted(self.pairs, both), len(self.pairs) - 1)
+        return np.where((self.pairs[at] == both) & (right >= 0), self.merged[at], NO_RANK)
+
+    def merge_together(self, parts: list[bytes]) -> list[bytes]:
+        """Packed ids of parts of similar length; each has its own tree, and each turn merges one pair of every part."""
+        sizes = np.fromiter(map(len, parts), np.int64, len(parts))
+        bits = int(sizes.max() - 1).bit_length()
+        width = 1 << bits
+        places = np.arange(width)
+        # Every part has one place more than its tree has leaves; it never holds an id, and stands for both ends.
+        row = np.arange(len(parts)) * (width + 1)
+        ids = np.full((len(parts), width + 1), -1)
+        ids[:, :width][places < sizes[:, None]] = self.bytes[np.frombuffer(b"".join(parts), np.uint8)]
+        after = np.tile(np.minimum(np.arange(1, width + 2), width), len(parts))
+        before = np.tile(np.arange(-1, width) % (width + 1), len(parts))
+        tree = np.full((len(parts), 2 * width), NO_RANK << bits)
+        tree[:, width:] = self._pair(ids[:, :-1], ids[:, 1:]) << bits | places
+        for level in (1 << k for k in range(bits, 0, -1)):
+            tree[:, level // 2:level] = np.minimum(tree[:, level:2 * level:2], tree[:, level + 1:2 * level:2])
+        ids, tree, root = ids.ravel(), tree.ravel(), np.arange(len(parts)) * (2 * width)
+        while True:
+            best = tree[root + 1]
+            live = best < NO_RANK << bits
+            if not live.all():
+                row, root, best = row[live], root[live], best[live]
+            if not len(row):
+                break
+            rank, at = best >> bits, best & width - 1
+            here = row + at
+            gone, left = after[here], before[here]
+            end = after[row + gone]
+            ids[here], ids[row + gone], after[here], before[row + end] = rank, -1, end, at
+            leaf = root + width
+            tree[leaf + gone] = NO_RANK << bits
+            tree[leaf + at] = self._pair(rank, ids[row + end]) << bits | at
+            # Without a part on the left, the merged one's own leaf is changed again.
+            left = np.where(left < width, left, at)
+            tree[leaf + left] = self._pair(ids[row + left], ids[row + after[row + left]]) << bits | left
+            nodes = np.stack([gone, at, left]) + width
+            for _ in range(bits):
+                nodes >>= 1
+                below = root + 2 * nodes
+                tree[root + nodes] = np.minimum(tree[below], tree[below + 1])
+        found = (ids >= 0).reshape(len(parts), -1)
+        packed, ends = ids[found.ravel()].astype("<u4").tobytes(), (4 * np.cumsum(found.sum(axis=1))).tolist()
+        return [packed[begin:end] for begin, end in zip([0, *ends[:-1]], ends, strict=True)]
+
+    def _work_out(self, parts: Iterable[str]) -> dict[str, bytes]:
+        """Packed ids by part; a part that is a token itself is not merged."""
+        found, data = {}, sorted((part.encode() for part in parts), key=len)
+        short = bisect_right(data, SHORT, key=len)
+        for begin in range(0, short, TOGETHER):
+            some = data[begin:min(begin + TOGETHER, short)]
+            found.update(zip(map(bytes.decode, some), self.merge_together(some), strict=True))
+        for part in data[short:]:
+            found[part.decode()] = np.array(self.merge(part), "<u4").tobytes()
+        found.update((part.decode(), self.ranks[part].to_bytes(4, "little")) for part in data if part in self.ranks)
+        return found
+
+    def of(self, parts: set[str]) -> dict[str, bytes]:
+        """Packed ids by part, for all the given parts at least."""
+        new = parts - self.recent.keys()
+        if self.held + sum(map(len, new)) > REMEMBERED:
+            self.earlier, self.recent, self.held, new = self.recent, {}, 0, parts
+        known = new & self.earlier.keys()
+        self.recent.update((part, self.earlier[part]) for part in known)
+        self.recent.update(self._work_out(new - known))
+        self.held += sum(map(len, new))
+        return self.recent
+
+    def encode(self, texts: list[str]) -> list[bytes]:
+        """Packed ids of some texts."""
+        parts = [self.pattern.findall(text) for text in texts]
+        ids = self.of(set().union(*parts))
+        return [b"".join(map(ids.__getitem__, some)) for some in parts]
+
+    def encode_long(self, text: str) -> bytes:
+        """Packed ids of a text of any length, one stretch after another."""
+        begin, found = 0, []
         while begin < len(text):
-            cut = CUT.search(text, begin + STRETCH) if len(text) - begin > STRETCH else None
+            cut = CUT.search(text, begin + STRETCH)
             end = cut.start() if cut else len(text)
-            found += map(self.__getitem__, self.pattern.findall(text[begin:end]))
+            found += self.encode([text[begin:end]])
             begin = end
         return b"".join(found)
 
@@ -136,7 +212,8 @@ def encode_and_decode(docs: DataFrame, ranks_file: str, pattern: str = SPLIT) ->
     ``ids`` holds the ids as little-endian unsigned 32-bit numbers, ``decoded`` the
     bytes they stand for.  The file has a line per token: its bytes in base 64 and
     its rank, which is its id.  Special tokens are ordinary text.  A null or empty
-    text has no ids.  Repeated rows and null ids of documents are encoded like others.
+    text has no ids.  The vocabulary must hold every single byte, and the pattern must
+    start a part at a space between two other signs.  Repeated rows and null ids of documents are encoded like others.
     """
     ranks = read_model(ranks_file)
 
@@ -144,7 +221,8 @@ def encode_and_decode(docs: DataFrame, ranks_file: str, pattern: str = SPLIT) ->
         encoder = encoder_of(ranks, pattern)
         for batch in batches:
             for rows, _, _ in text_slices(batch):
-                ids = [encoder.encode(text) for text in rows.column("text").to_pylist()]
+                texts = [text or "" for text in rows.column("text").to_pylist()]
+                ids = encoder.encode(texts) if len(texts) > 1 else [encoder.encode_long(texts[0])]
                 yield pa.RecordBatch.from_arrays([
                     rows.column("doc_id"), pa.array([len(x) // 4 for x in ids], pa.int64()), pa.array(ids, pa.binary()),
                     pa.array([encoder.decode(x) for x in ids], pa.binary())], ["doc_id", "n_tokens", "ids", "decoded"])

@@ -36,17 +36,24 @@ def _packed(ids: list[int]) -> bytes:
 def test_random_texts(encoder, library):
     rng = random.Random(1)
     signs = ["the", "ing", "'s", "'ll", " ", "  ", "\n", "\t", "12", "é", "日本", "😀", "\x1c", "\xa0", "　", "x", "Zz", "<|endoftext|>", "!?", "_"]
-    for _ in range(4000):
-        text = "".join(rng.choice(signs) for _ in range(rng.randint(0, 25)))
-        ids = encoder.encode(text)
+    texts = ["".join(rng.choice(signs) for _ in range(rng.randint(0, 25))) for _ in range(4000)]
+    for text, ids in zip(texts, encoder.encode(texts), strict=True):
         assert ids == _packed(library.encode_ordinary(text)), text
         assert encoder.decode(ids) == text.encode()
 
 
+def test_random_parts(encoder, library):
+    """Parts of 1 to 70 letters, short ones merged together and long ones alone."""
+    rng = random.Random(5)
+    parts = ["".join(rng.choice("etaoinsrhlééè") for _ in range(rng.randint(1, 70))) for _ in range(6000)]
+    ids = encoder.of(set(parts))
+    assert all(ids[part] == _packed(library.encode_ordinary(part)) for part in parts)
+
+
 def test_characters_are_of_the_same_kind(encoder, library):
     for begin in range(0, sys.maxunicode, 4096):
         text = "".join(f"a{chr(c)}1 {chr(c)}!" for c in range(begin, begin + 4096) if not 0xD800 <= c < 0xE000)
-        assert encoder.encode(text) == _packed(library.encode_ordinary(text)), hex(begin)
+        assert encoder.encode_long(text) == _packed(library.encode_ordinary(text)), hex(begin)
 
 
 def test_merges_without_shortcut(encoder, library):
@@ -58,7 +65,7 @@ def test_merges_without_shortcut(encoder, library):
 def test_long_text_is_cut_between_parts(encoder, library, monkeypatch):
     monkeypatch.setattr(byte_bpe, "STRETCH", 10)
     text = "some words  and   spaces, it's\n\n a text " * 40
-    assert encoder.encode(text) == _packed(library.encode_ordinary(text))
+    assert encoder.encode_long(text) == _packed(library.encode_ordinary(text))
 
 
 def test_forgotten_parts_are_encoded_again(library, monkeypatch):
@@ -66,7 +73,8 @@ def test_forgotten_parts_are_encoded_again(library, monkeypatch):
     with open(RANKS, "rb") as file:
         encoder = byte_bpe.ByteEncoder(file.read(), byte_bpe.SPLIT)
     text = "one two three four five six seven eight nine ten one two three " * 5
-    assert encoder.encode(text) == _packed(library.encode_ordinary(text))
+    assert encoder.encode_long(text) == _packed(library.encode_ordinary(text))
+    assert encoder.encode(["one two", "", "eight"]) == [_packed(library.encode_ordinary(x)) for x in ["one two", "", "eight"]]
     assert encoder.held <= 30
 
 
