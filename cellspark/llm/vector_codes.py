@@ -29,7 +29,7 @@ from cellspark.session import drop_staged, stage_table
 #: Components of one stored chunk, at most; bounds a task's memory.
 CHUNK_COMPONENTS = 1 << 20
 #: Members of a block.
-BLOCK = 32
+BLOCK = 8
 #: Whole-number components lie below this, so that squared distances fit in 64 bits.
 LARGEST = 1 << 26
 
@@ -88,11 +88,17 @@ class Blocks:
         self.sums, self.sizes = np.add.reduceat(points, starts), np.diff(starts, append=self.count)
 
     def shortlists(self, book: np.ndarray) -> np.ndarray:
-        """Per block, which entries can be nearest to one of its members: those no farther from the box than another is at most."""
-        below, above = self.low[:, None] - book, book - self.high[:, None]
-        nearest = (np.maximum(np.maximum(below, above), 0) ** 2).sum(axis=2)
-        farthest = (np.minimum(below, above) ** 2).sum(axis=2)
-        return nearest <= farthest.min(axis=1, keepdims=True)
+        """Per block, which entries can be nearest to one of its members.
+
+        An entry is out if every place in the box is nearer to the entry next to
+        the box's middle.  The difference of the two squared distances changes
+        evenly along each axis, so it is largest at a corner of the box.
+        """
+        middle = ((self.low + self.high)[:, None] - 2 * book) ** 2
+        next_to = book[middle.sum(axis=2).argmin(axis=1)]
+        apart = book - next_to[:, None]
+        corner = np.where(apart > 0, self.high[:, None], self.low[:, None])
+        return (next_to ** 2).sum(axis=1)[:, None] + 2 * (corner * apart).sum(axis=2) >= (book ** 2).sum(axis=1)
 
     def assign(self, book: np.ndarray, listed: np.ndarray, blocks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Nearest entry and squared distance of each member of some blocks; of equal distances, the lower entry wins."""
