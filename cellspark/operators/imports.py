@@ -91,7 +91,7 @@ def import_mtx(manifest: DataFrame, lines: DataFrame) -> DataFrame:
 def tag_sample(manifest: DataFrame, lines: DataFrame) -> DataFrame:
     """Matrix Market entries of samples whose matrix file is in the manifest."""
     listed = manifest.filter(F.col("role") == "matrix").select("sample_id").distinct()
-    return mtx.read_mtx(lines).join(F.broadcast(listed), "sample_id").select(
+    return mtx.read_mtx(lines).join(listed, "sample_id").select(
         "sample_id", "gene_pos", "cell_pos", "raw_count")
 
 
@@ -118,9 +118,7 @@ def import_h5ad(manifest: DataFrame, blocks: DataFrame, obs: DataFrame, var: Dat
     """
     files = manifest.filter(F.col("format") == "h5ad").select(
         F.coalesce("group_id", "sample_id").alias("group_id")).distinct()
-    entries = blk.expand_sparse(blocks.join(F.broadcast(files.withColumnRenamed("group_id", "sample_id")),
-                                            "sample_id", "left_semi"))
-    entries = normalize_total(entries)
+    entries = blk.expand_normalized(blocks.join(files.withColumnRenamed("group_id", "sample_id"), "sample_id", "left_semi"))
     assign = cell_assignments(obs, groups)
     cells = obs.select(F.col("sample_id").alias("group_id"), "cell_pos", clean_barcode("cell_id").alias("cell_id"))
     genes = var.select(F.col("sample_id").alias("group_id"), "gene_pos", clean_gene_name("gene_id").alias("gene_id"))
@@ -145,17 +143,17 @@ def import_named_sample(manifest: DataFrame, blocks: DataFrame, obs: DataFrame,
         raise ValueError(f"No annotated-matrix file has a cell of sample {name!r}")
     for row in files.join(columns, "sample_id", "left_anti").toLocalIterator():
         log.warning("%s: no metadata column holds sample %r", row.sample_id, name)
-    entries = blk.expand_sparse(blocks.join(columns, "sample_id", "left_semi")).join(
+    entries = blk.expand_normalized(blocks.join(columns, "sample_id", "left_semi")).join(
         cells.select("sample_id", "cell_pos", clean_barcode("cell_id").alias("cell_id")), ["sample_id", "cell_pos"])
     genes = var.select("sample_id", "gene_pos", clean_gene_name("gene_id").alias("gene_id"))
-    counts = _positive_max(normalize_total(entries).join(genes, ["sample_id", "gene_pos"]))
+    counts = _positive_max(entries.join(genes, ["sample_id", "gene_pos"]))
     return counts.join(columns, "sample_id").select("sample_id", "sample_column", *RESULT_COLUMNS[1:])
 
 
 def import_h5(manifest: DataFrame, blocks: DataFrame, obs: DataFrame, var: DataFrame) -> DataFrame:
     """Feature-barcode matrix import: gene-expression features named by symbol."""
     samples = manifest.filter(F.col("format") == "h5").select("sample_id").distinct()
-    entries = normalize_total(blk.expand_sparse(blocks.join(F.broadcast(samples), "sample_id", "left_semi")))
+    entries = blk.expand_normalized(blocks.join(samples, "sample_id", "left_semi"))
     gex = var.filter(F.col("feature_type").isNull() | (F.col("feature_type") == "Gene Expression")).select(
         "sample_id", "gene_pos", clean_gene_name(F.coalesce("gene_symbol", "gene_id")).alias("gene_id"))
     cells = obs.select("sample_id", "cell_pos", clean_barcode("cell_id").alias("cell_id"))
@@ -173,7 +171,7 @@ def layered_positions(manifest: DataFrame, layers: DataFrame, obs: DataFrame, va
     with one row per source position.
     """
     files = samples_of_format(manifest, ["rds"])
-    layers = layers.join(F.broadcast(files.select("sample_id")), "sample_id", "left_semi")
+    layers = layers.join(files.select("sample_id"), "sample_id", "left_semi")
     chosen = choose_normalized_layer(layers)
     cells = obs.select("sample_id", "cell_pos", clean_barcode("cell_id").alias("cell_id"), "sample_label")
     genes = var.select("sample_id", "gene_pos", "gene_id")
@@ -182,7 +180,7 @@ def layered_positions(manifest: DataFrame, layers: DataFrame, obs: DataFrame, va
                          "group_id", "left").select("sample_id", "group_id", "_has_groups")
     named = groups.select("group_id", F.col("sample_id").alias("_member"), "sample_name").dropDuplicates(
         ["group_id", "sample_name"])
-    with_group = labelled.join(F.broadcast(grouped), "sample_id")
+    with_group = labelled.join(grouped, "sample_id")
     assigned = with_group.join(named, (with_group["group_id"] == named["group_id"])
                                & (with_group["sample_label"] == named["sample_name"]), "left")
     kept = assigned.filter(F.col("_has_groups").isNull() | F.col("_member").isNotNull())
@@ -247,7 +245,7 @@ def decide_orientation(inputs: DataFrame) -> DataFrame:
 
 def orient_matrix(matrix: DataFrame, orientation: DataFrame) -> DataFrame:
     """Entries as ``cell_id``/``gene_id`` labels with the cell position of each."""
-    m = matrix.join(F.broadcast(orientation), "sample_id")
+    m = matrix.join(orientation, "sample_id")
     rows_are_genes = F.col("genes_in_rows")
     return m.select(
         "sample_id",
@@ -258,16 +256,36 @@ def orient_matrix(matrix: DataFrame, orientation: DataFrame) -> DataFrame:
         F.when(rows_are_genes, F.col("row_pos")).otherwise(F.col("col_pos")).alias("gene_pos"))
 
 
-def dense_entries(manifest: DataFrame, lines: DataFrame) -> DataFrame:
-    """Oriented dense entries of every dense sample."""
-    tokens = dense.tokenized_lines(lines, dense.dense_samples(manifest))
-    orientation = decide_orientation(orientation_inputs(tokens))
-    return orient_matrix(dense.read_dense_matrix(tokens), orientation)
+def dense_entries(tokens: DataFrame, orientation: str = "auto") -> DataFrame:
+    """Oriented entries of the split lines of dense samples.
 
-
-def dense_positions(manifest: DataFrame, lines: DataFrame) -> DataFrame:
+    ``orientation`` is ``auto``, ``genes_in_rows`` or ``genes_in_columns``.
+    """
+    if orientation == "auto":
+        decided = decide_orientation(orientation_inputs(tokens))
+    elif orientation in ("genes_in_rows", "genes_in_columns"):
+        decided = dense.row_labels(tokens).select("sample_id").distinct().withColumn(
+            "genes_in_rows", F.lit(orientation == "genes_in_rows"))
+    else:
+        raise ValueError(f"unknown orientation {orientation!r}")
+    return orient_matrix(dense.read_dense_matrix(tokens), decided)
+
+
+def dense_gene_labels(tokens: DataFrame) -> DataFrame:
+    """``(sample_id, gene_id)`` of every gene label beside a value, from the labels alone."""
+    side = decide_orientation(orientation_inputs(tokens))
+    data = tokens.filter(~F.col("is_header"))
+    rows = data.filter(F.col("n_fields") > 1).select("sample_id", F.col("row_label").alias("gene_id"))
+    width = data.groupBy("sample_id").agg(F.max("n_fields").alias("_width"))
+    columns = dense.header_labels(tokens).join(width, "sample_id").filter(F.col("col_pos") < F.col("_width") - 1).select(
+        "sample_id", F.col("col_label").alias("gene_id"))
+    return rows.join(side.filter("genes_in_rows"), "sample_id", "left_semi").unionByName(
+        columns.join(side.filter("not genes_in_rows"), "sample_id", "left_semi"))
+
+
+def dense_positions(tokens: DataFrame, orientation: str = "auto") -> DataFrame:
     """Positive dense values with normalised values and cleaned cells; genes as in the file."""
-    entries = dense_entries(manifest, lines).withColumnRenamed("value", "raw_count")
+    entries = dense_entries(tokens, orientation).withColumnRenamed("value", "raw_count")
     normalized = normalize_total(entries, per_cell_bounded=True)
     return normalized.filter(usable_count(F.col("raw_count"))).select(
         "sample_id", clean_barcode("cell_id").alias("cell_id"), "gene_id", *VALUES)
@@ -279,6 +297,10 @@ def dense_counts(positions: DataFrame, annotation: DataFrame) -> DataFrame:
     return mapped.groupBy(*KEY).agg(*[F.max(c).alias(c) for c in VALUES], F.count(F.lit(1)).alias("n_merged"))
 
 
-def import_dense(manifest: DataFrame, lines: DataFrame, annotation: DataFrame) -> DataFrame:
-    """Dense import: normalise by source cell, keep positives, clean, map symbols, max per key."""
-    return dense_counts(dense_positions(manifest, lines), annotation)
+def import_dense(samples: DataFrame, lines: DataFrame, annotation: DataFrame) -> DataFrame:
+    """Dense import: normalise by source cell, keep positives, clean, map symbols, max per key.
+
+    ``samples(sample_id, delimiter)`` lists the samples, by ``dense.dense_samples``
+    from a manifest or ``dense.delimiters_by_content`` from the lines themselves.
+    """
+    return dense_counts(dense_positions(dense.tokenized_lines(lines, samples)), annotation)

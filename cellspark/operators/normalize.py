@@ -5,6 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from cellspark.functions.labels import usable_count
+from cellspark.session import stage_table
+
 TARGET_SUM = 10000.0
 
 
@@ -52,18 +55,18 @@ def choose_normalized_layer(layers: DataFrame, target: float = TARGET_SUM) -> Da
     stored layer is used when it has rows and differs from ``counts`` at some
     position (a position in one layer only differs); otherwise counts are
     scaled by their cell position's total.  One row per positive counts value.
+    Both layers are brought side by side by one aggregate, which is stored: a
+    layer holds at most one value per position.
     """
     pos = ["sample_id", "gene_pos", "cell_pos"]
-    counts = layers.filter(F.col("layer") == "counts").select(*pos, F.col("value").alias("_c"))
-    data = layers.filter(F.col("layer") == "data").select(*pos, F.col("value").alias("_d"))
-    both = counts.join(data, pos, "full_outer")
-    differs = both.groupBy("sample_id").agg(
-        F.count("_d").alias("_n_data"),
-        F.max((~F.col("_c").eqNullSafe(F.col("_d"))).cast("int")).alias("_differs"))
-    use = differs.select("sample_id", ((F.col("_n_data") > 0) & (F.col("_differs") == 1)).alias("use_stored"))
-    totals = counts.groupBy("sample_id", "cell_pos").agg(F.sum("_c").alias("_cell_total"))
-    positive = both.filter(F.col("_c").isNotNull() & ~F.isnan("_c") & (F.col("_c") > 0))
-    return positive.join(F.broadcast(use), "sample_id").join(totals, ["sample_id", "cell_pos"]).select(
+    value = lambda layer: F.max(F.when(F.col("layer") == layer, F.col("value")))
+    both = stage_table(layers.filter(F.col("layer").isin("counts", "data")).groupBy(*pos).agg(
+        value("counts").alias("_c"), value("data").alias("_d")), "layer-positions")
+    use = both.groupBy("sample_id").agg(
+        ((F.count("_d") > 0) & F.bool_or(~F.col("_c").eqNullSafe(F.col("_d")))).alias("use_stored"))
+    totals = both.groupBy("sample_id", "cell_pos").agg(F.sum("_c").alias("_cell_total"))
+    positive = both.filter(usable_count("_c"))
+    return positive.join(use, "sample_id").join(totals, ["sample_id", "cell_pos"]).select(
         *pos,
         F.when(F.col("use_stored"), F.coalesce(F.col("_d"), F.lit(0.0)))
         .otherwise(scaled("_c", "_cell_total", target)).alias("normalized_count"),

@@ -9,6 +9,7 @@ from cellspark.catalog import load
 from cellspark.operators import validate as v
 from cellspark.plans.formats import dense_tokens
 from cellspark.session import stage_table
+from cellspark.sources.dense import tokenized_lines
 from cellspark.sources.writers import write_result
 
 
@@ -17,7 +18,9 @@ def classify_inputs(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _dense_findings(spark: SparkSession, root: str) -> DataFrame:
-    return v.check_dense_format(load(spark, root, "manifest"), load(spark, root, "dense_lines"), load(spark, root, "long_counts"))
+    lines = load(spark, root, "dense_lines")
+    files = v.dense_files(load(spark, root, "manifest"), lines, load(spark, root, "long_counts"))
+    return v.check_dense_format(files, tokenized_lines(lines, files))
 
 
 def check_dense_format(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:

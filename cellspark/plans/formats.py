@@ -10,11 +10,11 @@ from pyspark.sql import functions as F
 from cellspark.catalog import load
 from cellspark.functions.labels import is_count_token as count_token_rule
 from cellspark.functions.labels import label_kind as kind_of
+from cellspark.functions.labels import token_value
 from cellspark.operators import imports as im
 from cellspark.operators import samples as smp
 from cellspark.operators.keys import KEY
 from cellspark.operators.normalize import choose_normalized_layer as choose_layer
-from cellspark.operators.normalize import normalize_total as normalize
 from cellspark.operators.qc import cell_metrics
 from cellspark.operators.quantiles import exact_median
 from cellspark.operators.counts import qc_counts
@@ -87,7 +87,7 @@ def resolve_coordinates(spark: SparkSession, root: str) -> DataFrame:
 
 def normalize_total(spark: SparkSession, root: str) -> DataFrame:
     """Sparse-block entries scaled to 10,000 per source cell position."""
-    return normalize(expand_sparse(spark, root))
+    return blk.expand_normalized(_t(spark, root, "csr_blocks"))
 
 
 def demultiplex_samples(spark: SparkSession, root: str) -> DataFrame:
@@ -186,13 +186,11 @@ def is_count_token(spark: SparkSession, root: str) -> DataFrame:
 
 def orientation_by_shape(spark: SparkSession, root: str) -> DataFrame:
     """Genes in columns when data row 0 holds more numbers than value column 0."""
-    m = read_dense_matrix(spark, root)
-    numeric = F.col("value").isNotNull()
-    out = m.groupBy("sample_id").agg(
-        F.count_if((F.col("row_pos") == 0) & numeric).alias("n_row_numeric"),
-        F.count_if((F.col("col_pos") == 0) & numeric).alias("n_col_numeric"))
-    rows = dense.row_labels(dense_tokens(spark, root)).select("sample_id").distinct()
-    return rows.join(out, "sample_id", "left").select(
+    data = dense_tokens(spark, root).filter("not is_header")
+    rows = data.groupBy("sample_id").agg(F.count_if(token_value("first_value").isNotNull()).alias("n_col_numeric"))
+    first = dense.value_tokens(data.filter("row_pos = 0")).groupBy("sample_id").agg(
+        F.count_if(token_value("token").isNotNull()).alias("n_row_numeric"))
+    return rows.join(first, "sample_id", "left").select(
         "sample_id", F.coalesce("n_row_numeric", F.lit(0)).alias("n_row_numeric"),
         F.coalesce("n_col_numeric", F.lit(0)).alias("n_col_numeric")).withColumn(
         "genes_in_columns", F.col("n_row_numeric") > F.col("n_col_numeric"))
@@ -226,21 +224,21 @@ def extract_gene_identifiers(spark: SparkSession, root: str) -> DataFrame:
                                                 F.col("raw_label").alias("gene_id"))
     rows = dense.row_labels(tokens).select("sample_id", F.col("row_pos").alias("pos"),
                                            F.col("row_label").alias("gene_id"))
-    picked = header.join(F.broadcast(side.filter("genes_in_columns")), "sample_id", "left_semi").unionByName(
-        rows.join(F.broadcast(side.filter(~F.col("genes_in_columns"))), "sample_id", "left_semi"))
+    picked = header.join(side.filter("genes_in_columns"), "sample_id", "left_semi").unionByName(
+        rows.join(side.filter(~F.col("genes_in_columns")), "sample_id", "left_semi"))
     return picked.filter(F.col("gene_id").isNotNull() & (F.col("gene_id") != ""))
 
 
 def orient_matrix(spark: SparkSession, root: str) -> DataFrame:
     """Dense entries as cell and gene labels with the per-sample decision."""
-    return im.dense_entries(_t(spark, root, "manifest"), _t(spark, root, "dense_lines")).select(
+    return im.dense_entries(dense_tokens(spark, root)).select(
         "sample_id", "cell_id", "gene_id", "value", "genes_in_rows")
 
 
 def import_dense_counts(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """Dense text import; logs per sample how many keys had more than one value."""
     annotation = _t(spark, root, "annotations").filter(F.col("species") == "human")
-    counts = write_counts(im.import_dense(_t(spark, root, "manifest"), _t(spark, root, "dense_lines"), annotation),
+    counts = write_counts(im.import_dense(dense.dense_samples(_t(spark, root, "manifest")), _t(spark, root, "dense_lines"), annotation),
                            "dense-counts", out_dir)
     for row in counts.groupBy("sample_id").agg(F.count_if(F.col("n_merged") > 1)).toLocalIterator():
         log.info("%s: %d keys with more than one value", *row)
@@ -251,7 +249,7 @@ def mapping_report(spark: SparkSession, root: str) -> DataFrame:
     """Mapped and unmapped distinct gene names of dense samples."""
     from cellspark.functions.labels import clean_gene_name
     from cellspark.operators.genes import mapping_report as report
-    names = orient_matrix(spark, root).select("sample_id", clean_gene_name("gene_id").alias("gene_id"))
+    names = im.dense_gene_labels(dense_tokens(spark, root)).select("sample_id", clean_gene_name("gene_id").alias("gene_id"))
     annotation = _t(spark, root, "annotations").filter(F.col("species") == "human")
     return report(names.filter(F.col("gene_id").isNotNull()), annotation)
 
@@ -284,7 +282,7 @@ def qc_by_format(spark: SparkSession, root: str) -> DataFrame:
         exact_median(metrics, ["sample_id"], ["total_counts"], lambda c: "median_total_counts"),
         "sample_id")
     fmt = sample_formats(_t(spark, root, "manifest"), _t(spark, root, "sample_groups"))
-    return per_sample.join(F.broadcast(fmt), "sample_id", "left").select(
+    return per_sample.join(fmt, "sample_id", "left").select(
         "sample_id", "format", "n_cells", "n_outliers", "median_total_counts")
 
 

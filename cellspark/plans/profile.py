@@ -81,7 +81,7 @@ def sample_identifiers(spark: SparkSession, root: str, n: int = 100) -> DataFram
 def infer_seurat_species(spark: SparkSession, root: str) -> DataFrame:
     """Rule cascade over the gene names of layered (rds) samples."""
     rds = load(spark, root, "manifest").filter(F.col("format") == "rds").select("sample_id").distinct()
-    names = load(spark, root, "gene_var").join(F.broadcast(rds), "sample_id", "left_semi").select(
+    names = load(spark, root, "gene_var").join(rds, "sample_id", "left_semi").select(
         "sample_id", "gene_id")
     return pf.layered_species_cascade(names)
 

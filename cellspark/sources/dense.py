@@ -51,24 +51,39 @@ def split_fields(line, delimiter) -> F.Column:
 def tokenized_lines(lines: DataFrame, samples: DataFrame) -> DataFrame:
     """Non-empty lines of dense samples with their fields.
 
-    Returns ``(sample_id, line_no, is_header, row_pos, fields)``; ``row_pos``
-    numbers data lines from 0 and is null for the header (line 0).  The
-    result is stored once (Parquet below the checkpoint folder): the widths,
-    header labels, row labels, orientation and values all read it, and
-    splitting wide lines is the costly step.
+    Returns ``(sample_id, line_no, is_header, row_pos, n_fields, row_label,
+    first_value, fields)``; ``row_pos`` numbers data lines from 0 and is null
+    for the header (line 0).  The result is stored once (Parquet below the
+    checkpoint folder): the widths, header labels, row labels, orientation and
+    values all read it, and splitting wide lines is the costly step.  Headers
+    are stored apart from data lines, and a line's first two fields in columns
+    of their own, so reports on labels don't read the values.
     """
-    text = lines.join(F.broadcast(samples), "sample_id").select(
+    text = lines.join(samples, "sample_id").select(
         "sample_id", "line_no", "delimiter", strip_cr(F.col("line")).alias("line"))
     kept = text.filter(F.col("line") != "")
-    header = kept.filter(F.col("line_no") == 0).select(
-        "sample_id", "line_no", F.lit(True).alias("is_header"),
-        F.lit(None).cast("long").alias("row_pos"),
-        split_fields(F.col("line"), F.col("delimiter")).alias("fields"))
+    header = kept.filter(F.col("line_no") == 0).withColumn("row_pos", F.lit(None).cast("long"))
     data = rank_kept_lines(kept.filter(F.col("line_no") > 0), ["sample_id"], F.lit(True), "row_pos",
                            wide=True)
-    data = data.select("sample_id", "line_no", F.lit(False).alias("is_header"), "row_pos",
-                       split_fields(F.col("line"), F.col("delimiter")).alias("fields"))
-    return stage_table(header.unionByName(data), "dense-tokens")
+    stored = []
+    for part, is_header in ((header, True), (data, False)):
+        fields = part.select("sample_id", "line_no", "row_pos", split_fields(F.col("line"), F.col("delimiter")).alias("fields"))
+        stored.append(stage_table(fields.select(
+            "sample_id", "line_no", "row_pos", F.size("fields").alias("n_fields"), F.get("fields", F.lit(0)).alias("row_label"),
+            F.get("fields", F.lit(1)).alias("first_value"), "fields"), "dense-tokens").withColumn("is_header", F.lit(is_header)))
+    return stored[0].unionByName(stored[1])
+
+
+def delimiters_by_content(lines: DataFrame) -> DataFrame:
+    """``(sample_id, delimiter)`` of text files of unknown kind: comma or tab, whichever splits the header into more fields."""
+    header = lines.filter(F.col("line_no") == 0).select("sample_id", strip_cr(F.col("line")).alias("line"))
+    return header.select("sample_id", delimiter_of(F.col("line")).alias("delimiter"))
+
+
+def delimiter_of(header: F.Column) -> F.Column:
+    """Tab if it splits a header line into more fields than a comma does, else comma."""
+    by_tab, by_comma = (F.size(split_fields(header, F.lit(c))) for c in ("\t", ","))
+    return F.when(by_tab > by_comma, F.lit("\t")).otherwise(F.lit(","))
 
 
 def header_labels(tokens: DataFrame) -> DataFrame:
@@ -78,9 +93,9 @@ def header_labels(tokens: DataFrame) -> DataFrame:
     Repeated labels become ``X``, ``X.1``, ``X.2`` in column order.
     """
     width = tokens.filter(~F.col("is_header")).groupBy("sample_id").agg(
-        F.max(F.size("fields")).alias("_width"))
+        F.max("n_fields").alias("_width"))
     header = tokens.filter(F.col("is_header")).join(width, "sample_id", "left")
-    shift = F.when(F.size("fields") == F.col("_width") - 1, F.lit(0)).otherwise(F.lit(1))
+    shift = F.when(F.col("n_fields") == F.col("_width") - 1, F.lit(0)).otherwise(F.lit(1))
     labels = header.select("sample_id", shift.alias("_shift"),
                            F.posexplode("fields").alias("_pos", "raw_label")).filter(
         F.col("_pos") >= F.col("_shift")).select(
@@ -100,13 +115,13 @@ def header_fields(tokens: DataFrame) -> DataFrame:
 def row_labels(tokens: DataFrame) -> DataFrame:
     """``(sample_id, row_pos, row_label)``: first field of every data line."""
     return tokens.filter(~F.col("is_header")).select(
-        "sample_id", "row_pos", F.col("fields").getItem(0).alias("row_label"))
+        "sample_id", "row_pos", "row_label")
 
 
 def value_tokens(tokens: DataFrame) -> DataFrame:
     """``(sample_id, row_pos, col_pos, row_label, token)`` for every value field."""
     data = tokens.filter(~F.col("is_header"))
-    return data.select("sample_id", "row_pos", F.col("fields").getItem(0).alias("row_label"),
+    return data.select("sample_id", "row_pos", "row_label",
                        F.posexplode(F.slice("fields", 2, 1 << 30)).alias("col_pos", "token")
                        ).withColumn("col_pos", F.col("col_pos").cast("long"))
 

@@ -5,14 +5,18 @@ No writer replaces a table that is already there; it stops with Spark's error in
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from cellspark.session import delete_folder, hadoop_path, scratch_dir
 
 CSV_ROWS_PER_FILE = 500_000
 
-# Every text comes back as it was: outer spaces, quotes, backslashes, line breaks, and empty apart from null.
+# Every text comes back as it was: outer spaces, quotes, line breaks, and empty apart from null, which is \N.
+# Text that starts with a backslash gets one more, so none can be taken for null.
 CSV_OPTIONS = {
     "header": True, "quote": '"', "escape": '"', "multiLine": True, "nullValue": "\\N", "emptyValue": "",
     "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False, "quoteAll": True,
@@ -41,13 +45,18 @@ def write_counts_parquet(df: DataFrame, path: str, normalized: DataFrame | None
 
 def write_table_csv(df: DataFrame, path: str, rows_per_file: int = CSV_ROWS_PER_FILE) -> str:
     """CSV with a header line in every file, at most ``rows_per_file`` rows each."""
-    df.write.options(**CSV_OPTIONS).option("maxRecordsPerFile", rows_per_file).csv(path)
+    text = {name for name, kind in df.dtypes if kind == "string"}
+    escaped = df.select(*[F.when(F.col(c).startswith("\\"), F.concat(F.lit("\\"), c)).otherwise(F.col(c)).alias(c) if c in text else F.col(c)
+                          for c in df.columns])
+    escaped.write.options(**CSV_OPTIONS).option("maxRecordsPerFile", rows_per_file).csv(path)
     return path
 
 
 def read_table_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """Read a CSV table back by name with its declared types."""
-    return spark.read.options(**CSV_OPTIONS).schema(schema).csv(path)
+    rows = spark.read.options(**CSV_OPTIONS).schema(schema).csv(path)
+    return rows.select(*[F.when(F.col(c).startswith("\\"), F.substring(c, 2, 1 << 30)).otherwise(F.col(c)).alias(c) if kind == "string" else F.col(c)
+                         for c, kind in rows.dtypes])
 
 
 def tag_columns(df: DataFrame, columns, tags: dict) -> DataFrame:
@@ -70,9 +79,18 @@ def publish_table(df: DataFrame, path: str, value_columns, species: str | None,
     if partition_by and partition_by in df.columns:
         writer = writer.partitionBy(partition_by)
     writer.parquet(path)
+    # Folder names hold the partition values as text; the schema tells their type.
+    spark = df.sparkSession
+    spark.createDataFrame([(tagged.schema.json(),)], "schema string").coalesce(1).write.text(f"{path}/_schema")
     return path
 
 
+def read_published(spark: SparkSession, path: str) -> DataFrame:
+    """A table written by ``publish_table``, with the column types and tags that it was written with."""
+    (stored,) = spark.read.text(f"{path}/_schema").collect()
+    return spark.read.schema(StructType.fromJson(json.loads(stored.value))).parquet(path)
+
+
 def write_text_files(lines: DataFrame, out_dir: str) -> list[str]:
     """Write ``lines(path, line_no, line)`` as one text file per ``path`` below ``out_dir``; returns the paths.
 

@@ -11,13 +11,22 @@ from cellspark.sources import writers
 
 
 def test_csv_round_trip_of_odd_texts(spark, tmp_path):
-    texts = ["plain", " outer spaces ", 'a "quoted" one', "back\\slash", 'end\\', "two\nlines", "comma, tab\t", "", None]
+    texts = ["plain", " outer spaces ", 'a "quoted" one', "back\\slash", 'end\\', "two\nlines", "comma, tab\t", "", None, "\\N", "\\\\N", "\\"]
     rows = [(i, text, float(i)) for i, text in enumerate(texts)]
     schema = "n int, cell_id string, value double"
     path = writers.write_table_csv(spark.createDataFrame(rows, schema), str(tmp_path / "csv"), rows_per_file=4)
     assert sorted(map(tuple, writers.read_table_csv(spark, path, schema).collect())) == rows
 
 
+def test_published_tables_keep_their_types(spark, tmp_path):
+    rows = [("007", "c", 1.5), ("8", "d", 2.0)]
+    path = writers.publish_table(spark.createDataFrame(rows, "sample_id string, cell_id string, raw_count double"),
+                                 str(tmp_path / "counts"), ["raw_count"], "human", False)
+    back = writers.read_published(spark, path)
+    assert sorted(map(tuple, back.select("sample_id", "cell_id", "raw_count").collect())) == rows
+    assert back.schema["raw_count"].metadata == {"species": "human", "normalized": False}
+
+
 def test_stored_tables_are_removed(spark):
     kept, dropped = (session.stage_table(spark.range(5), "numbers").inputFiles()[0] for _ in range(2))
     spared = [path for path in session.staged_paths(spark) if os.path.basename(path) in kept]
