@@ -111,7 +111,13 @@ def dedup_axis_first(lines: DataFrame) -> DataFrame:
 
 def import_h5ad(manifest: DataFrame, blocks: DataFrame, obs: DataFrame, var: DataFrame,
                 groups: DataFrame) -> DataFrame:
-    """Annotated-matrix import, split into samples by the group table.
+    """Annotated-matrix import: the largest positive values per key."""
+    return _positive_max(h5ad_positions(manifest, blocks, obs, var, groups))
+
+
+def h5ad_positions(manifest: DataFrame, blocks: DataFrame, obs: DataFrame, var: DataFrame,
+                   groups: DataFrame) -> DataFrame:
+    """Labelled and normalised values of annotated matrices, split into samples by the group table.
 
     Blocks are keyed by group; each file is expanded once and its cells are
     assigned to samples by label.
@@ -122,10 +128,9 @@ def import_h5ad(manifest: DataFrame, blocks: DataFrame, obs: DataFrame, var: Dat
     assign = cell_assignments(obs, groups)
     cells = obs.select(F.col("sample_id").alias("group_id"), "cell_pos", clean_barcode("cell_id").alias("cell_id"))
     genes = var.select(F.col("sample_id").alias("group_id"), "gene_pos", clean_gene_name("gene_id").alias("gene_id"))
-    labelled = entries.withColumnRenamed("sample_id", "group_id").join(
+    return entries.withColumnRenamed("sample_id", "group_id").join(
         assign, ["group_id", "cell_pos"]).join(cells, ["group_id", "cell_pos"]).join(
         genes, ["group_id", "gene_pos"])
-    return _positive_max(labelled)
 
 
 def import_named_sample(manifest: DataFrame, blocks: DataFrame, obs: DataFrame, var: DataFrame,
@@ -151,20 +156,24 @@ def import_named_sample(manifest: DataFrame, blocks: DataFrame, obs: DataFrame,
 
 
 def import_h5(manifest: DataFrame, blocks: DataFrame, obs: DataFrame, var: DataFrame) -> DataFrame:
-    """Feature-barcode matrix import: gene-expression features named by symbol."""
+    """Feature-barcode matrix import: the largest positive values per key."""
+    return _positive_max(h5_positions(manifest, blocks, obs, var))
+
+
+def h5_positions(manifest: DataFrame, blocks: DataFrame, obs: DataFrame, var: DataFrame) -> DataFrame:
+    """Normalised values of feature-barcode matrices: gene-expression features named by symbol."""
     samples = manifest.filter(F.col("format") == "h5").select("sample_id").distinct()
     entries = blk.expand_normalized(blocks.join(samples, "sample_id", "left_semi"))
     gex = var.filter(F.col("feature_type").isNull() | (F.col("feature_type") == "Gene Expression")).select(
         "sample_id", "gene_pos", clean_gene_name(F.coalesce("gene_symbol", "gene_id")).alias("gene_id"))
     cells = obs.select("sample_id", "cell_pos", clean_barcode("cell_id").alias("cell_id"))
-    labelled = entries.join(gex, ["sample_id", "gene_pos"]).join(cells, ["sample_id", "cell_pos"])
-    return _positive_max(labelled)
+    return entries.join(gex, ["sample_id", "gene_pos"]).join(cells, ["sample_id", "cell_pos"])
 
 
 # -- layered matrices (rds) ------------------------------------------------------
 
 def layered_positions(manifest: DataFrame, layers: DataFrame, obs: DataFrame, var: DataFrame,
-                      groups: DataFrame) -> DataFrame:
+                      groups: DataFrame, stored: bool = True) -> DataFrame:
     """Positive counts with normalised values, labelled and assigned to samples.
 
     Returns ``(sample_id, cell_id, gene_id, raw_count, normalized_count, use_stored)``
@@ -172,7 +181,7 @@ def layered_positions(manifest: DataFrame, layers: DataFrame, obs: DataFrame, va
     """
     files = samples_of_format(manifest, ["rds"])
     layers = layers.join(files.select("sample_id"), "sample_id", "left_semi")
-    chosen = choose_normalized_layer(layers)
+    chosen = choose_normalized_layer(layers, stored=stored)
     cells = obs.select("sample_id", "cell_pos", clean_barcode("cell_id").alias("cell_id"), "sample_label")
     genes = var.select("sample_id", "gene_pos", "gene_id")
     labelled = chosen.join(cells, ["sample_id", "cell_pos"]).join(genes, ["sample_id", "gene_pos"])

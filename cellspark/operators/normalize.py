@@ -48,13 +48,14 @@ def normalize_total(entries: DataFrame, cell_keys=("sample_id", "cell_pos"),
         out_col, scaled(value_col, "_cell_total", target)).drop("_cell_total")
 
 
-def choose_normalized_layer(layers: DataFrame, target: float = TARGET_SUM) -> DataFrame:
+def choose_normalized_layer(layers: DataFrame, target: float = TARGET_SUM, stored: bool = True) -> DataFrame:
     """Normalised values of layered samples: the stored ``data`` layer or computed.
 
     ``layers(sample_id, layer, gene_pos, cell_pos, value)``.  Per sample the
     stored layer is used when it has rows and differs from ``counts`` at some
     position (a position in one layer only differs); otherwise counts are
-    scaled by their cell position's total.  One row per positive counts value.
+    scaled by their cell position's total, as they are for every sample without
+    ``stored``.  One row per positive counts value.
     Both layers are brought side by side by one aggregate, which is stored: a
     layer holds at most one value per position.
     """
@@ -63,7 +64,7 @@ def choose_normalized_layer(layers: DataFrame, target: float = TARGET_SUM) -> Da
     both = stage_table(layers.filter(F.col("layer").isin("counts", "data")).groupBy(*pos).agg(
         value("counts").alias("_c"), value("data").alias("_d")), "layer-positions")
     use = both.groupBy("sample_id").agg(
-        ((F.count("_d") > 0) & F.bool_or(~F.col("_c").eqNullSafe(F.col("_d")))).alias("use_stored"))
+        (F.lit(stored) & (F.count("_d") > 0) & F.bool_or(~F.col("_c").eqNullSafe(F.col("_d")))).alias("use_stored"))
     totals = both.groupBy("sample_id", "cell_pos").agg(F.sum("_c").alias("_cell_total"))
     positive = both.filter(usable_count("_c"))
     return positive.join(use, "sample_id").join(totals, ["sample_id", "cell_pos"]).select(

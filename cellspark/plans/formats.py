@@ -7,17 +7,20 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cellspark.catalog import load
+from cellspark.catalog import INPUT_TABLES, load
 from cellspark.functions.labels import is_count_token as count_token_rule
 from cellspark.functions.labels import label_kind as kind_of
 from cellspark.functions.labels import token_value
+from cellspark.functions.species import canonical_name
 from cellspark.operators import imports as im
 from cellspark.operators import samples as smp
 from cellspark.operators.keys import KEY
 from cellspark.operators.normalize import choose_normalized_layer as choose_layer
+from cellspark.operators.normalize import normalize_total as normalize_total_of
 from cellspark.operators.qc import cell_metrics
 from cellspark.operators.quantiles import exact_median
-from cellspark.operators.counts import qc_counts
+from cellspark.operators.counts import clean_labels, drop_nonpositive, gene_rows, qc_counts
+from cellspark.operators.genes import symbols_to_ids
 from cellspark.session import scratch_dir, stage_table
 from cellspark.sources import blocks as blk
 from cellspark.sources import dense, mtx
@@ -265,6 +268,44 @@ def union_samples(spark: SparkSession, root: str) -> DataFrame:
             .unionByName(_layer_counts(spark, root).select(*cols)))
 
 
+def import_uniform_counts(spark: SparkSession, root: str, duplicates: str = "max", normalisation: str = "computed",
+                          species: str = "human", orientation: str = "auto", out_dir: str | None = None) -> DataFrame:
+    """Counts above zero of every format under one set of choices, so that values mean the same in all samples.
+
+    ``duplicates``: of several values per sample, cell and gene, keep the largest
+    raw and the largest normalised one (``max``), add them (``sum``), or keep all
+    rows (``keep``).  ``normalisation``: scale every value by its source cell's
+    total (``computed``), or use the normalised layer of files that store one
+    (``stored``).  ``species`` names the annotation that maps gene names of dense
+    files, and ``orientation`` their layout: ``auto``, ``genes_in_rows`` or
+    ``genes_in_columns``.  A cell without a positive total has normalised value 0.
+    """
+    combine = {"max": F.max, "sum": F.sum, "keep": None}
+    if duplicates not in combine or normalisation not in ("computed", "stored"):
+        raise ValueError(f"unknown choice: duplicates={duplicates!r}, normalisation={normalisation!r}")
+    t = {name: _t(spark, root, name) for name in INPUT_TABLES}
+    manifest, obs, var, groups = t["manifest"], t["cell_obs"], t["gene_var"], t["sample_groups"]
+    annotation = t["annotations"].filter(canonical_name("species") == canonical_name(F.lit(species)))
+    long = drop_nonpositive(gene_rows(t["long_counts"]))
+    parts = [
+        clean_labels(normalize_total_of(long, ("sample_id", "cell_id"))),
+        symbols_to_ids(im.dense_positions(dense_tokens(spark, root), orientation), annotation),
+        im.import_mtx(manifest, t["mtx_lines"]),
+        im.h5ad_positions(manifest, t["csr_blocks"], obs, var, groups),
+        im.h5_positions(manifest, t["csr_blocks"], obs, var),
+        im.layered_positions(manifest, t["layer_entries"], obs, var, groups, stored=normalisation == "stored"),
+    ]
+    values = ["raw_count", "normalized_count"]
+    rows = parts[0].select(*KEY, *values)
+    for part in parts[1:]:
+        rows = rows.unionByName(part.select(*KEY, *values))
+    # A value above zero is scaled to one below zero only if its cell's total is.
+    rows = drop_nonpositive(rows).withColumn("normalized_count", F.greatest("normalized_count", F.lit(0.0)))
+    if combine[duplicates]:
+        rows = rows.groupBy(*KEY).agg(*[combine[duplicates](c).alias(c) for c in values])
+    return write_counts(rows, "uniform-counts", out_dir)
+
+
 def sample_formats(manifest: DataFrame, groups: DataFrame) -> DataFrame:
     """Format of each sample, via the group table for samples inside multi-sample files."""
     files = manifest.filter(F.col("format").isNotNull()).groupBy("sample_id").agg(
