@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cellspark.session import stage_table
+from cellspark.session import drop_staged, stage_table
 
 
 def _to_smallest(directed: DataFrame, larger: bool) -> DataFrame:
@@ -25,7 +25,7 @@ def _to_smallest(directed: DataFrame, larger: bool) -> DataFrame:
 
 
 def components(links: DataFrame) -> DataFrame:
-    """``id, component`` for every row of ``links(a, b)``'s ends; the component is its smallest id.
+    """Stored table ``id, component`` for every row of ``links(a, b)``'s ends; the component is its smallest id.
 
     Repeated links, links in both directions and links of a row with itself are
     allowed; a row that only links with itself is left out, as are null ends.
@@ -41,6 +41,9 @@ def components(links: DataFrame) -> DataFrame:
         before = state
         both = current.unionByName(current.select(F.col("b").alias("a"), F.col("a").alias("b")))
         stars = ordered(_to_smallest(both, larger=True))
-        current = stage_table(ordered(_to_smallest(stars, larger=False)), "links")
+        replaced, current = current, stage_table(ordered(_to_smallest(stars, larger=False)), "links")
+        drop_staged(replaced)
     members = current.select(F.col("a").alias("id"), F.col("b").alias("component"))
-    return members.unionByName(members.select(F.col("component").alias("id"), "component")).distinct()
+    placed = stage_table(members.unionByName(members.select(F.col("component").alias("id"), "component")).distinct(), "components")
+    drop_staged(current)
+    return placed

@@ -9,8 +9,9 @@ Bands of the sketch are bucket keys.
 Large buckets never produce all their pairs.  Each bucket first proposes a star:
 its members are compared with the one that shares the largest buckets, which in a
 family of edited copies is the text closest to all others.  Where that leaves a
-bucket in several components, a small one is compared pair by pair, and a large
-one is split by what its members don't have in common.
+bucket in several components, a small one is compared within one task, which returns
+only the links that join them, and a large one is split by what its members don't
+have in common.  Buckets with the same members are one.
 
 For the split, a member is described by its differences from the shingles that
 most members have: those it has besides, and those it lacks.  Two similar members
@@ -25,6 +26,7 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -33,7 +35,7 @@ from pyspark.sql import functions as F
 
 from cellspark.llm.components import components
 from cellspark.llm.words import ODD, hash_words, mix, shingle_sets, text_slices
-from cellspark.session import stage_table
+from cellspark.session import drop_staged, stage_table
 
 SHINGLE = 5
 PERCENT = 75
@@ -42,7 +44,7 @@ ROWS = 4
 #: Sketches that agree in a smaller share of bins aren't compared in full.  At a similarity of 0.75 the
 #: share deviates by 0.04, so this lies five deviations below the threshold.
 LIKELY = 0.55
-#: Groups of up to so many documents are compared pair by pair, larger ones are split.
+#: Groups of up to so many documents are compared within one task, larger ones are split.
 SMALL = 32
 #: Members, about, that tell which shingles most of a group have.
 DRAWN = 64
@@ -115,26 +117,71 @@ def _likely(pairs: DataFrame, sketched: DataFrame) -> DataFrame:
     return pairs.join(one, "a").join(other, "b").select("a", "b", "one", "other").mapInArrow(work, "a long, b long")
 
 
-def confirmed_links(pairs: DataFrame, texts: DataFrame) -> DataFrame:
-    """Pairs ``(a, b)`` of rows of ``texts(id, text)`` whose full shingle sets are similar enough."""
+def _similar(one: np.ndarray, other: np.ndarray) -> bool:
+    """Whether two sorted sets share enough of their union."""
+    merged = np.sort(np.concatenate([one, other]))
+    common = int((merged[1:] == merged[:-1]).sum())
+    return common > 0 and 100 * common >= PERCENT * (len(one) + len(other) - common)
+
+
+def _sets(batch: pa.RecordBatch, column: str) -> list[np.ndarray]:
+    values = batch.column(column)
+    numbers, offsets = values.values.to_numpy(), values.offsets.to_numpy()
+    return [numbers[begin:end] for begin, end in zip(offsets[:-1], offsets[1:], strict=True)]
+
+
+def confirmed_links(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """Pairs ``(a, b)`` of rows of ``sets(id, shingles)`` whose full sets are similar enough."""
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for begin in range(0, batch.num_rows, 256):
-                rows = batch.slice(begin, 256)
-                one, other = ([s for _, offsets, data in text_slices(rows, c) for s in
-                               shingle_sets(hash_words(offsets, data, lower=True), SHINGLE)] for c in ("one", "other"))
-                near = []
-                for x, y in zip(one, other, strict=True):
-                    merged = np.sort(np.concatenate([x, y]))
-                    common = int((merged[1:] == merged[:-1]).sum())
-                    near.append(common > 0 and 100 * common >= PERCENT * (len(x) + len(y) - common))
-                yield rows.select(["a", "b"]).filter(pa.array(near, pa.bool_()))
-
-    one = texts.select(F.col("id").alias("a"), F.col("text").alias("one"))
-    other = texts.select(F.col("id").alias("b"), F.col("text").alias("other"))
+            near = [_similar(x, y) for x, y in zip(_sets(batch, "one"), _sets(batch, "other"), strict=True)]
+            yield batch.select(["a", "b"]).filter(pa.array(near, pa.bool_()))
+
+    one = sets.select(F.col("id").alias("a"), F.col("shingles").alias("one"))
+    other = sets.select(F.col("id").alias("b"), F.col("shingles").alias("other"))
     return pairs.join(one, "a").join(other, "b").select("a", "b", "one", "other").mapInArrow(work, "a long, b long")
 
 
+def _joining_links(ids: list[int], components: list[int], sets: list[np.ndarray]) -> Iterator[tuple[int, int]]:
+    """Links that join the components within one group, each found by comparing full sets."""
+    reached = {c: {c} for c in components}
+    for j in range(len(ids)):
+        for i in range(j):
+            one, other = reached[components[i]], reached[components[j]]
+            if one is not other and _similar(sets[i], sets[j]):
+                one |= other
+                reached.update(dict.fromkeys(other, one))
+                yield ids[i], ids[j]
+
+
+def _settle(members: DataFrame, sets: DataFrame) -> DataFrame:
+    """Links ``(a, b)`` that join the components within each small group of ``members(key, id, component)``.
+
+    A group is compared inside one task, so its pairs are never rows, and it
+    gives fewer links than it has members.
+    """
+    def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        key, group = None, ([], [], [])
+        for batch in chain(batches, [None]):
+            found: list[tuple[int, int]] = []
+            rows = [] if batch is None else zip(*(batch.column(c).to_pylist() for c in ("key", "id", "component")), _sets(batch, "shingles"), strict=True)
+            for of, *values in rows:
+                if of != key:
+                    found += _joining_links(*group)
+                    key, group = of, ([], [], [])
+                for column, value in zip(group, values, strict=True):
+                    column.append(value)
+            if batch is None:
+                found += _joining_links(*group)
+            else:
+                # The last group goes on in the next batch, whose memory is another.
+                group = (*group[:2], [x.copy() for x in group[2]])
+            yield pa.RecordBatch.from_arrays([pa.array([x[k] for x in found], pa.int64()) for k in (0, 1)], ["a", "b"])
+
+    return (members.join(sets, "id").select("key", "id", "component", "shingles").repartition("key").sortWithinPartitions("key")
+            .mapInArrow(work, "a long, b long"))
+
+
 def _shingles(texts: DataFrame) -> DataFrame:
     """``id, shingles`` of every row of ``texts(id, text)``."""
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -147,12 +194,17 @@ def _shingles(texts: DataFrame) -> DataFrame:
 
 
 def _buckets(sketched: DataFrame) -> DataFrame:
-    """``key, id, weight`` of all buckets with two members or more; the weight is the size of all the member's buckets."""
-    members = sketched.select("id", F.explode("bands").alias("key"))
-    shared = members.groupBy("key").agg(F.count("*").alias("size")).filter("size > 1")
-    sized = stage_table(members.join(shared, "key"), "buckets")
-    weights = sized.groupBy("id").agg(F.sum("size").alias("weight"))
-    return stage_table(sized.join(weights, "id").select("key", "id", "weight"), "members")
+    """``key, id, weight`` of all buckets with two members or more; the weight is the size of all the member's buckets.
+
+    Buckets with the same members are one.
+    """
+    members = sketched.select("id", F.explode("bands").alias("band"))
+    shared = members.groupBy("band").agg(F.count("*").alias("size"), F.bit_xor(F.xxhash64("id")).alias("who")).filter("size > 1")
+    sized = stage_table(members.join(shared, "band").groupBy(F.xxhash64("size", "who").alias("key"), "id").agg(F.sum("size").alias("weight")), "buckets")
+    weights = sized.groupBy("id").agg(F.sum("weight").alias("weight"))
+    weighted = stage_table(sized.select("key", "id").join(weights, "id"), "members")
+    drop_staged(sized)
+    return weighted
 
 
 def _pairs(one: Column, other: Column) -> list[Column]:
@@ -165,23 +217,19 @@ def _centres(buckets: DataFrame) -> DataFrame:
 
 
 def _unsettled(members: DataFrame, groups: DataFrame) -> DataFrame:
-    """``members`` of the keys whose members lie in several components, with ``component`` and the key's ``size``."""
+    """``key, id, component, size`` of the groups whose members lie in several components; groups with the same members are one."""
     placed = members.join(groups, "id", "left").withColumn("component", F.coalesce("component", "id"))
-    several = (placed.groupBy("key").agg(F.count("*").alias("size"), F.min("component").alias("low"), F.max("component").alias("high"))
-               .filter("low < high").select("key", "size"))
-    return placed.join(several, "key")
+    several = (placed.groupBy("key").agg(F.count("*").alias("size"), F.bit_xor(F.xxhash64("id")).alias("who"),
+                                         F.min("component").alias("low"), F.max("component").alias("high"))
+               .filter("low < high").select("key", "size", F.xxhash64("size", "who").alias("same")))
+    return placed.join(several, "key").select(F.col("same").alias("key"), "id", "component", "size").distinct()
 
 
-def _all_pairs(members: DataFrame) -> DataFrame:
-    """Pairs of members of one key that aren't known to be connected."""
-    one = members.select("key", F.col("id").alias("a"), F.col("component").alias("of_a"))
-    other = members.select("key", F.col("id").alias("b"), F.col("component").alias("of_b"))
-    return one.join(other, "key").filter("a < b and of_a <> of_b").select("a", "b")
-
-
-def _split(members: DataFrame, sets: DataFrame) -> tuple[DataFrame, DataFrame]:
+def _split(members: DataFrame, sets: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Pairs of each key's most usual member with all others, and ``key, id`` of the smaller groups that share a difference.
 
+    Comes with the stored table that both read.
+
     A similar pair without a shared difference is found in any case: ``away``
     adds up over both its members to no more than the common shingles allow, so
     it does for either of them with the member whose ``away`` is smallest.
@@ -194,14 +242,16 @@ def _split(members: DataFrame, sets: DataFrame) -> tuple[DataFrame, DataFrame]:
     common = (drawn.select("key", F.explode("shingles").alias("shingle")).groupBy("key", "shingle").agg(F.count("*").alias("n"))
               .join(drawn.groupBy("key").agg(F.count("*").alias("drawn")), "key").filter("2 * n > drawn")
               .groupBy("key").agg(F.collect_list("shingle").alias("common")))
+    common = stage_table(common, "common")
     usual = F.coalesce("common", F.array().cast("array<long>"))
     apart = stage_table(
-        members.join(sets, "id").join(stage_table(common, "common"), "key", "left")
+        members.join(sets, "id").join(common, "key", "left")
         .select("key", "id", "component", F.array_except("shingles", usual).alias("more"), F.array_except(usual, "shingles").alias("lacks"),
                 F.size("shingles").alias("size"))
         .withColumn("shared", F.size("more") + F.size("lacks") - F.col("size") * (100 - PERCENT) / PERCENT)
         .select("key", "id", "component", (PERCENT * F.size("more") + 100 * F.size("lacks")).alias("away"),
                 F.filter(F.concat("more", "lacks"), lambda x: F.pmod(F.xxhash64(x), F.lit(1 << 20)) * F.col("shared") < MEETINGS << 20).alias("differences")), "differences")
+    drop_staged(common)
     centres = apart.groupBy("key").agg(F.min(F.struct("away", "id"))["id"].alias("centre"))
     stars = apart.join(centres, "key").filter("id <> centre").select(*_pairs(F.col("centre"), F.col("id")))
     parts = apart.select("id", "component", "key", F.explode("differences").alias("difference")).select(
@@ -210,7 +260,7 @@ def _split(members: DataFrame, sets: DataFrame) -> tuple[DataFrame, DataFrame]:
     shared = (parts.groupBy("part").agg(F.count("*").alias("size"), F.bit_xor(F.xxhash64("id")).alias("who"),
                                         F.min("component").alias("low"), F.max("component").alias("high"))
               .filter("low < high").select("part", F.xxhash64("size", "who").alias("key")))
-    return stars, parts.join(shared, "part").select("key", "id").distinct()
+    return apart, stars, parts.join(shared, "part").select("key", "id").distinct()
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
@@ -229,30 +279,35 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     sketched = stage_table(all_sketches.withColumnRenamed("doc_id", "id").join(classes, ["id", "shingle_digest"])
                            .select("id", "sketch", "bands"), "representatives")
     buckets = _buckets(sketched)
-    texts = stage_table(docs.select(F.col("doc_id").alias("id"), "text").join(
-        buckets.select("id").distinct(), "id", "left_semi"), "candidate-texts")
-    centres = _centres(buckets)
-    pairs = buckets.join(centres, "key").filter("id <> centre").select(*_pairs(F.col("centre"), F.col("id")))
-    links, groups, members, sets = None, None, None, None
+    sets = stage_table(_shingles(docs.select(F.col("doc_id").alias("id"), "text").join(
+        buckets.select("id").distinct(), "id", "left_semi")), "shingles")
+    centres = stage_table(_centres(buckets), "centres")
+    pairs = buckets.join(centres, "key").filter("id <> centre").select(*_pairs(F.col("centre"), F.col("id"))).distinct()
+    links = stage_table(confirmed_links(_likely(pairs, sketched), sets), "links")
+    groups = components(links)
+    # Large buckets around the same centre hold much the same members, and are split as one.
+    several = _unsettled(buckets.select("key", "id"), groups).filter("size > 2").join(centres, "key")
+    members = stage_table(several.select(F.when(F.col("size") > SMALL, F.col("centre")).otherwise(F.col("key")).alias("key"), "id").distinct(), "members")
+    drop_staged(buckets, centres)
     while True:
-        found = stage_table(confirmed_links(stage_table(_likely(pairs.distinct(), sketched), "pairs"), texts), "links")
-        links = found if links is None else links.unionByName(found)
-        groups = stage_table(components(links), "components")
-        if members is None:
-            # The star has settled buckets of two.  Large buckets around the same centre hold much the same members, and are split as one.
-            members = _unsettled(buckets, groups).filter("size > 2").join(centres, "key").select(
-                F.when(F.col("size") > SMALL, F.col("centre")).otherwise(F.col("key")).alias("key"), "id").distinct()
-        members = stage_table(_unsettled(members, groups), "unsettled")
-        if members.isEmpty():
+        unsettled = stage_table(_unsettled(members, groups), "unsettled")
+        drop_staged(members)
+        if unsettled.isEmpty():
+            drop_staged(unsettled)
+            break
+        large = unsettled.filter(F.col("size") > SMALL)
+        found = _settle(unsettled.filter(F.col("size") <= SMALL), sets)
+        apart = None
+        if more := not large.isEmpty():
+            apart, stars, parts = _split(large, sets)
+            found = found.unionByName(confirmed_links(_likely(stars.distinct(), sketched), sets))
+            members = stage_table(parts, "parts")
+        replaced, links = links, stage_table(links.unionByName(found), "links")
+        drop_staged(replaced, groups, unsettled, *([apart] if more else []))
+        groups = components(links)
+        if not more:
             break
-        pairs, large = _all_pairs(members.filter(F.col("size") <= SMALL)), members.filter(F.col("size") > SMALL)
-        if large.isEmpty():
-            members = members.limit(0).select("key", "id")
-            continue
-        if sets is None:
-            sets = stage_table(_shingles(texts.join(large.select("id").distinct(), "id", "left_semi")), "shingles")
-        stars, members = _split(large, sets)
-        pairs, members = pairs.unionByName(stars), stage_table(members, "parts")
+    drop_staged(links, sets, sketched)
     # Rows that repeat an id with other texts tie their classes together.
     reached = classes.join(groups, "id", "left").select("shingle_digest", F.coalesce("component", "id").alias("component_id"))
     return (all_sketches.select("doc_id", "n_shingles", "shingle_digest").join(reached, "shingle_digest", "left")
