@@ -9,9 +9,10 @@ Bands of the sketch are bucket keys.
 Large buckets never produce all their pairs.  Each bucket first proposes a star:
 its members are compared with the one that shares the largest buckets, which in a
 family of edited copies is the text closest to all others.  Where that leaves a
-bucket in several components, a small one is compared within one task, which returns
-only the links that join them, and a large one is split by what its members don't
-have in common.  Buckets with the same members are one.
+bucket in several components, the members outside the largest one, its strays, are
+compared with all others inside the tasks, first with the closest one only.  A bucket
+with many strays is split by what its members don't have in common.  Buckets with the
+same members are one.
 
 For the split, a member is described by its differences from the shingles that
 most members have: those it has besides, and those it lacks.  Two similar members
@@ -26,7 +27,6 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -44,8 +44,10 @@ ROWS = 4
 #: Sketches that agree in a smaller share of bins aren't compared in full.  At a similarity of 0.75 the
 #: share deviates by 0.04, so this lies five deviations below the threshold.
 LIKELY = 0.55
-#: Groups of up to so many documents are compared within one task, larger ones are split.
-SMALL = 32
+#: Up to so many strays of a group are compared with all its members; with more, the group is split.
+STRAYS = 1024
+#: Members of a group that are compared with its strays in one task, about.
+PIECE = 4096
 #: Members, about, that tell which shingles most of a group have.
 DRAWN = 64
 #: Shared differences, on average, by which a similar pair still meets where members differ much.  None is left by a chance of 1 in 9 million.
@@ -142,44 +144,42 @@ def confirmed_links(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     return pairs.join(one, "a").join(other, "b").select("a", "b", "one", "other").mapInArrow(work, "a long, b long")
 
 
-def _joining_links(ids: list[int], components: list[int], sets: list[np.ndarray]) -> Iterator[tuple[int, int]]:
-    """Links that join the components within one group, each found by comparing full sets."""
-    reached = {c: {c} for c in components}
-    for j in range(len(ids)):
-        for i in range(j):
-            one, other = reached[components[i]], reached[components[j]]
-            if one is not other and _similar(sets[i], sets[j]):
-                one |= other
-                reached.update(dict.fromkeys(other, one))
-                yield ids[i], ids[j]
+def _stray_pairs(members: DataFrame, sketched: DataFrame, closest: bool) -> DataFrame:
+    """Pairs ``(a, b)`` of each group's strays with members of other components, where their sketches agree.
 
-
-def _settle(members: DataFrame, sets: DataFrame) -> DataFrame:
-    """Links ``(a, b)`` that join the components within each small group of ``members(key, id, component)``.
-
-    A group is compared inside one task, so its pairs are never rows, and it
-    gives fewer links than it has members.
+    ``members(key, id, component, stray, size)`` has few strays per group.  A
+    large group is dealt out in pieces, each with all its strays, and compared
+    inside the tasks.  With ``closest``, each stray has only its closest pair per piece.
     """
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        key, group = None, ([], [], [])
-        for batch in chain(batches, [None]):
-            found: list[tuple[int, int]] = []
-            rows = [] if batch is None else zip(*(batch.column(c).to_pylist() for c in ("key", "id", "component")), _sets(batch, "shingles"), strict=True)
-            for of, *values in rows:
-                if of != key:
-                    found += _joining_links(*group)
-                    key, group = of, ([], [], [])
-                for column, value in zip(group, values, strict=True):
-                    column.append(value)
-            if batch is None:
-                found += _joining_links(*group)
-            else:
-                # The last group goes on in the next batch, whose memory is another.
-                group = (*group[:2], [x.copy() for x in group[2]])
-            yield pa.RecordBatch.from_arrays([pa.array([x[k] for x in found], pa.int64()) for k in (0, 1)], ["a", "b"])
-
-    return (members.join(sets, "id").select("key", "id", "component", "shingles").repartition("key").sortWithinPartitions("key")
-            .mapInArrow(work, "a long, b long"))
+        group, strays = None, (np.empty(0, np.int64), np.empty(0, np.int64), np.empty((0, BINS), np.uint8))
+        for batch in batches:
+            keys, pieces, ids, components, stray = (batch.column(c).to_numpy(zero_copy_only=False) for c in ("key", "piece", "id", "component", "stray"))
+            minima = np.frombuffer(b"".join(batch.column("sketch").to_pylist()), np.uint8).reshape(-1, BINS)
+            starts = np.flatnonzero(np.r_[True, (keys[1:] != keys[:-1]) | (pieces[1:] != pieces[:-1])]) if len(keys) else []
+            found = [np.empty((0, 2), np.int64)]
+            for begin, end in zip(starts, [*starts[1:], len(keys)], strict=True):
+                if (keys[begin], pieces[begin]) != group:
+                    group, strays = (keys[begin], pieces[begin]), tuple(x[:0] for x in strays)
+                # Strays come first within a piece.
+                own = begin + int(stray[begin:end].sum())
+                strays = tuple(np.concatenate([x, y[begin:own]]) for x, y in zip(strays, (ids, components, minima), strict=True))
+                for low in range(begin, end, 128):
+                    rows = slice(low, min(low + 128, end))
+                    agree = (strays[2][:, None] == minima[rows]).mean(axis=2) * (strays[1][:, None] != components[rows])
+                    near = agree >= LIKELY
+                    if closest:
+                        near &= np.arange(agree.shape[1]) == agree.argmax(axis=1)[:, None]
+                    one, other = np.nonzero(near)
+                    found.append(np.stack([strays[0][one], ids[rows][other]], axis=1))
+            pairs = np.concatenate(found)
+            yield pa.RecordBatch.from_arrays([pa.array(pairs.min(axis=1)), pa.array(pairs.max(axis=1))], ["a", "b"])
+
+    pieces = F.ceil(F.col("size") / PIECE).cast("int")
+    dealt = members.select("*", F.explode(F.when(F.col("stray"), F.sequence(F.lit(0), pieces - 1)).otherwise(
+        F.array(F.pmod(F.xxhash64("id"), pieces).cast("int")))).alias("piece"))
+    return (dealt.join(sketched.select("id", "sketch"), "id").select("key", "piece", "id", "component", "stray", "sketch")
+            .repartition("key", "piece").sortWithinPartitions("key", "piece", F.desc("stray")).mapInArrow(work, "a long, b long").distinct())
 
 
 def _shingles(texts: DataFrame) -> DataFrame:
@@ -217,12 +217,17 @@ def _centres(buckets: DataFrame) -> DataFrame:
 
 
 def _unsettled(members: DataFrame, groups: DataFrame) -> DataFrame:
-    """``key, id, component, size`` of the groups whose members lie in several components; groups with the same members are one."""
+    """``key, id, component, stray, strays, size`` of the groups whose members lie in several components.
+
+    Strays are the members outside a group's largest component.  Groups with the same members are one.
+    """
     placed = members.join(groups, "id", "left").withColumn("component", F.coalesce("component", "id"))
-    several = (placed.groupBy("key").agg(F.count("*").alias("size"), F.bit_xor(F.xxhash64("id")).alias("who"),
-                                         F.min("component").alias("low"), F.max("component").alias("high"))
-               .filter("low < high").select("key", "size", F.xxhash64("size", "who").alias("same")))
-    return placed.join(several, "key").select(F.col("same").alias("key"), "id", "component", "size").distinct()
+    several = (placed.groupBy("key", "component").agg(F.count("*").alias("n"), F.bit_xor(F.xxhash64("id")).alias("who"))
+               .groupBy("key").agg(F.sum("n").alias("size"), F.bit_xor("who").alias("who"), F.max(F.struct("n", "component")).alias("main"))
+               .filter("main.n < size").select("key", "size", F.xxhash64("size", "who").alias("same"), F.col("main.component").alias("main"),
+                                               (F.col("size") - F.col("main.n")).alias("strays")))
+    return placed.join(several, "key").select(F.col("same").alias("key"), "id", "component", (F.col("component") != F.col("main")).alias("stray"),
+                                              "strays", "size").distinct()
 
 
 def _split(members: DataFrame, sets: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
@@ -287,26 +292,26 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     groups = components(links)
     # Large buckets around the same centre hold much the same members, and are split as one.
     several = _unsettled(buckets.select("key", "id"), groups).filter("size > 2").join(centres, "key")
-    members = stage_table(several.select(F.when(F.col("size") > SMALL, F.col("centre")).otherwise(F.col("key")).alias("key"), "id").distinct(), "members")
+    members = stage_table(several.select(F.when(F.col("strays") > STRAYS, F.col("centre")).otherwise(F.col("key")).alias("key"), "id").distinct(), "members")
     drop_staged(buckets, centres)
+    closest = True
     while True:
         unsettled = stage_table(_unsettled(members, groups), "unsettled")
-        drop_staged(members)
         if unsettled.isEmpty():
-            drop_staged(unsettled)
+            drop_staged(unsettled, members)
             break
-        large = unsettled.filter(F.col("size") > SMALL)
-        found = _settle(unsettled.filter(F.col("size") <= SMALL), sets)
-        apart = None
-        if more := not large.isEmpty():
-            apart, stars, parts = _split(large, sets)
-            found = found.unionByName(confirmed_links(_likely(stars.distinct(), sketched), sets))
+        few, many = unsettled.filter(F.col("strays") <= STRAYS), unsettled.filter(F.col("strays") > STRAYS)
+        pairs = _stray_pairs(few, sketched, closest)
+        replaced = [links, groups, unsettled]
+        if not closest:
+            # Every pair of strays has been looked at, so only groups with many strays go on, in smaller groups.
+            apart, stars, parts = _split(many, sets)
+            pairs = pairs.unionByName(_likely(stars.distinct(), sketched))
+            replaced += [apart, members]
             members = stage_table(parts, "parts")
-        replaced, links = links, stage_table(links.unionByName(found), "links")
-        drop_staged(replaced, groups, unsettled, *([apart] if more else []))
-        groups = components(links)
-        if not more:
-            break
+        links = stage_table(links.unionByName(confirmed_links(pairs.distinct(), sets)), "links")
+        drop_staged(*replaced)
+        groups, closest = components(links), not closest
     drop_staged(links, sets, sketched)
     # Rows that repeat an id with other texts tie their classes together.
     reached = classes.join(groups, "id", "left").select("shingle_digest", F.coalesce("component", "id").alias("component_id"))

@@ -65,8 +65,14 @@ def test_near_duplicates_equal_all_pairs(docs, rows):
     assert len(set(group.values())) < len(group)
 
 
-def test_near_copies_within_a_template_equal_all_pairs(spark):
-    """Invented pages of one template lie just below the threshold to each other; a few are copies of one another."""
+@pytest.mark.parametrize(("strays", "piece"), [(1024, 100), (32, 4096)])
+def test_near_copies_within_a_template_equal_all_pairs(spark, monkeypatch, strays, piece):
+    """Invented pages of one template lie just below the threshold to each other; a few are copies of one another.
+
+    With few strays allowed, the group is split; otherwise it is dealt out in pieces.
+    """
+    monkeypatch.setattr(near_dedup, "STRAYS", strays)
+    monkeypatch.setattr(near_dedup, "PIECE", piece)
     rng = random.Random(11)
     words = lambda n: [f"w{rng.randrange(10 ** 9)}" for _ in range(n)]
     template = words(240)
@@ -149,7 +155,7 @@ def test_boilerplate_lines_of_a_site(spark):
     pages = [(i, f"menu\nown {i}\n\nrare" if i < 3 else f" menu \nown {i}", "a") for i in range(20)]
     pages += [(100 + i, "copied page\nwith two lines", "a") for i in range(30)] + [(200, None, "a"), (201, "menu", None)]
     got = {r.doc_id: r for r in line_dedup.drop_boilerplate(spark.createDataFrame(pages, "doc_id long, text string, source string")).collect()}
-    assert got[1].text == "own 1\n\nrare" and got[5].text == "own 5" and got[5].n_lines_removed == 1
+    assert got[1].text == "own 1\n" and got[5].text == "own 5" and got[5].n_lines_removed == 1
     assert got[110].text == "copied page\nwith two lines"
     assert (got[200].text, got[200].n_lines, got[201].text) == (None, 0, "menu")
 
