@@ -20,41 +20,37 @@ from pyspark.sql import functions as F
 from cellspark.session import stage_table
 
 RATIO = 0.1
-MIN_PAGES = 5
 
 
 def _line_key(line: Column) -> Column:
     return F.xxhash64(F.trim(line))
 
 
-def boilerplate_lines(pages: DataFrame, host: str = "source", text: str = "text", ratio: float = RATIO,
-                      min_pages: int = MIN_PAGES) -> DataFrame:
+def boilerplate_lines(pages: DataFrame, host: str = "source", text: str = "text", ratio: float = RATIO) -> DataFrame:
     """One row per host with boilerplate: ``host, lines array<long>`` (hashes of trimmed lines).
 
-    A line must be on more than ``ratio`` of the host's pages and on at least
-    ``min_pages`` of them, so that small hosts don't lose lines by chance.  Where
-    a host has fewer pages, it must be on all of them, two at least.
+    A line must be on more than ``ratio`` of the host's pages, whatever their
+    number, and on two at least: a line of one page repeats nothing.
     """
     content = pages.filter(F.col(text).isNotNull()).select(F.col(host).alias("host"), F.col(text).alias("text"),
                                                            F.xxhash64(text).alias("page"))
     totals = content.groupBy("host").agg(F.count_distinct("page").alias("pages")).withColumnRenamed("host", "of")
     lines = F.array_distinct(F.transform(F.filter(F.split("text", "\n"), lambda x: F.trim(x) != ""), _line_key))
     counts = (content.select("host", "page", F.explode(lines).alias("line"))
-              .groupBy("host", "line").agg(F.count_distinct("page").alias("n")).filter(F.col("n") >= min(min_pages, 2)))
+              .groupBy("host", "line").agg(F.count_distinct("page").alias("n")).filter("n > 1"))
     return (counts.join(totals, F.col("host").eqNullSafe(F.col("of")))
-            .filter((F.col("n") > ratio * F.col("pages")) & (F.col("n") >= F.least(F.lit(min_pages), "pages")))
+            .filter(F.col("n") > ratio * F.col("pages"))
             .groupBy("host").agg(F.collect_list("line").alias("lines")))
 
 
-def drop_boilerplate(pages: DataFrame, host: str = "source", text: str = "text", ratio: float = RATIO,
-                     min_pages: int = MIN_PAGES) -> DataFrame:
+def drop_boilerplate(pages: DataFrame, host: str = "source", text: str = "text", ratio: float = RATIO) -> DataFrame:
     """``pages`` without boilerplate lines, plus ``n_lines`` and ``n_lines_removed``.
 
     All rows stay, in their columns; a page without boilerplate keeps its text
     byte for byte.  A null text stays null with zero lines, null hosts form one
     host, and blank lines are never dropped.
     """
-    found = stage_table(boilerplate_lines(pages, host, text, ratio, min_pages), "boilerplate").select(
+    found = stage_table(boilerplate_lines(pages, host, text, ratio), "boilerplate").select(
         F.col("host").alias("_host"), F.col("lines").alias("_drop"))
     lines = F.split(F.col(text), "\n")
     kept = F.when(F.col("_drop").isNull(), F.col("_lines")).otherwise(
