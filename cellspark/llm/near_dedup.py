@@ -10,9 +10,9 @@ Large buckets never produce all their pairs.  Each bucket first proposes a star:
 its members are compared with the one that shares the largest buckets, which in a
 family of edited copies is the text closest to all others.  Where that leaves a
 bucket in several components, the members outside the largest one, its strays, are
-compared with all others inside the tasks, first with the closest one only.  A bucket
-with many strays is split by what its members don't have in common.  Buckets with the
-same members are one.
+compared with all others inside the tasks, which return only the links that join
+components.  A bucket with many strays is split by what its members don't have in
+common.  Buckets with the same members are one.
 
 For the split, a member is described by its differences from the shingles that
 most members have: those it has besides, and those it lacks.  Two similar members
@@ -144,42 +144,59 @@ def confirmed_links(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     return pairs.join(one, "a").join(other, "b").select("a", "b", "one", "other").mapInArrow(work, "a long, b long")
 
 
-def _stray_pairs(members: DataFrame, sketched: DataFrame, closest: bool) -> DataFrame:
-    """Pairs ``(a, b)`` of each group's strays with members of other components, where their sketches agree.
+def _joining_links(strays: tuple, members: tuple, root: dict[int, int]) -> Iterator[tuple[int, int]]:
+    """Links between strays and members that join their components, those with the closest sketches first.
+
+    Both hold ids, components, sketches and sets; ``root`` follows the components joined so far.
+    """
+    def find(component: int) -> int:
+        while component in root:
+            component = root[component]
+        return component
+
+    agree = (strays[2][:, None] == members[2]).mean(axis=2)
+    one, other = np.nonzero((agree >= LIKELY) & (strays[1][:, None] != members[1]))
+    for k in np.argsort(-agree[one, other], kind="stable").tolist():
+        i, j = one[k], other[k]
+        low, high = find(int(strays[1][i])), find(int(members[1][j]))
+        if low != high and _similar(strays[3][i], members[3][j]):
+            root[low] = high
+            yield int(strays[0][i]), int(members[0][j])
+
+
+def _stray_links(members: DataFrame, sketched: DataFrame, sets: DataFrame) -> DataFrame:
+    """Links ``(a, b)`` that join each group's strays with members of other components.
 
     ``members(key, id, component, stray, size)`` has few strays per group.  A
-    large group is dealt out in pieces, each with all its strays, and compared
-    inside the tasks.  With ``closest``, each stray has only its closest pair per piece.
+    large group is dealt out in pieces, each with all its strays.  Pairs are
+    compared inside the tasks and are never rows: a piece gives fewer links
+    than it has components.
     """
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        group, strays = None, (np.empty(0, np.int64), np.empty(0, np.int64), np.empty((0, BINS), np.uint8))
+        group, root, strays = None, {}, None
         for batch in batches:
             keys, pieces, ids, components, stray = (batch.column(c).to_numpy(zero_copy_only=False) for c in ("key", "piece", "id", "component", "stray"))
             minima = np.frombuffer(b"".join(batch.column("sketch").to_pylist()), np.uint8).reshape(-1, BINS)
+            full = _sets(batch, "shingles")
             starts = np.flatnonzero(np.r_[True, (keys[1:] != keys[:-1]) | (pieces[1:] != pieces[:-1])]) if len(keys) else []
-            found = [np.empty((0, 2), np.int64)]
+            found: list[tuple[int, int]] = []
             for begin, end in zip(starts, [*starts[1:], len(keys)], strict=True):
                 if (keys[begin], pieces[begin]) != group:
-                    group, strays = (keys[begin], pieces[begin]), tuple(x[:0] for x in strays)
-                # Strays come first within a piece.
+                    group, root, strays = (keys[begin], pieces[begin]), {}, (ids[:0], components[:0], minima[:0], [])
+                # Strays come first within a piece; they are copied, as the next batch has other memory.
                 own = begin + int(stray[begin:end].sum())
-                strays = tuple(np.concatenate([x, y[begin:own]]) for x, y in zip(strays, (ids, components, minima), strict=True))
+                strays = (*(np.concatenate([x, y[begin:own]]) for x, y in zip(strays[:3], (ids, components, minima), strict=True)),
+                          strays[3] + [x.copy() for x in full[begin:own]])
                 for low in range(begin, end, 128):
                     rows = slice(low, min(low + 128, end))
-                    agree = (strays[2][:, None] == minima[rows]).mean(axis=2) * (strays[1][:, None] != components[rows])
-                    near = agree >= LIKELY
-                    if closest:
-                        near &= np.arange(agree.shape[1]) == agree.argmax(axis=1)[:, None]
-                    one, other = np.nonzero(near)
-                    found.append(np.stack([strays[0][one], ids[rows][other]], axis=1))
-            pairs = np.concatenate(found)
-            yield pa.RecordBatch.from_arrays([pa.array(pairs.min(axis=1)), pa.array(pairs.max(axis=1))], ["a", "b"])
+                    found += _joining_links(strays, (ids[rows], components[rows], minima[rows], full[rows]), root)
+            yield pa.RecordBatch.from_arrays([pa.array([x[k] for x in found], pa.int64()) for k in (0, 1)], ["a", "b"])
 
     pieces = F.ceil(F.col("size") / PIECE).cast("int")
     dealt = members.select("*", F.explode(F.when(F.col("stray"), F.sequence(F.lit(0), pieces - 1)).otherwise(
         F.array(F.pmod(F.xxhash64("id"), pieces).cast("int")))).alias("piece"))
-    return (dealt.join(sketched.select("id", "sketch"), "id").select("key", "piece", "id", "component", "stray", "sketch")
-            .repartition("key", "piece").sortWithinPartitions("key", "piece", F.desc("stray")).mapInArrow(work, "a long, b long").distinct())
+    return (dealt.join(sketched.select("id", "sketch"), "id").join(sets, "id").select("key", "piece", "id", "component", "stray", "sketch", "shingles")
+            .repartition("key", "piece").sortWithinPartitions("key", "piece", F.desc("stray")).mapInArrow(work, "a long, b long"))
 
 
 def _shingles(texts: DataFrame) -> DataFrame:
@@ -294,24 +311,20 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     several = _unsettled(buckets.select("key", "id"), groups).filter("size > 2").join(centres, "key")
     members = stage_table(several.select(F.when(F.col("strays") > STRAYS, F.col("centre")).otherwise(F.col("key")).alias("key"), "id").distinct(), "members")
     drop_staged(buckets, centres)
-    closest = True
     while True:
         unsettled = stage_table(_unsettled(members, groups), "unsettled")
+        drop_staged(members)
         if unsettled.isEmpty():
-            drop_staged(unsettled, members)
+            drop_staged(unsettled)
             break
         few, many = unsettled.filter(F.col("strays") <= STRAYS), unsettled.filter(F.col("strays") > STRAYS)
-        pairs = _stray_pairs(few, sketched, closest)
-        replaced = [links, groups, unsettled]
-        if not closest:
-            # Every pair of strays has been looked at, so only groups with many strays go on, in smaller groups.
-            apart, stars, parts = _split(many, sets)
-            pairs = pairs.unionByName(_likely(stars.distinct(), sketched))
-            replaced += [apart, members]
-            members = stage_table(parts, "parts")
-        links = stage_table(links.unionByName(confirmed_links(pairs.distinct(), sets)), "links")
+        # Groups with few strays are settled by this; those with many go on as smaller groups.
+        apart, stars, parts = _split(many, sets)
+        found = _stray_links(few, sketched, sets).unionByName(confirmed_links(_likely(stars.distinct(), sketched), sets))
+        members, replaced = stage_table(parts, "parts"), [links, groups, unsettled, apart]
+        links = stage_table(links.unionByName(found), "links")
         drop_staged(*replaced)
-        groups, closest = components(links), not closest
+        groups = components(links)
     drop_staged(links, sets, sketched)
     # Rows that repeat an id with other texts tie their classes together.
     reached = classes.join(groups, "id", "left").select("shingle_digest", F.coalesce("component", "id").alias("component_id"))
