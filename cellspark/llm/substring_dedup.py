@@ -129,12 +129,12 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
     Every word is removed that is covered by a window of ``WINDOW`` words whose
     sequence also starts anywhere else, in the same document too; all copies go,
     the first included.  Windows are judged on the given texts.  Kept words are
-    joined by one space.  A null or blank text has no words.  A ``doc_id`` stands
-    for one text: rows that repeat it share the places where passages repeat.  A
-    row without ``doc_id`` is told apart by its text.
+    joined by one space.  A null or blank text has no words.  Every row is a
+    document of its own, whether its ``doc_id`` is null or repeated.
     """
     spark = docs.sparkSession
-    texts = docs.select(F.coalesce("doc_id", F.xxhash64("text")).alias("id"), "doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    # Rows with the same id and text have the same repeated places, so they can share a key.
+    texts = docs.select(F.xxhash64("doc_id", "text").alias("id"), "doc_id", F.coalesce("text", F.lit("")).alias("text"))
     volume = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     buckets = max(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-volume // BUCKET_BYTES))
     cover = np.isin(np.arange(PERIOD), COVER)
