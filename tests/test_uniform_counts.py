@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from cellspark.plans.formats import import_uniform_counts
+from cellspark.plans.formats import import_uniform_counts, write_counts
 from tests.test_jobs import write_tables
 
 A, B = "AAACCCAAGAAACACT", "AAACCCAAGAAACACG"
@@ -58,3 +58,12 @@ def test_unknown_choices_are_refused(spark, root):
     for choice in ({"duplicates": "min"}, {"normalisation": "log"}, {"orientation": "up"}):
         with pytest.raises(ValueError, match="unknown"):
             import_uniform_counts(spark, root, **choice)
+
+
+def test_rows_of_a_cell_are_stored_side_by_side(spark, tmp_path):
+    rows = spark.range(600).selectExpr("'S' as sample_id", "concat('c', id % 20) as cell_id", "concat('g', id) as gene_id",
+                                       "1D as raw_count", "2D as normalized_count").coalesce(1)
+    write_counts(rows, "counts", str(tmp_path))
+    for table in ("raw_counts", "normalized_counts"):
+        cells = [r.cell_id for r in spark.read.parquet(str(tmp_path / table)).collect()]
+        assert sum(a != b for a, b in zip(cells, cells[1:])) == 19
