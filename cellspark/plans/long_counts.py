@@ -155,11 +155,13 @@ def collect_results(spark: SparkSession, root: str, out_dir: str | None = None)
     """
     out_dir = out_dir or scratch_dir(spark, "results")
     filtered = remove_outlier_cells(spark, root, out_dir)
-    summary = write_result(sm.sample_summary(filtered), "sample_summary", out_dir)
-    write_result(gn.gene_symbols(filtered.select("gene_id"), _human_annotation(spark, root)), "gene_symbols", out_dir)
+    genes = stage_table(filtered.select("sample_id", "gene_id").distinct(), "sample-genes")
+    n_genes = genes.groupBy("sample_id").agg(F.count("gene_id").alias("n_genes"))
+    summary = write_result(sm.sample_summary(filtered, one_per_key=True, genes=n_genes), "sample_summary", out_dir)
+    write_result(gn.gene_symbols(genes.select("gene_id"), _human_annotation(spark, root)), "gene_symbols", out_dir)
     first = gn.first_symbol_per_id(_human_annotation(spark, root)).filter(
         F.col("_symbol").isNotNull()).select("gene_id")
-    labelled = filtered.select("sample_id", "gene_id").distinct().join(first, "gene_id").groupBy(
+    labelled = genes.join(first, "gene_id").groupBy(
         "sample_id").agg(F.count(F.lit(1)).alias("n_labelled_genes"))
     return summary.join(labelled, "sample_id", "left").select(
         "sample_id", "n_cells", "n_genes", "total_umis", "median_umis_per_cell",

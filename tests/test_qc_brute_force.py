@@ -100,3 +100,26 @@ def test_mad_zero_flags_every_other_value(spark):
                                "sample_id string, cell_id string, total_counts double")
     out = {r.cell_id: (r.mad, r.is_outlier) for r in qc.mad_outliers(df, "total_counts").collect()}
     assert out["c3"] == (0.0, True) and out["c0"] == (0.0, False)
+
+
+def _plan(df) -> str:
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_counts_are_shuffled_once(spark):
+    counts = cnt.qc_counts(spark.createDataFrame(_rows(), SCHEMA))
+    assert _plan(counts).count("Exchange hashpartitioning") == 1
+
+
+def test_filter_shuffles_no_counts_for_few_flagged_cells(spark, tmp_path):
+    """Metrics too large to broadcast, with one flagged cell."""
+    spark.range(50_000).selectExpr("'S' as sample_id", "uuid() as cell_id", "id = 7 as outlier").write.parquet(str(tmp_path / "metrics"))
+    metrics = spark.read.parquet(str(tmp_path / "metrics"))
+    counts = metrics.selectExpr("sample_id", "cell_id", "'G' as gene_id", "1D as raw_count")
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "100k")
+    try:
+        kept = qc.filter_outlier_cells(counts, metrics)
+        assert "Exchange hashpartitioning" not in _plan(kept) and kept.count() == 49_999
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
