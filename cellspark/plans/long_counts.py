@@ -199,7 +199,7 @@ def symbols_to_ids(spark: SparkSession, root: str) -> DataFrame:
 def index_matrix(spark: SparkSession, root: str) -> DataFrame:
     """Counts as integer coordinates; per-sample dictionaries in label order."""
     from cellspark.operators.reshape import index_matrix as index
-    return index(qc_counts(spark, root))
+    return index(stage_table(qc_counts(spark, root), "qc-counts"))
 
 
 def fill_absent_zeros(spark: SparkSession, root: str) -> DataFrame:
@@ -207,7 +207,7 @@ def fill_absent_zeros(spark: SparkSession, root: str) -> DataFrame:
     from cellspark.operators.reshape import fill_absent_zeros as fill
     genes = load(spark, root, "markers").filter(F.col("species") == "human").select(
         F.col("symbol").alias("gene_id"))
-    return fill(qc_counts(spark, root), genes)
+    return fill(stage_table(qc_counts(spark, root), "qc-counts"), genes)
 
 
 def attach_sample_labels(spark: SparkSession, root: str) -> DataFrame:
