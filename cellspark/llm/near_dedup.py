@@ -319,12 +319,18 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
             break
         few, many = unsettled.filter(F.col("strays") <= STRAYS), unsettled.filter(F.col("strays") > STRAYS)
         # Groups with few strays are settled by this; those with many go on as smaller groups.
-        apart, stars, parts = _split(many, sets)
-        found = _stray_links(few, sketched, sets).unionByName(confirmed_links(_likely(stars.distinct(), sketched), sets))
-        members, replaced = stage_table(parts, "parts"), [links, groups, unsettled, apart]
+        found, replaced = _stray_links(few, sketched, sets), [links, groups, unsettled]
+        split = not many.isEmpty()
+        if split:
+            apart, stars, parts = _split(many, sets)
+            found = found.unionByName(confirmed_links(_likely(stars.distinct(), sketched), sets))
+            members = stage_table(parts, "parts")
+            replaced.append(apart)
         links = stage_table(links.unionByName(found), "links")
         drop_staged(*replaced)
         groups = components(links)
+        if not split:
+            break
     drop_staged(links, sets, sketched)
     # Rows that repeat an id with other texts tie their classes together.
     reached = classes.join(groups, "id", "left").select("shingle_digest", F.coalesce("component", "id").alias("component_id"))

@@ -73,6 +73,8 @@ def test_near_copies_within_a_template_equal_all_pairs(spark, monkeypatch, stray
     """
     monkeypatch.setattr(near_dedup, "STRAYS", strays)
     monkeypatch.setattr(near_dedup, "PIECE", piece)
+    if strays == 1024:
+        monkeypatch.setattr(near_dedup, "_split", lambda members, sets: pytest.fail("no group has so many strays"))
     rng = random.Random(11)
     words = lambda n: [f"w{rng.randrange(10 ** 9)}" for _ in range(n)]
     template = words(240)
