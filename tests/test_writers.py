@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from cellspark import session
 from cellspark.sources import writers
@@ -44,3 +45,12 @@ def test_a_cluster_needs_a_shared_folder():
 
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         session.checkpoint_dir(Session)
+
+
+def test_table_with_a_row_per_sample_is_written_by_many_tasks(spark, tmp_path):
+    samples = spark.range(64).select(F.concat(F.lit("s"), "id").alias("sample_id"), F.lit(1.0).alias("total_umis"))
+    path = writers.publish_table(samples, str(tmp_path / "summary"), ["total_umis"], "human", False)
+    # Part files are numbered by the task that wrote them.
+    tasks = {file.name.split("-")[1] for file in (tmp_path / "summary").glob("sample_id=*/part-*.parquet")}
+    assert len(tasks) > 1
+    assert writers.read_published(spark, path).count() == 64
