@@ -123,3 +123,12 @@ def test_filter_shuffles_no_counts_for_few_flagged_cells(spark, tmp_path):
         assert "Exchange hashpartitioning" not in _plan(kept) and kept.count() == 49_999
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+
+
+def test_counts_are_shuffled_once_and_before_they_are_aggregated(spark):
+    rows = spark.createDataFrame([("S1", "AC-1", "G1", 2.0), ("S1", "AC-1", "G1", 5.0), ("S1", "AC-1", "G2", 1.0), ("S2", "AC-1", "G1", 3.0)], SCHEMA)
+    totals = qc.cell_totals(cnt.qc_counts(rows))
+    plan = totals._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange ") == 1
+    assert "Aggregate" not in plan.split("Exchange ")[1]
+    assert sorted(map(tuple, totals.collect())) == [("S1", "AC", 6.0, 2), ("S2", "AC", 3.0, 1)]
