@@ -132,3 +132,10 @@ def test_counts_are_shuffled_once_and_before_they_are_aggregated(spark):
     assert plan.count("Exchange ") == 1
     assert "Aggregate" not in plan.split("Exchange ")[1]
     assert sorted(map(tuple, totals.collect())) == [("S1", "AC", 6.0, 2), ("S2", "AC", 3.0, 1)]
+
+
+def test_duplicate_report_shuffles_rows_before_it_counts_them(spark):
+    rows = spark.createDataFrame([("S1", "a", "G1", 2.0), ("S1", "a", "G1", 5.0), ("S1", "a", "G2", 1.0)], SCHEMA)
+    report = cnt.duplicate_report(rows)
+    assert "Aggregate" not in report._jdf.queryExecution().executedPlan().toString().split("Exchange ")[-1]
+    assert [tuple(row) for row in report.collect()] == [("S1", 3, 2, 1, 2)]
