@@ -210,14 +210,22 @@ def _shingles(texts: DataFrame) -> DataFrame:
     return texts.mapInArrow(work, "id long, shingles array<long>")
 
 
+def _shared_bands(sketched: DataFrame) -> DataFrame:
+    """``band, id, size, who`` of every band that two rows or more have; ``who`` tells which rows those are.
+
+    The rows are gathered by band once, for the sizes and for the join with them.
+    """
+    members = sketched.select("id", F.explode("bands").alias("band")).repartition("band")
+    shared = members.groupBy("band").agg(F.count("*").alias("size"), F.bit_xor(F.xxhash64("id")).alias("who")).filter("size > 1")
+    return members.join(shared, "band")
+
+
 def _buckets(sketched: DataFrame) -> DataFrame:
     """``key, id, weight`` of all buckets with two members or more; the weight is the size of all the member's buckets.
 
     Buckets with the same members are one.
     """
-    members = sketched.select("id", F.explode("bands").alias("band"))
-    shared = members.groupBy("band").agg(F.count("*").alias("size"), F.bit_xor(F.xxhash64("id")).alias("who")).filter("size > 1")
-    sized = stage_table(members.join(shared, "band").groupBy(F.xxhash64("size", "who").alias("key"), "id").agg(F.sum("size").alias("weight")), "buckets")
+    sized = stage_table(_shared_bands(sketched).groupBy(F.xxhash64("size", "who").alias("key"), "id").agg(F.sum("size").alias("weight")), "buckets")
     weights = sized.groupBy("id").agg(F.sum("weight").alias("weight"))
     weighted = stage_table(sized.select("key", "id").join(weights, "id"), "members")
     drop_staged(sized)
@@ -301,8 +309,10 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     sketched = stage_table(all_sketches.withColumnRenamed("doc_id", "id").join(classes, ["id", "shingle_digest"])
                            .select("id", "sketch", "bands"), "representatives")
     buckets = _buckets(sketched)
-    sets = stage_table(_shingles(docs.select(F.col("doc_id").alias("id"), "text").join(
-        buckets.select("id").distinct(), "id", "left_semi")), "shingles")
+    # Few documents share a bucket.  Their ids are stored by themselves: this size tells the planner that the texts need no shuffle.
+    sharing = stage_table(buckets.select("id").distinct(), "sharing")
+    sets = stage_table(_shingles(docs.select(F.col("doc_id").alias("id"), "text").join(sharing, "id", "left_semi")), "shingles")
+    drop_staged(sharing)
     centres = stage_table(_centres(buckets), "centres")
     pairs = buckets.join(centres, "key").filter("id <> centre").select(*_pairs(F.col("centre"), F.col("id"))).distinct()
     links = stage_table(confirmed_links(_likely(pairs, sketched), sets), "links")

@@ -49,6 +49,15 @@ def _words(text: str | None) -> list[str]:
     return re.findall(r"[^\x20\x09-\x0D]+", text or "")
 
 
+def test_rows_are_gathered_by_band_once(spark):
+    rows = spark.createDataFrame([(1, [7, 8]), (2, [7, 9]), (3, [9, 7]), (4, [5, 6])], "id long, bands array<long>")
+    shared = near_dedup._shared_bands(rows.hint("merge"))
+    found = {(r.band, r.id, r["size"]) for r in shared.collect()}
+    assert found == {(7, 1, 3), (7, 2, 3), (7, 3, 3), (9, 2, 2), (9, 3, 2)}
+    # Sizes and members are read from the same shuffle.
+    assert "ReusedExchange" in shared._jdf.queryExecution().executedPlan().toString()
+
+
 def test_near_duplicates_equal_all_pairs(docs, rows):
     sets = {}
     for i, text, *_ in rows:
